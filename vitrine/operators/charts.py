@@ -239,3 +239,53 @@ def chart_series_rows(changelog: DataFrame) -> DataFrame:
         F.col("lv.value").cast("long").alias("value"),
         "series",
     )
+
+
+# Reference SQL (DuckDB) for reading the chart topics.
+CHART_COMPACTION_SQL = """
+SELECT topic, record_key, log_offset, record_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, record_key ORDER BY log_offset DESC) AS newest
+  FROM chart_changelog)
+WHERE newest = 1 AND record_value IS NOT NULL
+"""
+_INT_TYPES = "('BIGINT', 'UBIGINT')"
+CHART_RECORD_VALIDATION_SQL = f"""
+WITH c AS (
+  SELECT *,
+    CASE WHEN coalesce(json_valid(record_value), false) THEN json_type(record_value) = 'OBJECT' ELSE false END AS is_obj
+  FROM chart_changelog),
+j AS (SELECT *, CASE WHEN is_obj THEN record_value END AS doc FROM c),
+d AS (
+  SELECT *,
+    is_obj
+    AND coalesce(json_type(doc, '$.type') = 'VARCHAR'
+                 AND json_extract_string(doc, '$.type') = topic, false)
+    AND coalesce(json_type(doc, '$.labels') = 'ARRAY', false)
+    AND coalesce(list_bool_and(list_transform(json_type(doc, '$.labels[*]'), lambda x: x = 'VARCHAR')), true)
+    AND coalesce(json_type(doc, '$.datasets') = 'ARRAY'
+                 AND json_array_length(doc, '$.datasets') = 1
+                 AND json_type(doc, '$.datasets[0]') = 'OBJECT'
+                 AND json_type(doc, '$.datasets[0].label') = 'VARCHAR'
+                 AND json_type(doc, '$.datasets[0].data') = 'ARRAY', false)
+    AND coalesce(list_bool_and(list_transform(
+          json_extract(doc, '$.datasets[0].data[*]'),
+          lambda x: json_type(x) IN {_INT_TYPES} AND (json_type(x) = 'BIGINT' OR TRY_CAST(x AS UBIGINT) <= 9223372036854775807))), true)
+    AND coalesce(json_array_length(doc, '$.labels')
+                 = json_array_length(doc, '$.datasets[0].data'), false) AS shape_ok,
+    CASE WHEN topic IN ('category_views', 'brand_views') THEN octet_length(record_key) = 8
+         ELSE octet_length(record_key) > 0 AND try(decode(record_key)) IS NOT NULL END AS key_ok
+  FROM j)
+SELECT log_offset,
+       CASE WHEN record_value IS NULL THEN 'deleted'
+            WHEN is_obj AND shape_ok AND key_ok THEN 'valid' ELSE 'invalid' END AS status
+FROM d
+"""
+CHART_SERIES_ROWS_SQL = f"""
+WITH cur AS ({CHART_COMPACTION_SQL}),
+ok AS (SELECT cur.* FROM cur JOIN ({CHART_RECORD_VALIDATION_SQL}) v USING (log_offset) WHERE v.status = 'valid')
+SELECT topic, record_key, (i - 1)::INTEGER AS position,
+       json_extract_string(record_value, '$.labels[' || (i - 1) || ']') AS label,
+       json_extract(record_value, '$.datasets[0].data[' || (i - 1) || ']')::BIGINT AS value,
+       json_extract_string(record_value, '$.datasets[0].label') AS series
+FROM ok, generate_series(1, json_array_length(record_value, '$.labels')::BIGINT) AS g(i)
+"""

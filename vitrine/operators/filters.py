@@ -46,3 +46,13 @@ def paid_purchase_events(events: DataFrame) -> DataFrame:
     """
     price = F.col("price")
     return purchase_events(events).where((price > 0) & ~F.isnan(price))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each filter returns.
+_EVENT_SELECT = "SELECT log_offset, event_time, event_type, category_code, brand, user_id, price FROM event_log"
+EVENT_SOURCE_SQL = _EVENT_SELECT
+VIEW_EVENTS_BY_BRAND_SQL = _EVENT_SELECT + " WHERE event_type = 'view' AND brand IS NOT NULL"
+ACTIVE_EVENTS_SQL = _EVENT_SELECT + " WHERE user_id IS NOT NULL"
+PURCHASE_EVENTS_SQL = _EVENT_SELECT + " WHERE event_type = 'purchase' AND user_id IS NOT NULL"
+PAID_PURCHASE_EVENTS_SQL = PURCHASE_EVENTS_SQL + " AND price > 0 AND price - price = 0"
+EVENT_TIME_MILLIS_SQL = "SELECT log_offset, epoch_us(event_time) // 1000 AS event_ms FROM event_log"

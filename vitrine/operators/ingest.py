@@ -146,3 +146,62 @@ def check_strict(rejects: DataFrame) -> None:
         raise RejectedMessageError(
             f"message at offset {first[0]['log_offset']} rejected: {first[0]['reason']}"
         )
+
+
+# Reference SQL (DuckDB) for the decode: JSON checked with DuckDB's own parser,
+# event time rebuilt from its text fields and offset.
+_DECODE_SQL = r"""
+WITH m AS (
+  SELECT log_offset, msg_value,
+         CASE WHEN coalesce(json_valid(msg_value), false) THEN json_type(msg_value) = 'OBJECT' ELSE false END AS is_obj
+  FROM wire_messages),
+g AS (SELECT *, CASE WHEN is_obj THEN msg_value END AS doc FROM m),
+f AS (
+  SELECT *,
+    CASE WHEN json_type(doc, '$.event_time') = 'VARCHAR'
+         THEN json_extract_string(doc, '$.event_time') END AS raw_time,
+    json_type(doc, '$.price') AS price_type,
+    json_extract_string(doc, '$.price') AS price_text,
+    json_type(doc, '$.user_id') AS user_type
+  FROM g),
+p AS (
+  SELECT *, regexp_extract(replace(replace(raw_time, ' UTC', 'Z'), ' ', 'T'),
+    '^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?(Z|([+-])([0-9]{2}):([0-9]{2}))$',
+    ['y', 'mo', 'd', 'h', 'mi', 's', 'dotfrac', 'frac', 'zone', 'sign', 'oh', 'om']) AS parts
+  FROM f),
+t AS (
+  SELECT *,
+    CASE WHEN parts.y <> '' AND TRY_CAST(parts.h AS INT) < 24 AND TRY_CAST(parts.mi AS INT) < 60 AND TRY_CAST(parts.s AS INT) < 60
+              AND (parts.zone = 'Z' OR (TRY_CAST(parts.oh AS INT) * 60 + TRY_CAST(parts.om AS INT) <= 18 * 60 AND TRY_CAST(parts.om AS INT) < 60))
+         THEN epoch_us(try_cast(parts.y || '-' || parts.mo || '-' || parts.d AS DATE))
+              + TRY_CAST(parts.h AS BIGINT) * 3600000000 + TRY_CAST(parts.mi AS BIGINT) * 60000000 + TRY_CAST(parts.s AS BIGINT) * 1000000
+              + CASE WHEN parts.frac = '' THEN 0 ELSE left(rpad(parts.frac, 6, '0'), 6)::BIGINT END
+              - CASE WHEN parts.zone = 'Z' THEN 0
+                     ELSE (CASE parts.sign WHEN '-' THEN -1 ELSE 1 END)
+                          * (TRY_CAST(parts.oh AS BIGINT) * 3600 + TRY_CAST(parts.om AS BIGINT) * 60) * 1000000 END
+    END AS event_us,
+    CASE WHEN price_type IS NULL OR price_type = 'NULL' THEN 0.0
+         WHEN price_type IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN price_text::DOUBLE
+         WHEN price_type = 'VARCHAR'
+              AND regexp_full_match(price_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN price_text::DOUBLE
+    END AS price
+  FROM p),
+r AS (
+  SELECT *, CASE WHEN NOT is_obj THEN 'malformed' WHEN event_us IS NULL THEN 'bad_time'
+                 WHEN price IS NULL THEN 'bad_price' END AS reason
+  FROM t)
+"""
+INGEST_JSON_EVENTS_SQL = _DECODE_SQL + r"""
+SELECT log_offset, make_timestamp(event_us) AS event_time,
+       json_extract_string(doc, '$.event_type') AS event_type,
+       json_extract_string(doc, '$.category_code') AS category_code,
+       json_extract_string(doc, '$.brand') AS brand,
+       CASE WHEN user_type IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT')
+            THEN json_extract_string(doc, '$.user_id') END AS user_id,
+       price
+FROM r WHERE reason IS NULL
+"""
+REJECTED_MESSAGES_SQL = _DECODE_SQL + "SELECT log_offset, reason, msg_value FROM r WHERE reason IS NOT NULL"
+NORMALIZE_EVENT_TIME_SQL = _DECODE_SQL + """
+SELECT log_offset, raw_time, make_timestamp(event_us) AS event_time FROM r WHERE is_obj
+"""

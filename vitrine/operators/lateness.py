@@ -81,3 +81,21 @@ def expired_view_rows(
     """Side output: the full view rows a no-grace stream would drop."""
     classified = _classified(events, window_ms, chunk, dimensions)
     return classified.where(F.col("status") == EXPIRED).select("dimension", *events.columns)
+
+
+# Reference SQL (DuckDB): one running maximum per dimension in arrival order.
+LATE_EVENT_STATUS_SQL = """
+WITH v AS (
+  SELECT 'category_code' AS dimension, log_offset, epoch_us(event_time) // 1000 AS t
+  FROM event_log WHERE event_type = 'view' AND category_code IS NOT NULL
+  UNION ALL
+  SELECT 'brand', log_offset, epoch_us(event_time) // 1000
+  FROM event_log WHERE event_type = 'view' AND brand IS NOT NULL),
+s AS (
+  SELECT *, max(t) OVER (PARTITION BY dimension ORDER BY log_offset
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS s
+  FROM v)
+SELECT dimension, log_offset,
+       CASE WHEN s IS NULL OR t >= s THEN 'on_time' WHEN s <= t + 3600000 THEN 'late' ELSE 'expired' END AS status
+FROM s
+"""

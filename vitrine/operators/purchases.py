@@ -75,3 +75,31 @@ def purchases_per_frequency_bucket(events: DataFrame) -> DataFrame:
         ]
     )
     return totals.select(F.inline(buckets))
+
+
+# Reference SQL (DuckDB) for the purchase-frequency queries.
+_PURCHASES = "FROM event_log WHERE event_type = 'purchase' AND user_id IS NOT NULL"
+_BUCKET_CASE = "CASE WHEN {n} = 1 THEN {a} WHEN {n} <= 5 THEN {b} WHEN {n} <= 10 THEN {c} ELSE {d} END"
+_POSITION = _BUCKET_CASE.format(n="{n}", a=0, b=1, c=2, d=3)
+_LABEL = _BUCKET_CASE.format(n="{n}", a="'1회'", b="'2-5회'", c="'6-10회'", d="'10회 이상'")
+USER_PURCHASE_COUNTS_SQL = f"SELECT user_id, count(*) AS purchases {_PURCHASES} GROUP BY user_id"
+USER_FREQUENCY_BUCKET_SQL = f"""
+SELECT user_id, purchases, ({_POSITION.format(n='purchases')})::INTEGER AS position,
+       {_LABEL.format(n='purchases')} AS label
+FROM ({USER_PURCHASE_COUNTS_SQL})
+"""
+USERS_PER_FREQUENCY_BUCKET_SQL = f"""
+SELECT position, label, count(*) AS users FROM ({USER_FREQUENCY_BUCKET_SQL}) GROUP BY position, label
+"""
+_ALL_BUCKETS = f"SELECT range::INTEGER AS position, {_LABEL.format(n='(CASE range WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN 6 ELSE 11 END)')} AS label FROM range(4)"
+PURCHASE_FREQUENCY_SQL = f"""
+SELECT b.position, b.label, coalesce(u.users, 0)::BIGINT AS users
+FROM ({_ALL_BUCKETS}) b LEFT JOIN ({USERS_PER_FREQUENCY_BUCKET_SQL}) u USING (position)
+"""
+# Literal method: number each buyer's purchases 1..n and count ordinals per bucket.
+PURCHASES_PER_FREQUENCY_BUCKET_SQL = f"""
+WITH ordinals AS (SELECT row_number() OVER (PARTITION BY user_id ORDER BY log_offset) AS k {_PURCHASES}),
+     per AS (SELECT {_POSITION.format(n='k')} AS position, count(*) AS purchases FROM ordinals GROUP BY 1)
+SELECT b.position, b.label, coalesce(per.purchases, 0)::BIGINT AS purchases
+FROM ({_ALL_BUCKETS}) b LEFT JOIN per USING (position)
+"""

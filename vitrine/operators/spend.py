@@ -130,3 +130,30 @@ def decile(events: DataFrame) -> DataFrame:
     """The decile chart rows: ten labelled bars, or no rows when there is no customer."""
     rows = customer_count(events).where(F.col("n") > 0).select(F.inline(_decile_sizes(F.col("n"))))
     return rows.select("decile", decile_label(F.col("decile")).alias("label"), "customers")
+
+
+# Reference SQL (DuckDB) for the spend queries: a direct global sort.
+USER_TOTAL_SPEND_SQL = """
+SELECT user_id, sum(CAST(price AS DECIMAL(38,2)))::DECIMAL(38,2) AS spend
+FROM event_log
+WHERE event_type = 'purchase' AND user_id IS NOT NULL AND price > 0 AND price - price = 0
+GROUP BY user_id
+"""
+USER_SPEND_RANK_SQL = f"""
+SELECT user_id, spend, row_number() OVER (ORDER BY spend DESC, user_id) AS spend_rank
+FROM ({USER_TOTAL_SPEND_SQL})
+"""
+USER_SPEND_DECILE_SQL = f"""
+SELECT user_id, spend, ((spend_rank - 1) * 10 // count(*) OVER ())::INTEGER AS decile
+FROM ({USER_SPEND_RANK_SQL})
+"""
+CUSTOMERS_PER_DECILE_SQL = f"""
+SELECT range::INTEGER AS decile, count(d.user_id)::BIGINT AS customers
+FROM range(10) LEFT JOIN ({USER_SPEND_DECILE_SQL}) d ON d.decile = range
+GROUP BY range
+"""
+DECILE_SQL = f"""
+SELECT decile, printf('P%d-%d', decile * 10, decile * 10 + 10) AS label, customers
+FROM ({CUSTOMERS_PER_DECILE_SQL})
+WHERE (SELECT count(*) FROM ({USER_TOTAL_SPEND_SQL})) > 0
+"""

@@ -102,3 +102,24 @@ def approx_trailing_top_views(
         (F.col("views") > F.col("anchor_views") * slack) | (F.col("views") == F.col("top_views"))
     )
     return rank_leaderboard(kept.select("dimension", "window_end", "key", "views"), k)
+
+
+# Reference SQL (DuckDB): anchors listed first, then counted by a range join.
+TRAILING_TOP_VIEWS_SQL = """
+WITH v AS (
+  SELECT 'category_code' AS dimension, category_code AS key, epoch_us(event_time) // 1000 AS t
+  FROM event_log WHERE event_type = 'view' AND category_code IS NOT NULL
+  UNION ALL
+  SELECT 'brand', brand, epoch_us(event_time) // 1000
+  FROM event_log WHERE event_type = 'view' AND brand IS NOT NULL),
+anchors AS (
+  SELECT DISTINCT dimension, e FROM (
+    SELECT dimension, unnest(range(((t + 299999) // 300000) * 300000, t + 3600001, 300000)) AS e FROM v)),
+counts AS (
+  SELECT a.dimension, a.e AS window_end, v.key, count(*) AS views
+  FROM anchors a JOIN v ON v.dimension = a.dimension AND v.t BETWEEN a.e - 3600000 AND a.e
+  GROUP BY ALL)
+SELECT dimension, window_end, rank::INTEGER AS rank, key AS label, views FROM (
+  SELECT *, row_number() OVER (PARTITION BY dimension, window_end ORDER BY views DESC, key) AS rank
+  FROM counts) WHERE rank <= 10
+"""

@@ -58,3 +58,18 @@ def approx_hourly_users(events: DataFrame, relative_sd: float = 0.01) -> DataFra
         F.approx_count_distinct("user_id", relative_sd).alias("users")
     )
     return fill_hours(per_hour, "users").orderBy("hour")
+
+
+# Reference SQL (DuckDB) for the hourly users queries.
+_HOUR_SQL = "lpad(((epoch_us(event_time) // 3600000000) % 24)::VARCHAR, 2, '0')"
+EVENT_HOUR_LABEL_SQL = f"SELECT log_offset, {_HOUR_SQL} AS hour FROM event_log"
+HOURLY_DISTINCT_USERS_SQL = f"""
+SELECT {_HOUR_SQL} AS hour, count(DISTINCT user_id) AS users
+FROM event_log WHERE user_id IS NOT NULL GROUP BY 1
+"""
+HOURLY_USERS_SQL = f"""
+WITH hours AS (SELECT lpad(range::VARCHAR, 2, '0') AS hour FROM range(24)),
+     seen AS (SELECT DISTINCT {_HOUR_SQL} AS hour, user_id FROM event_log WHERE user_id IS NOT NULL)
+SELECT hours.hour, count(seen.user_id)::BIGINT AS users
+FROM hours LEFT JOIN seen ON seen.hour = hours.hour GROUP BY hours.hour
+"""

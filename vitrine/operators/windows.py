@@ -134,3 +134,40 @@ def category_views(events: DataFrame) -> DataFrame:
 def brand_views(events: DataFrame) -> DataFrame:
     """The ten most viewed brands per one-hour window start."""
     return top_views(events, "brand")
+
+
+# Reference SQL (DuckDB): windows enumerated from the points, counted by a range join.
+def window_counts_sql(dim: str, window_ms: int = WINDOW_MS) -> str:
+    return f"""
+WITH v AS (SELECT {dim} AS key, epoch_us(event_time) // 1000 AS t
+           FROM event_log WHERE event_type = 'view' AND {dim} IS NOT NULL),
+     pts AS (SELECT DISTINCT key, t FROM v),
+     starts AS (
+       SELECT key, t - {window_ms} AS ws FROM pts
+       UNION
+       SELECT p.key, p.t + 1 AS ws FROM pts p
+       WHERE EXISTS (SELECT 1 FROM pts q WHERE q.key = p.key AND q.t > p.t AND q.t <= p.t + 1 + {window_ms}))
+SELECT s.key, s.ws AS window_start, s.ws + {window_ms} AS window_end, count(*) AS views
+FROM starts s JOIN v ON v.key = s.key AND v.t BETWEEN s.ws AND s.ws + {window_ms}
+GROUP BY ALL
+"""
+
+
+def top_k_sql(counts_sql: str, k: int) -> str:
+    return f"""
+SELECT window_start, rank::INTEGER AS rank, key AS label, views FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY views DESC, key) AS rank
+  FROM ({counts_sql})) WHERE rank <= {k}
+"""
+
+
+CATEGORY_WINDOW_COUNTS_SQL = window_counts_sql("category_code")
+BRAND_WINDOW_COUNTS_SQL = window_counts_sql("brand")
+WINDOW_COUNT_MAP_SQL = f"""
+SELECT window_start, map(list(key ORDER BY key), list(views ORDER BY key)) AS counts
+FROM ({BRAND_WINDOW_COUNTS_SQL}) GROUP BY window_start
+"""
+TOP_3_CATEGORIES_SQL = top_k_sql(CATEGORY_WINDOW_COUNTS_SQL, 3)
+TOP_5_BRANDS_DAILY_SQL = top_k_sql(window_counts_sql("brand", 86_400_000), 5)
+CATEGORY_VIEWS_SQL = top_k_sql(CATEGORY_WINDOW_COUNTS_SQL, TOP_K)
+BRAND_VIEWS_SQL = top_k_sql(BRAND_WINDOW_COUNTS_SQL, TOP_K)
