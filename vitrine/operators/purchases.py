@@ -32,7 +32,7 @@ def users_per_frequency_bucket(events: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_table(spark: SparkSession) -> DataFrame:
+def frequency_bucket_table(spark: SparkSession) -> DataFrame:
     rows = [(pos, label, lo, hi) for pos, lo, hi, label in FREQUENCY_BUCKETS]
     return spark.createDataFrame(rows, "position int, label string, lo long, hi long")
 
@@ -42,7 +42,7 @@ def purchase_frequency(events: DataFrame) -> DataFrame:
 
     The per-bucket counts have at most four rows, so they are broadcast.
     """
-    buckets = _bucket_table(events.sparkSession).select("position", "label")
+    buckets = frequency_bucket_table(events.sparkSession).select("position", "label")
     per_bucket = users_per_frequency_bucket(events).select("position", "users")
     return (
         buckets.join(F.broadcast(per_bucket), "position", "left")

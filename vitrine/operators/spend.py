@@ -105,7 +105,7 @@ def user_spend_decile(events: DataFrame) -> DataFrame:
     return ranked.select("user_id", "spend", decile_of.cast("int").alias("decile"))
 
 
-def _decile_sizes(n: F.Column) -> F.Column:
+def decile_sizes(n: F.Column) -> F.Column:
     """Array of (decile, customers) structs: ceil((d+1)N/10) - ceil(dN/10)."""
 
     def ceil_tenths(d: F.Column) -> F.Column:
@@ -123,12 +123,12 @@ def _decile_sizes(n: F.Column) -> F.Column:
 
 def customers_per_decile(events: DataFrame) -> DataFrame:
     """Ten rows: customers per decile, from the customer count alone (0s if none)."""
-    return customer_count(events).select(F.inline(_decile_sizes(F.col("n"))))
+    return customer_count(events).select(F.inline(decile_sizes(F.col("n"))))
 
 
 def decile(events: DataFrame) -> DataFrame:
     """The decile chart rows: ten labelled bars, or no rows when there is no customer."""
-    rows = customer_count(events).where(F.col("n") > 0).select(F.inline(_decile_sizes(F.col("n"))))
+    rows = customer_count(events).where(F.col("n") > 0).select(F.inline(decile_sizes(F.col("n"))))
     return rows.select("decile", decile_label(F.col("decile")).alias("label"), "customers")
 
 

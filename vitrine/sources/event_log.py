@@ -40,18 +40,33 @@ def read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EVENT_LOG_SCHEMA).parquet(event_log_path(data_dir))
 
 
-def read_event_log_stream(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+def stream_table(
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of the archive with the same declared schema.
+    """Streaming read of a Parquet table stored as one file or as a folder of files.
 
-    Files are taken oldest first; the archive is written in log order, so
-    micro-batches follow ``log_offset``.
+    Files are taken oldest first. A single-file table is followed through its
+    folder with a file-name filter, since a file stream watches folders.
     """
-    reader = spark.readStream.schema(EVENT_LOG_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(event_log_path(data_dir))
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        folder = path.rstrip("/").rsplit("/", 1)[0]
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def read_event_log_stream(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming read of the archive with the same declared schema as the batch read.
+
+    The archive is appended in log order, so micro-batches follow ``log_offset``.
+    """
+    return stream_table(spark, event_log_path(data_dir), EVENT_LOG_SCHEMA, max_files_per_trigger)
 
 
 def event_source(events: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.sources.event_log import stream_table
+
 WIRE_MESSAGES_SCHEMA = T.StructType(
     [
         T.StructField("log_offset", T.LongType()),
@@ -30,10 +32,7 @@ def read_wire_messages_stream(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Streaming read of captured topic files, oldest first."""
-    reader = spark.readStream.schema(WIRE_MESSAGES_SCHEMA).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(wire_messages_path(data_dir))
+    return stream_table(spark, wire_messages_path(data_dir), WIRE_MESSAGES_SCHEMA, max_files_per_trigger)
 
 
 def read_kafka_messages_stream(
