@@ -37,46 +37,42 @@ def _spend_order() -> list[F.Column]:
     return [F.col("spend").desc(), F.col("user_id").asc()]
 
 
-def _ranked_customers(events: DataFrame) -> DataFrame:
-    """``(user_id, spend, spend_rank, n)`` with n the number of customers.
-
-    A global ``row_number`` would run in a single task. Instead the customers
-    are range-partitioned and sorted on ``(spend desc, user_id)`` (the range
-    bounds come from a sample of that composite key, so one popular spend
-    value is split across tasks by user id), each row gets its position
-    within its sorted partition, and partition offsets are the running sum
-    of the per-partition counts. The sorted table is checkpointed so that
-    the counts and the positions come from the same materialisation.
+def global_positions(df: DataFrame, order: list[F.Column]) -> DataFrame:
+    """``df`` with ``position`` (0-based place in ``order``) and ``ordered_rows``.
+
+    A global ``row_number`` would run in a single task. Instead the rows are
+    range-partitioned and sorted on ``order`` (the range bounds come from a
+    sample of the whole key, so a popular leading value is split across
+    tasks by the later columns), each row gets its place within its sorted
+    partition, and partition offsets are the running sum of the
+    per-partition counts. The sorted table is checkpointed so that the
+    counts and the places come from the same materialisation.
     """
-    spark = events.sparkSession
-    ensure_reliable_checkpoints(spark)
-    ordered = (
-        user_total_spend(events)
-        .orderBy(*_spend_order())
-        .withColumn("row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    ensure_reliable_checkpoints(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     # monotonically_increasing_id keeps the partition index above bit 33
-    part = F.shiftright(F.col("row_id"), 33)
-    located = ordered.select(
-        "user_id",
-        "spend",
-        part.alias("part"),
-        (F.col("row_id") - F.shiftleft(part, 33)).alias("pos"),
-    )
-    # One row per sorted partition, so this table is as small as the
-    # partition count; the running sum over it gives each partition's offset.
-    sizes = located.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    part = F.shiftright(F.col("_row_id"), 33)
+    located = ordered.withColumn("_part", part).withColumn("_pos", F.col("_row_id") - F.shiftleft(part, 33))
+    # One row per sorted partition: as small as the partition count, so broadcast.
+    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
-        "part",
-        (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("offset"),
-        F.sum("size").over(Window.partitionBy()).alias("n"),
+        "_part",
+        (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy()).alias("_total"),
     )
-    return located.join(F.broadcast(offsets), "part").select(
-        "user_id",
-        "spend",
-        (F.col("offset") + F.col("pos") + 1).cast("long").alias("spend_rank"),
-        F.col("n").cast("long").alias("n"),
+    return (
+        located.join(F.broadcast(offsets), "_part")
+        .withColumn("position", (F.col("_offset") + F.col("_pos")).cast("long"))
+        .withColumn("ordered_rows", F.col("_total").cast("long"))
+        .drop("_row_id", "_part", "_pos", "_offset", "_total")
+    )
+
+
+def _ranked_customers(events: DataFrame) -> DataFrame:
+    """``(user_id, spend, spend_rank, n)`` with n the number of customers."""
+    ranked = global_positions(user_total_spend(events), _spend_order())
+    return ranked.select(
+        "user_id", "spend", (F.col("position") + 1).alias("spend_rank"), F.col("ordered_rows").alias("n")
     )
 
 
@@ -132,6 +128,59 @@ def decile(events: DataFrame) -> DataFrame:
     return rows.select("decile", decile_label(F.col("decile")).alias("label"), "customers")
 
 
+def approx_user_spend_decile(events: DataFrame, bands: int = 200, accuracy: int = 10_000) -> DataFrame:
+    """Spend decile per customer without sorting all customers.
+
+    A quantile sketch (``percentile_approx``) cuts the spend range into about
+    ``bands`` bands; band sizes and start positions come from a table with one
+    row per band. A band that lies inside one decile gives all its customers
+    that decile with no sorting. Only the few bands that straddle a decile
+    edge are ranked, with the same range-partitioned sort as the exact rank,
+    so a large group of equal spenders is still split across tasks. The
+    sketch only decides how much is sorted: deciles come out exact, so
+    strictly greater spend never gets a higher decile number.
+    """
+    ensure_reliable_checkpoints(events.sparkSession)
+    customers = user_total_spend(events).checkpoint(eager=True)
+    levels = [i / bands for i in range(1, bands)]
+    edges_row = customers.agg(
+        F.percentile_approx(F.col("spend").cast("double"), levels, accuracy).alias("edges")
+    ).first()
+    edges = sorted(set(edges_row["edges"] or []), reverse=True)
+    # band 0 holds the highest spenders: the number of edges strictly above the spend
+    edge_array = F.array(*[F.lit(float(e)) for e in edges]) if edges else F.array().cast("array<double>")
+    above = F.size(F.filter(edge_array, lambda e: e > F.col("spend").cast("double")))
+    banded = customers.withColumn("band", above.cast("int"))
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size"))
+    by_band = Window.orderBy("band")
+    band_table = (
+        sizes.withColumn("offset", F.sum("size").over(by_band) - F.col("size"))
+        .withColumn("n", F.sum("size").over(Window.partitionBy()))
+        .withColumn("first_decile", F.call_function("div", F.col("offset") * DECILES, F.col("n")))
+        .withColumn(
+            "last_decile", F.call_function("div", (F.col("offset") + F.col("size") - 1) * DECILES, F.col("n"))
+        )
+        .withColumn("straddles", F.col("first_decile") != F.col("last_decile"))
+    )
+    # at most `bands` rows, by construction
+    located = banded.join(F.broadcast(band_table), "band")
+    whole = located.where(~F.col("straddles")).select(
+        "user_id", "spend", F.col("first_decile").cast("int").alias("decile")
+    )
+    edge_rows = located.where(F.col("straddles")).select("user_id", "spend", "offset", "n")
+    ranked = global_positions(edge_rows, _spend_order())
+    # positions inside the straddling subset run over its bands in order; shift each band to its offset
+    skipped = edge_rows.groupBy("offset").agg(F.count(F.lit(1)).alias("size")).select(
+        "offset", (F.col("offset") - (F.sum("size").over(Window.orderBy("offset")) - F.col("size"))).alias("shift")
+    )
+    exact = ranked.join(F.broadcast(skipped), "offset").select(
+        "user_id",
+        "spend",
+        F.call_function("div", (F.col("position") + F.col("shift")) * DECILES, F.col("n")).cast("int").alias("decile"),
+    )
+    return whole.unionByName(exact)
+
+
 # Reference SQL (DuckDB) for the spend queries: a direct global sort.
 USER_TOTAL_SPEND_SQL = """
 SELECT user_id, sum(CAST(price AS DECIMAL(38,2)))::DECIMAL(38,2) AS spend

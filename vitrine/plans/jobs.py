@@ -118,6 +118,10 @@ def user_spend_decile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.user_spend_decile(_events(spark, data_dir))
 
 
+def approx_user_spend_decile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.approx_user_spend_decile(_events(spark, data_dir))
+
+
 def customers_per_decile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.customers_per_decile(_events(spark, data_dir))
 
