@@ -24,6 +24,7 @@ from vitrine.functions.labels import (
     SINGLE_CHART_KEY,
     VIEWS_TOPICS,
 )
+from vitrine.functions.barriers import computed_once
 from vitrine.functions.records import chart_document, long_key, ordered_values, text_key
 from vitrine.operators.purchases import purchase_frequency
 from vitrine.operators.spend import decile
@@ -208,7 +209,7 @@ def chart_record_status(changelog: DataFrame) -> DataFrame:
         .when(F.coalesce(shape_ok & key_ok, F.lit(False)), F.lit(VALID))
         .otherwise(F.lit(INVALID))
     )
-    return changelog.withColumn("status", status)
+    return computed_once(changelog.withColumn("status", status))
 
 
 def chart_record_validation(changelog: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.barriers import computed_once
 from vitrine.functions.time import parse_event_time
 from vitrine.sources.event_log import EVENT_COLUMNS
 
@@ -48,62 +49,76 @@ def _is_integer_type(t: Column) -> Column:
     return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
 
 
-def decode_columns(msg_value: Column) -> dict[str, Column]:
-    """Column expressions of the decode; used by batch and streaming ingest."""
-    # Wrapping in [ ] makes the parser reject text after the first value.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), msg_value, F.lit("]")))
-    is_object = (
-        msg_value.rlike(_OPENS_OBJECT)
-        & msg_value.rlike(_CLOSES_OBJECT)
-        & wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Every message with its decoded fields and ``reason`` (null when accepted).
+
+    The JSON text is parsed once per message: each step is its own
+    projection, and Spark does not merge a projection into the next when that
+    would repeat a non-trivial expression such as the parse.
+    """
+    msg = F.col("msg_value")
+    parsed = messages.select(
+        "log_offset",
+        "msg_value",
+        # Wrapping in [ ] makes the parser reject text after the first value.
+        F.try_parse_json(F.concat(F.lit("["), msg, F.lit("]"))).alias("wrapped"),
+    )
+    objects = parsed.select(
+        "log_offset",
+        "msg_value",
+        (
+            msg.rlike(_OPENS_OBJECT)
+            & msg.rlike(_CLOSES_OBJECT)
+            & F.col("wrapped").isNotNull()
+            & F.try_variant_get("wrapped", "$[1]", "variant").isNull()
+        ).alias("is_object"),
+        F.try_variant_get("wrapped", "$[0]", "variant").alias("obj"),
+    ).select("log_offset", "msg_value", "is_object", F.when(F.col("is_object"), F.col("obj")).alias("obj"))
+    fields = objects.select(
+        "log_offset",
+        "msg_value",
+        "is_object",
+        *[F.try_variant_get("obj", f"$.{name}", "variant").alias(name) for name in _FIELDS],
+    )
+    typed = fields.select(
+        "log_offset",
+        "msg_value",
+        "is_object",
+        *[F.col(name) for name in _FIELDS],
+        *[_json_type(F.col(name)).alias(f"{name}_type") for name in ("event_time", "price", "user_id")],
     )
-    obj = F.when(is_object, F.variant_get(wrapped, "$[0]", "variant"))
-
-    def field(name: str) -> Column:
-        return F.try_variant_get(obj, f"$.{name}", "variant")
 
     def text(name: str) -> Column:
-        return F.try_variant_get(obj, f"$.{name}", "string")
-
-    time_type = _json_type(field("event_time"))
-    raw_time = F.when(time_type == "STRING", text("event_time"))
+        return F.try_variant_get(name, "$", "string")
 
-    price_type = _json_type(field("price"))
-    price_text = text("price")
+    raw_time = F.when(F.col("event_time_type") == "STRING", text("event_time"))
+    price_type, price_text = F.col("price_type"), text("price")
     price = (
         F.when(price_type.isNull() | (price_type == "VOID"), F.lit(0.0))
-        .when(_is_number_type(price_type), F.try_variant_get(obj, "$.price", "double"))
+        .when(_is_number_type(price_type), F.try_variant_get("price", "$", "double"))
         .when((price_type == "STRING") & price_text.rlike(PLAIN_DECIMAL), price_text.cast("double"))
     )
-    user_type = _json_type(field("user_id"))
-    user_id = F.when((user_type == "STRING") | _is_integer_type(user_type), text("user_id"))
-    return {
-        "is_object": is_object,
-        "raw_time": raw_time,
-        "event_time": parse_event_time(raw_time),
-        "event_type": text("event_type"),
-        "category_code": text("category_code"),
-        "brand": text("brand"),
-        "user_id": user_id,
-        "price": price,
-    }
-
-
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Every message with its decoded fields and ``reason`` (null when accepted)."""
-    cols = decode_columns(F.col("msg_value"))
-    decoded = messages.select(
+    user_type = F.col("user_id_type")
+    decoded = typed.select(
         "log_offset",
         "msg_value",
-        *[c.alias(name) for name, c in cols.items()],
-    )
+        "is_object",
+        raw_time.alias("raw_time"),
+        text("event_type").alias("event_type"),
+        text("category_code").alias("category_code"),
+        text("brand").alias("brand"),
+        F.when((user_type == "STRING") | _is_integer_type(user_type), text("user_id")).alias("user_id"),
+        price.alias("price"),
+    ).withColumn("event_time", parse_event_time(F.col("raw_time")))
     reason = (
         F.when(~F.coalesce(F.col("is_object"), F.lit(False)), F.lit(MALFORMED))
         .when(F.col("event_time").isNull(), F.lit(BAD_TIME))
         .when(F.col("price").isNull(), F.lit(BAD_PRICE))
     )
-    return decoded.withColumn("reason", reason)
+    return computed_once(decoded.withColumn("reason", reason))
+
+
+_FIELDS = ("event_time", "event_type", "category_code", "brand", "user_id", "price")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -126,13 +141,8 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 def normalize_event_time(messages: DataFrame) -> DataFrame:
     """``(log_offset, raw_time, event_time)`` for every message that is a JSON object."""
-    cols = decode_columns(F.col("msg_value"))
-    return messages.select(
-        "log_offset",
-        cols["is_object"].alias("is_object"),
-        cols["raw_time"].alias("raw_time"),
-        cols["event_time"].alias("event_time"),
-    ).where(F.col("is_object")).drop("is_object")
+    decoded = decode_messages(messages)
+    return decoded.where(F.col("is_object")).select("log_offset", "raw_time", "event_time")
 
 
 class RejectedMessageError(RuntimeError):
