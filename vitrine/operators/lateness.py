@@ -41,16 +41,19 @@ def _classified(events: DataFrame, window_ms: int, chunk: int, dimensions) -> Da
         )
         .drop("p")
     )
-    before = Window.partitionBy("dimension", "chunk").orderBy("log_offset").rowsBetween(
-        Window.unboundedPreceding, -1
+    in_chunk = Window.partitionBy("dimension", "chunk")
+    before = in_chunk.orderBy("log_offset").rowsBetween(Window.unboundedPreceding, -1)
+    # Both windows share the (dimension, chunk) partitioning: one sort per chunk.
+    within = rows.withColumn("inner_max", F.max("t").over(before)).withColumn(
+        "chunk_max", F.max("t").over(in_chunk)
     )
-    within = rows.withColumn("inner_max", F.max("t").over(before))
     earlier_chunks = Window.partitionBy("dimension").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    # one row per chunk of offsets
     carry = (
-        rows.groupBy("dimension", "chunk")
-        .agg(F.max("t").alias("chunk_max"))
+        within.groupBy("dimension", "chunk")
+        .agg(F.max("chunk_max").alias("chunk_max"))
         .select("dimension", "chunk", F.max("chunk_max").over(earlier_chunks).alias("carry_max"))
     )
     s = F.greatest(F.col("inner_max"), F.col("carry_max"))

@@ -47,7 +47,6 @@ def purchase_frequency(events: DataFrame) -> DataFrame:
     return (
         buckets.join(F.broadcast(per_bucket), "position", "left")
         .select("position", "label", F.coalesce("users", F.lit(0)).cast("long").alias("users"))
-        .orderBy("position")
     )
 
 

@@ -43,7 +43,7 @@ def fill_hours(per_hour: DataFrame, value: str) -> DataFrame:
 
 def hourly_users(events: DataFrame) -> DataFrame:
     """The hourly active users chart rows: all 24 hours, zero-filled."""
-    return fill_hours(hourly_distinct_users(events), "users").orderBy("hour")
+    return fill_hours(hourly_distinct_users(events), "users")
 
 
 def approx_hourly_users(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -57,7 +57,7 @@ def approx_hourly_users(events: DataFrame, relative_sd: float = 0.01) -> DataFra
     per_hour = active.groupBy("hour").agg(
         F.approx_count_distinct("user_id", relative_sd).alias("users")
     )
-    return fill_hours(per_hour, "users").orderBy("hour")
+    return fill_hours(per_hour, "users")
 
 
 # Reference SQL (DuckDB) for the hourly users queries.
