@@ -36,6 +36,8 @@ CASES = [
     ("brand_views", jobs.brand_views_job, windows.BRAND_VIEWS_SQL),
     ("trailing_top_views", jobs.trailing_top_views_job, trailing.TRAILING_TOP_VIEWS_SQL),
     ("late_event_status", jobs.late_event_status_job, lateness.LATE_EVENT_STATUS_SQL),
+    ("expired_views", jobs.expired_views_job, lateness.EXPIRED_VIEWS_SQL),
+    ("chart_quarantine", jobs.chart_quarantine_job, charts.CHART_QUARANTINE_SQL),
     ("normalize_event_time", jobs.normalize_event_time_job, ingest.NORMALIZE_EVENT_TIME_SQL),
     ("ingest_json_events", jobs.ingest_json_events_job, ingest.INGEST_JSON_EVENTS_SQL),
     ("rejected_messages", jobs.rejected_messages_job, ingest.REJECTED_MESSAGES_SQL),

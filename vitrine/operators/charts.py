@@ -290,3 +290,8 @@ SELECT topic, record_key, (i - 1)::INTEGER AS position,
        json_extract_string(record_value, '$.datasets[0].label') AS series
 FROM ok, generate_series(1, json_array_length(record_value, '$.labels')::BIGINT) AS g(i)
 """
+CHART_QUARANTINE_SQL = f"""
+SELECT c.log_offset, c.topic, c.record_key, c.record_value, c.publish_time
+FROM chart_changelog c JOIN ({CHART_RECORD_VALIDATION_SQL}) v USING (log_offset)
+WHERE v.status = 'invalid'
+"""

@@ -102,3 +102,9 @@ SELECT dimension, log_offset,
        CASE WHEN s IS NULL OR t >= s THEN 'on_time' WHEN s <= t + 3600000 THEN 'late' ELSE 'expired' END AS status
 FROM s
 """
+EXPIRED_VIEWS_SQL = f"""
+SELECT s.dimension, e.log_offset, e.log_partition, e.ingest_time, e.event_time, e.event_type,
+       e.category_code, e.brand, e.user_id, e.price
+FROM ({LATE_EVENT_STATUS_SQL}) s JOIN event_log e USING (log_offset)
+WHERE s.status = 'expired'
+"""

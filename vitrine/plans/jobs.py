@@ -175,6 +175,11 @@ def late_event_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_event_status(_events(spark, data_dir))
 
 
+def expired_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Side output of the arrival classes: the view rows a no-grace stream drops."""
+    return lateness.expired_view_rows(read_event_log(spark, data_dir))
+
+
 # ---------------------------------------------------------------- charts
 
 
@@ -198,5 +203,10 @@ def chart_record_validation_job(spark: SparkSession, data_dir: str) -> DataFrame
     return charts.chart_record_validation(read_chart_changelog(spark, data_dir))
 
 
+def chart_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart records a dashboard cannot draw, set aside with their offsets."""
+    return charts.invalid_chart_records(read_chart_changelog(spark, data_dir))
+
+
 def chart_series_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.chart_series_rows(read_chart_changelog(spark, data_dir))

@@ -20,7 +20,6 @@ from vitrine.functions.labels import (
     DECILE,
     HOURLY_USERS,
     PURCHASE_FREQUENCY,
-    VIEWS_DIMENSIONS,
 )
 from vitrine.functions.records import long_from_key
 from vitrine.operators.charts import chart_compaction, chart_series_rows
@@ -29,10 +28,10 @@ from vitrine.sources import read_event_log_stream, read_wire_messages_stream
 from vitrine.sources.event_log import EVENT_COLUMNS
 from vitrine.streaming.aggregates import hourly_users_stream, purchase_counts_stream, user_spend_stream
 from vitrine.streaming.changelog import current_values, start_changelog
-from vitrine.streaming.charts import start_decile_chart, start_hourly_users_chart, start_purchase_frequency_chart
-from vitrine.streaming.ingest import EVENT_SCHEMA, quarantine, start_ingest, typed_events
+from vitrine.streaming.app import start_chart, typed_events_stream
+from vitrine.streaming.ingest import quarantine, start_ingest, typed_events
 from vitrine.streaming.sinks import read_batches, read_published
-from vitrine.streaming.windows import WINDOW_COUNT_SCHEMA, current_window_counts, start_views_chart
+from vitrine.streaming.windows import current_window_counts
 
 
 def _wait(*queries) -> None:
@@ -44,12 +43,6 @@ def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_event_log_stream(spark, data_dir).select(*EVENT_COLUMNS)
 
 
-def typed_events_stream(spark: SparkSession, events_root: str) -> DataFrame:
-    """Follow the typed event table written by the ingest stream."""
-    schema = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.readStream.schema(schema).parquet(events_root).select(*EVENT_COLUMNS)
-
-
 # ---------------------------------------------------------------- ingest
 
 
@@ -82,15 +75,7 @@ def _chart_rows(spark: SparkSession, topics_root: str, topics) -> DataFrame:
 
 
 def _start_chart(kind: str, events: DataFrame, root: str):
-    topics_root, ckpt = f"{root}/topics", f"{root}/checkpoints/{kind}"
-    if kind == HOURLY_USERS:
-        return start_hourly_users_chart(events, topics_root, ckpt)
-    if kind == PURCHASE_FREQUENCY:
-        return start_purchase_frequency_chart(events, topics_root, ckpt)
-    if kind == DECILE:
-        return start_decile_chart(events, topics_root, ckpt)
-    dim = VIEWS_DIMENSIONS[kind]
-    return start_views_chart(events, dim, kind, topics_root, f"{root}/window-counts/{kind}", ckpt)
+    return start_chart(kind, events, root)
 
 
 def _app(spark: SparkSession, data_dir: str, kinds, root: str) -> None:
@@ -229,4 +214,3 @@ def stream_top_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _views_rows(_chart_rows(spark, f"{root}/topics", [CATEGORY_VIEWS, BRAND_VIEWS]))
 
 
-__all__ = [n for n in dir() if n.endswith("_job")] + ["typed_events_stream", "WINDOW_COUNT_SCHEMA"]

@@ -19,6 +19,7 @@ global and moves between batches.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,14 +81,19 @@ def start_views_chart(
     spark = events.sparkSession
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        write_batch(updates, counts_root, batch_id)
-        touched = updates.select("window_start").distinct()
-        history = read_batches(spark, counts_root, WINDOW_COUNT_SCHEMA).join(
-            touched, "window_start", "left_semi"
-        )
-        current = current_values(history, ["key", "window_start"])
-        records = views_chart_records(top_k_per_window(current, k), topic)
-        publish_records(records, topics_root, batch_id, [topic])
+        # the state function runs once per batch; both uses read the cached rows
+        updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(updates, counts_root, batch_id)
+            touched = updates.select("window_start").distinct()
+            history = read_batches(spark, counts_root, WINDOW_COUNT_SCHEMA).join(
+                touched, "window_start", "left_semi"
+            )
+            current = current_values(history, ["key", "window_start"])
+            records = views_chart_records(top_k_per_window(current, k), topic)
+            publish_records(records, topics_root, batch_id, [topic])
+        finally:
+            updates.unpersist()
 
     writer = (
         stream_window_counts(events, dim, window_ms)
