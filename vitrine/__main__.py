@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
-
 from vitrine.operators.charts import dashboard
 from vitrine.plans import jobs
 from vitrine.plans.publish import write_chart_topics, write_ingest
+from vitrine.session import cluster_session
 from vitrine.sources import event_source, read_event_log, read_wire_messages
 
 
@@ -26,8 +25,9 @@ def main(argv=None) -> None:
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--strict", action="store_true", help="fail on the first bad message")
     parser.add_argument("--trigger", default="10 seconds", help="micro-batch interval of the streams")
+    parser.add_argument("--shuffle-partitions", type=int, default=None, help="initial shuffle width")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"vitrine-{args.command}").getOrCreate()
+    spark = cluster_session(f"vitrine-{args.command}", args.shuffle_partitions)
     if args.command == "query":
         job = getattr(jobs, f"{args.name}_job", None)
         if job is None:

@@ -32,3 +32,36 @@ def ensure_reliable_checkpoints(spark: SparkSession) -> None:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/vitrine/{name}-{uuid.uuid4().hex}"
+
+
+# Settings for large batch and streaming runs. Adaptive execution coalesces
+# small shuffle partitions, splits skewed join partitions and turns joins
+# against small measured sides into broadcasts at run time; RocksDB keeps
+# the never-expiring per-user stream state off the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def cluster_session(app_name: str, shuffle_partitions: int | None = None) -> SparkSession:
+    """A session with ``CLUSTER_SETTINGS`` applied where the launcher did not set them.
+
+    ``shuffle_partitions`` is the initial shuffle width; adaptive execution
+    coalesces it per stage. A streaming query keeps the state partition
+    count of its first run, so set it before a stream's first start.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.getOrCreate()
+    for key, value in CLUSTER_SETTINGS.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return spark
