@@ -60,7 +60,7 @@ def stream_table(
 
 
 def read_event_log_stream(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = 256
 ) -> DataFrame:
     """Streaming read of the archive with the same declared schema as the batch read.
 

@@ -29,7 +29,7 @@ def read_wire_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_wire_messages_stream(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = 256
 ) -> DataFrame:
     """Streaming read of captured topic files, oldest first."""
     return stream_table(spark, wire_messages_path(data_dir), WIRE_MESSAGES_SCHEMA, max_files_per_trigger)

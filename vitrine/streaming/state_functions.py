@@ -36,12 +36,14 @@ def bucket_moves(buckets):
     return update
 
 
-def changed_windows(key, ts, cs, new_t, stream_time, d):
+def changed_windows(key, ts, cs, new_t, stream_time, d, own=None):
     """Windows of one key that contain a new point, with their counts.
 
     ``ts``/``cs`` are the kept points and counts, ``new_t`` the batch's
     points. Returns the merged points and counts and the changed windows
-    that are still open at ``stream_time``.
+    that are still open at ``stream_time``. With ``own = (lo, hi)`` only
+    windows defined by a point in ``[lo, hi]`` are returned; the other
+    points are copies that make those windows' counts complete.
     """
     points, where = np.unique(np.concatenate([ts, new_t]), return_inverse=True)
     weights = np.concatenate([cs, np.ones(len(new_t), dtype=np.int64)])
@@ -65,6 +67,11 @@ def changed_windows(key, ts, cs, new_t, stream_time, d):
     right_p = points[np.cumsum(right)[:n] > 0]
     # a new point's own right window, when later points already exist
     own_right = fresh[count_in(fresh + 1, fresh + 1 + d) > 0]
+    if own is not None:
+        lo, hi = own
+        left_p = left_p[(left_p >= lo) & (left_p <= hi)]
+        right_p = right_p[(right_p >= lo) & (right_p <= hi)]
+        own_right = own_right[(own_right >= lo) & (own_right <= hi)]
     starts = np.unique(np.concatenate([left_p - d, right_p + 1, own_right + 1]))
     views = count_in(starts, starts + d)
     keep = views > 0
@@ -75,8 +82,13 @@ def changed_windows(key, ts, cs, new_t, stream_time, d):
     return points, counts, out
 
 
-def window_updates(window_ms: int):
-    """State function for sliding windows without grace over ``(key, t)`` rows."""
+def window_updates(window_ms: int, bucket_ms: int | None = None):
+    """State function for sliding windows without grace.
+
+    Groups are ``(key,)`` or, with ``bucket_ms``, ``(key, bucket)``: a
+    bucket's group holds its own points plus copies of neighbouring points
+    within ``D + 1`` ms and emits the windows its own points define.
+    """
     d = window_ms
 
     def update(key, batches, state):
@@ -92,7 +104,10 @@ def window_updates(window_ms: int):
             new_t = new_t[new_t + d >= stream_time]  # expired rows count nowhere
         if len(new_t) == 0:
             return
-        points, counts, out = changed_windows(key[0], ts, cs, new_t, stream_time, d)
+        own = None
+        if bucket_ms is not None:
+            own = (int(key[1]) * bucket_ms, int(key[1]) * bucket_ms + bucket_ms - 1)
+        points, counts, out = changed_windows(key[0], ts, cs, new_t, stream_time, d, own)
         if stream_time is not None:
             live = points >= stream_time - d - 1
             points, counts = points[live], counts[live]

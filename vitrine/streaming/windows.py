@@ -26,10 +26,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from vitrine.functions.time import epoch_millis
+from vitrine.functions.time import epoch_millis, floor_div
 from vitrine.operators.charts import views_chart_records
 from vitrine.operators.filters import view_events
-from vitrine.operators.windows import TOP_K, WINDOW_MS, top_k_per_window
+from vitrine.operators.windows import BUCKET_MS, TOP_K, WINDOW_MS, top_k_per_window
 from vitrine.streaming.changelog import current_values
 from vitrine.streaming.sinks import publish_records, read_batches, write_batch
 from vitrine.streaming.state_functions import window_updates
@@ -44,15 +44,29 @@ WINDOW_COUNT_SCHEMA = T.StructType(
 )
 
 
-def stream_window_counts(events: DataFrame, dim: str, window_ms: int = WINDOW_MS) -> DataFrame:
-    """Append stream of ``(key, window_start, window_end, views)`` each time a window changes."""
+def stream_window_counts(
+    events: DataFrame, dim: str, window_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS
+) -> DataFrame:
+    """Append stream of ``(key, window_start, window_end, views)`` each time a window changes.
+
+    State is kept per ``(key, time bucket)``: each view goes to its own
+    bucket and is copied to the neighbouring buckets within ``D + 1`` ms, as
+    in the batch plan, so a key with a third of all views is still spread
+    over many state groups when a micro-batch spans a long time (a replay).
+    A window defined by points in two buckets can be emitted by both, with
+    the same count; readers keep one row per ``(key, window_start)``.
+    """
+    t = F.col("t")
     views = (
         view_events(events, dim)
         .select(F.col(dim).alias("key"), "event_time", epoch_millis("event_time").alias("t"))
         .withWatermark("event_time", f"{window_ms + 1} milliseconds")
+        .withColumn(
+            "bucket", F.explode(F.sequence(floor_div(t - window_ms - 1, bucket_ms), floor_div(t + window_ms, bucket_ms)))
+        )
     )
-    return views.groupBy("key").applyInPandasWithState(
-        window_updates(window_ms),
+    return views.groupBy("key", "bucket").applyInPandasWithState(
+        window_updates(window_ms, bucket_ms),
         WINDOW_COUNT_SCHEMA,
         "ts array<long>, cs array<long>",
         "append",
