@@ -26,12 +26,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from vitrine.functions.time import epoch_millis, floor_div
+from vitrine.functions.time import MILLIS_PER_DAY, epoch_millis, floor_div
 from vitrine.operators.charts import views_chart_records
 from vitrine.operators.filters import view_events
 from vitrine.operators.windows import BUCKET_MS, TOP_K, WINDOW_MS, top_k_per_window
 from vitrine.streaming.changelog import current_values
-from vitrine.streaming.sinks import publish_records, read_batches, write_batch
+from vitrine.streaming.sinks import batch_folder, publish_records, read_batches
 from vitrine.streaming.state_functions import window_updates
 
 WINDOW_COUNT_SCHEMA = T.StructType(
@@ -74,9 +74,17 @@ def stream_window_counts(
     )
 
 
+CHANGELOG_SCHEMA = T.StructType(list(WINDOW_COUNT_SCHEMA.fields) + [T.StructField("window_day", T.LongType())])
+
+
+def _window_changelog(spark: SparkSession, counts_root: str) -> DataFrame:
+    return read_batches(spark, counts_root, CHANGELOG_SCHEMA)
+
+
 def current_window_counts(spark: SparkSession, counts_root: str) -> DataFrame:
     """Latest count of every window from the window-count changelog."""
-    return current_values(read_batches(spark, counts_root, WINDOW_COUNT_SCHEMA), ["key", "window_start"])
+    log = _window_changelog(spark, counts_root).drop("window_day")
+    return current_values(log, ["key", "window_start"])
 
 
 def start_views_chart(
@@ -96,12 +104,20 @@ def start_views_chart(
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         # the state function runs once per batch; both uses read the cached rows
-        updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+        updates = updates.withColumn("window_day", floor_div("window_start", MILLIS_PER_DAY)).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
-            write_batch(updates, counts_root, batch_id)
+            updates.write.mode("overwrite").partitionBy("window_day").parquet(batch_folder(counts_root, batch_id))
+            # The changelog is partitioned by day of window start: read back only
+            # the days this batch touched (a handful), not the whole history.
+            days = [r["window_day"] for r in updates.select("window_day").distinct().collect()]
             touched = updates.select("window_start").distinct()
-            history = read_batches(spark, counts_root, WINDOW_COUNT_SCHEMA).join(
-                touched, "window_start", "left_semi"
+            history = (
+                _window_changelog(spark, counts_root)
+                .where(F.col("window_day").isin(days))
+                .drop("window_day")
+                .join(touched, "window_start", "left_semi")
             )
             current = current_values(history, ["key", "window_start"])
             records = views_chart_records(top_k_per_window(current, k), topic)
