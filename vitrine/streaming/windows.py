@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from vitrine.functions.time import MILLIS_PER_DAY, epoch_millis, floor_div
 from vitrine.operators.charts import views_chart_records
 from vitrine.operators.filters import view_events
-from vitrine.operators.windows import BUCKET_MS, TOP_K, WINDOW_MS, top_k_per_window
+from vitrine.operators.windows import TOP_K, WINDOW_MS, top_k_per_window
 from vitrine.streaming.changelog import current_values
 from vitrine.streaming.sinks import batch_folder, publish_records, read_batches
 from vitrine.streaming.state_functions import window_updates
@@ -44,8 +44,13 @@ WINDOW_COUNT_SCHEMA = T.StructType(
 )
 
 
+# State groups span one day of window time: a replayed key is spread over
+# one group per day, while a live micro-batch touches one or two groups.
+STATE_BUCKET_MS = MILLIS_PER_DAY
+
+
 def stream_window_counts(
-    events: DataFrame, dim: str, window_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS
+    events: DataFrame, dim: str, window_ms: int = WINDOW_MS, bucket_ms: int = STATE_BUCKET_MS
 ) -> DataFrame:
     """Append stream of ``(key, window_start, window_end, views)`` each time a window changes.
 
