@@ -197,3 +197,32 @@ def test_dashboard_app_decodes_once_and_keeps_all_charts(spark, scratch):
     want = charts.single_chart_records(charts.chart_payload(decoded))
     assert_same(spark_rows(current, json_cols=("record_value",)), spark_rows(want, json_cols=("record_value",)), "dashboard")
     assert WINDOW_COUNT_SCHEMA is not None
+
+
+def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, scratch, monkeypatch):
+    import vitrine.streaming.ingest as stream_ingest
+
+    paths = split_table(data_dir("sf0.001"), "wire_messages", scratch, 3)
+    stage(paths, 3)
+    out = os.path.join(scratch, "out")
+    real_write = stream_ingest.write_batch
+    calls = []
+
+    def crash_after_events_of_second_batch(df, root, batch_id):
+        calls.append((root, batch_id))
+        if batch_id == 1 and root.endswith("rejects"):
+            raise RuntimeError("stopped after the events of batch 1, before its rejects")
+        real_write(df, root, batch_id)
+
+    monkeypatch.setattr(stream_ingest, "write_batch", crash_after_events_of_second_batch)
+    q = start_ingest(read_wire_messages_stream(spark, scratch, 1), f"{out}/events", f"{out}/rejects", f"{out}/ck")
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert (f"{out}/rejects", 1) in calls
+    monkeypatch.setattr(stream_ingest, "write_batch", real_write)
+    start_ingest(read_wire_messages_stream(spark, scratch, 1), f"{out}/events", f"{out}/rejects", f"{out}/ck").awaitTermination()
+    batch = read_wire_messages(spark, data_dir("sf0.001"))
+    assert_same(spark_rows(typed_events(spark, f"{out}/events")), spark_rows(ingest.ingest_json_events(batch)), "events")
+    assert_same(spark_rows(quarantine(spark, f"{out}/rejects")), spark_rows(ingest.rejected_messages(batch)), "rejects")
