@@ -8,7 +8,7 @@ from conftest import data_dir
 from helpers import assert_same, spark_rows
 from pyspark.sql import functions as F
 
-from vitrine.operators import lateness, spend, trailing, users, windows
+from vitrine.operators import lateness, spend, trailing, windows
 from vitrine.plans import jobs
 from vitrine.sources.event_log import EVENT_COLUMNS, EVENT_LOG_SCHEMA
 

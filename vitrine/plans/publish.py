@@ -59,3 +59,25 @@ def merge_chart_table(table: DataFrame, changes: DataFrame) -> DataFrame:
 def write_chart_quarantine(changelog: DataFrame, out: str) -> None:
     """Chart records a dashboard cannot draw, with their offsets."""
     invalid_chart_records(changelog).write.mode("overwrite").parquet(out)
+
+
+def write_chart_records_kafka(records: DataFrame, bootstrap_servers: str, **options: str) -> None:
+    """Publish chart records to their Kafka topics: key ``record_key``, value ``record_value``.
+
+    Each record goes to the topic named in its ``topic`` column. Needs the
+    ``spark-sql-kafka`` package on the classpath. The Kafka sink may repeat a
+    record after a failure; each record is a keyed, absolute value, so a
+    repeat leaves a compacted topic unchanged.
+    """
+    writer = (
+        records.select(
+            "topic",
+            F.col("record_key").alias("key"),
+            F.col("record_value").alias("value"),
+        )
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+    )
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    writer.save()
