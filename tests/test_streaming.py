@@ -4,6 +4,7 @@ import os
 import time
 
 import duckdb
+import pytest
 from conftest import data_dir
 from events import events, ms
 from helpers import assert_same, spark_rows
@@ -82,8 +83,9 @@ def _published(spark, root, topics):
     return charts.chart_series_rows(read_published(spark, root, topics))
 
 
-def test_chart_streams_equal_batch_after_restarts(spark, scratch):
-    paths = split_table(data_dir("sf0.001"), "event_log", scratch, 5)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_chart_streams_equal_batch_after_restarts(spark, scratch, folder):
+    paths = split_table(data_dir(folder), "event_log", scratch, 5)
     out = os.path.join(scratch, "out")
     for keep in (2, 5):
         stage(paths, keep)
@@ -94,7 +96,7 @@ def test_chart_streams_equal_batch_after_restarts(spark, scratch):
         ]:
             stream = read_event_log_stream(spark, scratch, max_files_per_trigger=1)
             start(stream, f"{out}/topics", f"{out}/checkpoints/{name}").awaitTermination()
-    archive = read_event_log(spark, data_dir("sf0.001"))
+    archive = read_event_log(spark, data_dir(folder))
     got = _published(spark, f"{out}/topics", [HOURLY_USERS, PURCHASE_FREQUENCY, DECILE])
     hourly = got.where(F.col("topic") == HOURLY_USERS).select(F.col("label").alias("hour"), F.col("value").alias("users"))
     assert_same(spark_rows(hourly), spark_rows(users.hourly_users(archive)), "hourly")
@@ -113,10 +115,11 @@ def charts_record_schema():
     return RECORD_SCHEMA
 
 
-def test_running_aggregates_equal_batch(spark, scratch):
-    paths = split_table(data_dir("sf0.001"), "event_log", scratch, 3)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_running_aggregates_equal_batch(spark, scratch, folder):
+    paths = split_table(data_dir(folder), "event_log", scratch, 3)
     stage(paths, 3)
-    archive = read_event_log(spark, data_dir("sf0.001"))
+    archive = read_event_log(spark, data_dir(folder))
     for build, keys, batch in [
         (purchase_counts_stream, ["user_id"], purchases.user_purchase_counts(archive)),
         (user_spend_stream, ["user_id"], spend.user_total_spend(archive)),

@@ -27,8 +27,8 @@ from vitrine.session import scratch_path
 from vitrine.sources import read_event_log_stream, read_wire_messages_stream
 from vitrine.sources.event_log import EVENT_COLUMNS
 from vitrine.streaming.aggregates import hourly_users_stream, purchase_counts_stream, user_spend_stream
-from vitrine.streaming.changelog import current_values, start_changelog
 from vitrine.streaming.app import start_chart, typed_events_stream
+from vitrine.streaming.changelog import current_values, start_changelog
 from vitrine.streaming.ingest import quarantine, start_ingest, typed_events
 from vitrine.streaming.sinks import read_batches, read_published
 from vitrine.streaming.windows import current_window_counts
@@ -139,7 +139,8 @@ def dashboard_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams over the archive
 
 
-def _changelog_of(spark: SparkSession, data_dir: str, name: str, build) -> tuple[DataFrame, str]:
+def _changelog_of(spark: SparkSession, data_dir: str, name: str, build) -> str:
+    """Run ``build`` over the archive stream as an update changelog; returns its folder."""
     root = scratch_path(spark, name)
     _wait(start_changelog(build(_archive_stream(spark, data_dir)), f"{root}/changelog", f"{root}/checkpoint"))
     return root
