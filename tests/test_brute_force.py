@@ -143,3 +143,15 @@ def test_approx_forms_meet_their_bounds(spark, folder):
             assert exact_counts[r.label] >= c10 - 0.01 * w
         reported = {r.label for r in rows}
         assert all(key in reported for key, c in exact_counts.items() if c > c10 + 0.01 * w)
+
+
+def test_sparse_offsets_still_give_balanced_chunks(spark):
+    ev, cats, brands = random_views(spark, 9, n=200, span=100)
+    sparse = ev.withColumn("log_offset", F.col("log_offset") * 1_000_003 + 17)
+    width = lateness.chunk_width(sparse, rows_per_chunk=20)
+    offsets = sorted(r.log_offset for r in sparse.select("log_offset").collect())
+    per_chunk = Counter((o - (o % width)) for o in offsets)
+    assert len(per_chunk) <= 200 // 20 + 1 and max(per_chunk.values()) <= 21
+    a = spark_rows(lateness.late_event_status(sparse, window_ms=20))
+    b = spark_rows(lateness.late_event_status(sparse, window_ms=20, chunk=width * 3))
+    assert_same(a, b, "chunk widths")

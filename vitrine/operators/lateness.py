@@ -7,9 +7,12 @@ if ``t >= S`` (or nothing arrived before it), late if ``t < S <= t + D``
 
 ``S`` is a running maximum in arrival order. A single ordered window would
 run in one task, so it is computed in two levels: arrival order is cut into
-chunks of ``chunk`` consecutive offsets; each row takes the running maximum
-inside its chunk, and each chunk takes the maximum of all earlier chunks from
-a table with one row per chunk.
+chunks of consecutive offsets; each row takes the running maximum inside its
+chunk, and each chunk takes the maximum of all earlier chunks from a table
+with one row per chunk. Offsets are unique but need not be dense, so the
+chunk width comes from the offset span and the row count: about
+``rows_per_chunk`` rows per chunk on average, and never more rows in a chunk
+than its width.
 """
 
 from __future__ import annotations
@@ -23,11 +26,24 @@ from vitrine.operators.filters import VIEW
 from vitrine.operators.trailing import DIMENSIONS
 from vitrine.operators.windows import WINDOW_MS
 
-CHUNK_OFFSETS = 1 << 22
+ROWS_PER_CHUNK = 1 << 22
 ON_TIME, LATE, EXPIRED = "on_time", "late", "expired"
 
 
-def _classified(events: DataFrame, window_ms: int, chunk: int, dimensions) -> DataFrame:
+def chunk_width(events: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
+    """Offsets per chunk so that chunks hold ``rows_per_chunk`` rows on average."""
+    stats = events.agg(
+        F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).first()
+    if not stats["n"]:
+        return 1
+    span = stats["hi"] - stats["lo"] + 1
+    chunks = max(1, -(-stats["n"] // rows_per_chunk))
+    return max(1, -(-span // chunks))
+
+
+def _classified(events: DataFrame, window_ms: int, chunk: int | None, dimensions) -> DataFrame:
+    chunk = chunk or chunk_width(events)
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("key")) for d in dimensions])
     rows = (
         events.where(F.col("event_type") == VIEW)
@@ -68,17 +84,20 @@ def _classified(events: DataFrame, window_ms: int, chunk: int, dimensions) -> Da
 def late_event_status(
     events: DataFrame,
     window_ms: int = WINDOW_MS,
-    chunk: int = CHUNK_OFFSETS,
+    chunk: int | None = None,
     dimensions=DIMENSIONS,
 ) -> DataFrame:
-    """``(dimension, log_offset, status)`` for every view row of each dimension."""
+    """``(dimension, log_offset, status)`` for every view row of each dimension.
+
+    ``chunk`` fixes the offsets per chunk; by default it is derived from the data.
+    """
     return _classified(events, window_ms, chunk, dimensions).select("dimension", "log_offset", "status")
 
 
 def expired_view_rows(
     events: DataFrame,
     window_ms: int = WINDOW_MS,
-    chunk: int = CHUNK_OFFSETS,
+    chunk: int | None = None,
     dimensions=DIMENSIONS,
 ) -> DataFrame:
     """Side output: the full view rows a no-grace stream would drop."""
