@@ -115,15 +115,19 @@ def start_views_chart(
         try:
             updates.write.mode("overwrite").partitionBy("window_day").parquet(batch_folder(counts_root, batch_id))
             # The changelog is partitioned by day of window start: read back only
-            # the days this batch touched (a handful), not the whole history.
+            # the touched days of earlier batches (a handful), not the whole history;
+            # this batch's own rows come from memory.
             days = [r["window_day"] for r in updates.select("window_day").distinct().collect()]
             touched = updates.select("window_start").distinct()
-            history = (
+            earlier = (
                 _window_changelog(spark, counts_root)
-                .where(F.col("window_day").isin(days))
+                .where(F.col("window_day").isin(days) & (F.col("batch_id") < batch_id))
                 .drop("window_day")
                 .join(touched, "window_start", "left_semi")
             )
+            history = earlier.unionByName(
+                updates.drop("window_day").withColumn("batch_id", F.lit(batch_id).cast("long"))
+            )
             current = current_values(history, ["key", "window_start"])
             records = views_chart_records(top_k_per_window(current, k), topic)
             publish_records(records, topics_root, batch_id, [topic])
