@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.labels import BRAND_VIEWS, CATEGORY_VIEWS, DECILE, HOURLY_USERS, PURCHASE_FREQUENCY, VIEWS_DIMENSIONS
-from vitrine.sources import read_wire_messages_stream
+from vitrine.sources import read_kafka_messages_stream, read_wire_messages_stream
 from vitrine.sources.event_log import EVENT_COLUMNS
 from vitrine.streaming.charts import start_decile_chart, start_hourly_users_chart, start_purchase_frequency_chart
 from vitrine.streaming.ingest import EVENT_SCHEMA, start_ingest
@@ -38,18 +38,25 @@ def start_chart(kind: str, events: DataFrame, root: str, available_now: bool = T
 
 def start_dashboard_app(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None,
     root: str,
     kinds=(CATEGORY_VIEWS, BRAND_VIEWS, HOURLY_USERS, PURCHASE_FREQUENCY, DECILE),
     processing_time: str = "10 seconds",
+    bootstrap_servers: str | None = None,
+    topic: str = "log-data",
 ) -> list[StreamingQuery]:
     """Continuous run: the ingest stream plus one stream per chart, reading the typed table.
 
-    Topics are read from ``data_dir``'s captured topic files; use
-    ``read_kafka_messages_stream`` with ``start_ingest`` for a live broker.
+    Messages come from the live ``topic`` when ``bootstrap_servers`` is given,
+    else from the captured topic files in ``data_dir``.
     """
+    messages = (
+        read_kafka_messages_stream(spark, bootstrap_servers, topic)
+        if bootstrap_servers
+        else read_wire_messages_stream(spark, data_dir)
+    )
     ingest = start_ingest(
-        read_wire_messages_stream(spark, data_dir),
+        messages,
         f"{root}/events",
         f"{root}/rejects",
         f"{root}/checkpoints/ingest",
