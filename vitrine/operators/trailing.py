@@ -95,11 +95,13 @@ def approx_trailing_top_views(
     among keys within 0.01 W of the tenth count.
     """
     counts = trailing_counts(events, window_ms, step_ms)
-    per_anchor = counts.groupBy("dimension", "window_end").agg(
-        F.sum("views").alias("anchor_views"), F.max("views").alias("top_views")
-    )
-    kept = counts.join(per_anchor, ["dimension", "window_end"]).where(
-        (F.col("views") > F.col("anchor_views") * slack) | (F.col("views") == F.col("top_views"))
+    # Anchor totals as window aggregates share the ranking's (dimension,
+    # window_end) partitioning: one shuffle, no join back.
+    anchor = Window.partitionBy("dimension", "window_end")
+    kept = (
+        counts.withColumn("anchor_views", F.sum("views").over(anchor))
+        .withColumn("top_views", F.max("views").over(anchor))
+        .where((F.col("views") > F.col("anchor_views") * slack) | (F.col("views") == F.col("top_views")))
     )
     return rank_leaderboard(kept.select("dimension", "window_end", "key", "views"), k)
 
