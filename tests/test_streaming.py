@@ -19,7 +19,7 @@ from vitrine.streaming.changelog import current_values, start_changelog
 from vitrine.streaming.charts import start_decile_chart, start_hourly_users_chart, start_purchase_frequency_chart
 from vitrine.streaming.ingest import quarantine, start_ingest, typed_events
 from vitrine.streaming.sinks import read_batches, read_published, write_batch
-from vitrine.streaming.windows import WINDOW_COUNT_SCHEMA, current_window_counts, start_views_chart
+from vitrine.streaming.windows import WINDOW_COUNT_SCHEMA, current_window_counts, start_views_chart, start_window_counts
 
 
 def split_table(source: str, table: str, target_dir: str, parts: int, order: str = "log_offset"):
@@ -143,6 +143,15 @@ def test_window_stream_equals_batch_on_time_ordered_input(spark, scratch):
         spark_rows(windows.brand_window_counts(archive)),
         "window counts",
     )
+    counts_only = os.path.join(scratch, "counts-only")
+    start_window_counts(
+        read_event_log_stream(spark, scratch, max_files_per_trigger=1), "brand", f"{counts_only}/log", f"{counts_only}/ck"
+    ).awaitTermination()
+    assert_same(
+        spark_rows(current_window_counts(spark, f"{counts_only}/log")),
+        spark_rows(windows.brand_window_counts(archive)),
+        "counts-only stream",
+    )
     published = charts.chart_compaction(read_published(spark, f"{out}/topics", [BRAND_VIEWS])).select(
         "topic", "record_key", "record_value"
     )

@@ -31,7 +31,7 @@ from vitrine.streaming.app import start_chart, typed_events_stream
 from vitrine.streaming.changelog import current_values, start_changelog
 from vitrine.streaming.ingest import quarantine, start_ingest, typed_events
 from vitrine.streaming.sinks import read_batches, read_published
-from vitrine.streaming.windows import current_window_counts
+from vitrine.streaming.windows import current_window_counts, start_window_counts
 
 
 def _wait(*queries) -> None:
@@ -204,8 +204,8 @@ def stream_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current brand window counts kept by the no-grace window stream."""
     root = scratch_path(spark, "stream-window-counts")
-    _archive_charts(spark, data_dir, [BRAND_VIEWS], root)
-    return current_window_counts(spark, f"{root}/window-counts/{BRAND_VIEWS}")
+    _wait(start_window_counts(_archive_stream(spark, data_dir), "brand", f"{root}/counts", f"{root}/checkpoint"))
+    return current_window_counts(spark, f"{root}/counts")
 
 
 def stream_top_views_job(spark: SparkSession, data_dir: str) -> DataFrame:

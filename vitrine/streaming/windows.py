@@ -92,6 +92,38 @@ def current_window_counts(spark: SparkSession, counts_root: str) -> DataFrame:
     return current_values(log, ["key", "window_start"])
 
 
+def _with_day(updates: DataFrame) -> DataFrame:
+    return updates.withColumn("window_day", floor_div("window_start", MILLIS_PER_DAY))
+
+
+def start_window_counts(
+    events: DataFrame,
+    dim: str,
+    counts_root: str,
+    checkpoint: str,
+    window_ms: int = WINDOW_MS,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep the window-count changelog current, partitioned by day of window start."""
+
+    def handle(updates: DataFrame, batch_id: int) -> None:
+        _with_day(updates).write.mode("overwrite").partitionBy("window_day").parquet(
+            batch_folder(counts_root, batch_id)
+        )
+
+    writer = (
+        stream_window_counts(events, dim, window_ms)
+        .writeStream.outputMode("append")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time or "10 seconds"
+    )
+    return writer.start()
+
+
 def start_views_chart(
     events: DataFrame,
     dim: str,
@@ -109,9 +141,7 @@ def start_views_chart(
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         # the state function runs once per batch; both uses read the cached rows
-        updates = updates.withColumn("window_day", floor_div("window_start", MILLIS_PER_DAY)).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        updates = _with_day(updates).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             updates.write.mode("overwrite").partitionBy("window_day").parquet(batch_folder(counts_root, batch_id))
             # The changelog is partitioned by day of window start: read back only
