@@ -62,6 +62,7 @@ def stream_ingest_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine kept by the continuous ingest: every message that is not an event."""
     root = scratch_path(spark, "stream-ingest")
     _ingest(spark, data_dir, root)
     return quarantine(spark, f"{root}/rejects")
@@ -86,6 +87,7 @@ def _app(spark: SparkSession, data_dir: str, kinds, root: str) -> None:
 
 
 def hourly_users_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly active users chart kept current from the raw topic: the last published 24 counts."""
     root = scratch_path(spark, "hourly-users-app")
     _app(spark, data_dir, [HOURLY_USERS], root)
     rows = _chart_rows(spark, f"{root}/topics", [HOURLY_USERS])
@@ -93,6 +95,7 @@ def hourly_users_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_frequency_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase frequency chart kept current from the raw topic: the last published 4 buckets."""
     root = scratch_path(spark, "purchase-frequency-app")
     _app(spark, data_dir, [PURCHASE_FREQUENCY], root)
     rows = _chart_rows(spark, f"{root}/topics", [PURCHASE_FREQUENCY])
@@ -100,6 +103,7 @@ def purchase_frequency_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decile_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decile chart kept current from the raw topic: the last published 10 bars, if any."""
     root = scratch_path(spark, "decile-app")
     _app(spark, data_dir, [DECILE], root)
     rows = _chart_rows(spark, f"{root}/topics", [DECILE])
@@ -117,12 +121,14 @@ def _views_rows(rows: DataFrame) -> DataFrame:
 
 
 def category_views_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category views charts kept current from the raw topic, as tidy rank rows."""
     root = scratch_path(spark, "category-views-app")
     _app(spark, data_dir, [CATEGORY_VIEWS], root)
     return _views_rows(_chart_rows(spark, f"{root}/topics", [CATEGORY_VIEWS])).drop("topic")
 
 
 def brand_views_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand views charts kept current from the raw topic, as tidy rank rows."""
     root = scratch_path(spark, "brand-views-app")
     _app(spark, data_dir, [BRAND_VIEWS], root)
     return _views_rows(_chart_rows(spark, f"{root}/topics", [BRAND_VIEWS])).drop("topic")
@@ -147,18 +153,21 @@ def _changelog_of(spark: SparkSession, data_dir: str, name: str, build) -> str:
 
 
 def stream_hourly_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running exact distinct users per UTC hour over the archive stream."""
     root = _changelog_of(spark, data_dir, "stream-hourly-users", hourly_users_stream)
     schema = T.StructType([T.StructField("hour", T.StringType()), T.StructField("users", T.LongType())])
     return current_values(read_batches(spark, f"{root}/changelog", schema), ["hour"])
 
 
 def stream_purchase_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running lifetime purchase count per user over the archive stream."""
     root = _changelog_of(spark, data_dir, "stream-purchase-counts", purchase_counts_stream)
     schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("purchases", T.LongType())])
     return current_values(read_batches(spark, f"{root}/changelog", schema), ["user_id"])
 
 
 def stream_user_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running exact lifetime spend per paying customer over the archive stream."""
     root = _changelog_of(spark, data_dir, "stream-user-spend", user_spend_stream)
     schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("spend", T.DecimalType(38, 2))])
     return current_values(read_batches(spark, f"{root}/changelog", schema), ["user_id"])
@@ -178,6 +187,7 @@ def _archive_charts(spark: SparkSession, data_dir: str, kinds, root: str, restar
 
 
 def stream_purchase_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase frequency chart refreshed after each micro-batch of the archive stream."""
     root = scratch_path(spark, "stream-purchase-frequency")
     _archive_charts(spark, data_dir, [PURCHASE_FREQUENCY], root)
     rows = _chart_rows(spark, f"{root}/topics", [PURCHASE_FREQUENCY])
@@ -185,6 +195,7 @@ def stream_purchase_frequency_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_spend_deciles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decile chart refreshed after each micro-batch of the archive stream."""
     root = scratch_path(spark, "stream-spend-deciles")
     _archive_charts(spark, data_dir, [DECILE], root)
     rows = _chart_rows(spark, f"{root}/topics", [DECILE])
