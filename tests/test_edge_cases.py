@@ -172,3 +172,15 @@ def test_ingest_accepts_both_time_forms_and_quarantines_the_rest(spark):
     assert all(reasons[i] == "bad_price" for i in range(n_good + n_time, n_good + n_time + n_price))
     assert all(reasons[i] == "malformed" for i in range(n_good + n_time + n_price, msgs.count()))
     assert len(reasons) + len(ok) == msgs.count()
+
+
+def test_views_parameters_are_checked(spark):
+    import pytest
+
+    ev = events(spark, [("10:00", "view", None, "A", "u", 1)])
+    with pytest.raises(ValueError):
+        windows.top_views(ev, "price")
+    with pytest.raises(ValueError):
+        windows.top_views(ev, "brand", k=0)
+    with pytest.raises(ValueError):
+        windows.top_views(ev, "missing_column")

@@ -40,6 +40,8 @@ def window_counts_from_points(
     points: DataFrame, window_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS
 ) -> DataFrame:
     """``(key, window_start, window_end, views)`` from ``(key, t, c)`` points."""
+    if window_ms < 0 or bucket_ms < 1:
+        raise ValueError("window size must be >= 0 ms and bucket width >= 1 ms")
     d, b = window_ms, bucket_ms
     t = F.col("t")
     copies = points.withColumn(
@@ -121,7 +123,13 @@ def top_views(
     k: int = TOP_K,
     bucket_ms: int | None = None,
 ) -> DataFrame:
-    """The general views chart rows for any dimension, window size and k."""
+    """The general views chart rows for any dimension, window size and k.
+
+    The time bucket defaults to four window lengths (at least four hours), so
+    copies of points into neighbouring buckets add at most half the rows.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     bucket = bucket_ms or max(BUCKET_MS, 4 * window_ms)
     return top_k_per_window(sliding_window_counts(events, dim, window_ms, bucket), k)
 
