@@ -184,3 +184,9 @@ def test_views_parameters_are_checked(spark):
         windows.top_views(ev, "brand", k=0)
     with pytest.raises(ValueError):
         windows.top_views(ev, "missing_column")
+
+
+def test_sketch_deciles_with_no_customer_and_with_one(spark):
+    assert spend.approx_user_spend_decile(_decile_events(spark, 0)).count() == 0
+    rows = spend.approx_user_spend_decile(_decile_events(spark, 1)).collect()
+    assert [(r.user_id, r.decile) for r in rows] == [("u000", 0)]
