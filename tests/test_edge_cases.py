@@ -190,3 +190,26 @@ def test_sketch_deciles_with_no_customer_and_with_one(spark):
     assert spend.approx_user_spend_decile(_decile_events(spark, 0)).count() == 0
     rows = spend.approx_user_spend_decile(_decile_events(spark, 1)).collect()
     assert [(r.user_id, r.decile) for r in rows] == [("u000", 0)]
+
+
+def test_one_pass_views_equal_one_pass_per_dimension(spark):
+    from conftest import data_dir
+    from helpers import assert_same, spark_rows
+
+    from vitrine.plans import jobs
+
+    ev = jobs._events(spark, data_dir("odd"))
+    both = windows.views_by_dimension(ev, ["category_code", "brand"])
+    for dim in ["category_code", "brand"]:
+        one = both.where(F.col("dimension") == dim).drop("dimension")
+        assert_same(spark_rows(one), spark_rows(windows.top_views(ev, dim)), dim)
+    separate = (
+        charts.views_chart_records(windows.category_views(ev), "category_views")
+        .unionByName(charts.views_chart_records(windows.brand_views(ev), "brand_views"))
+        .unionByName(charts.single_chart_records(charts.chart_payload(ev)))
+    )
+    assert_same(
+        spark_rows(charts.dashboard(ev), json_cols=("record_value",)),
+        spark_rows(separate, json_cols=("record_value",)),
+        "dashboard",
+    )

@@ -22,6 +22,7 @@ from vitrine.functions.labels import (
     PURCHASE_FREQUENCY,
     SERIES_TITLES,
     SINGLE_CHART_KEY,
+    VIEWS_DIMENSIONS,
     VIEWS_TOPICS,
 )
 from vitrine.functions.barriers import computed_once
@@ -29,7 +30,7 @@ from vitrine.functions.records import chart_document, long_key, ordered_values,
 from vitrine.operators.purchases import purchase_frequency
 from vitrine.operators.spend import decile
 from vitrine.operators.users import hourly_users
-from vitrine.operators.windows import brand_views, category_views
+from vitrine.operators.windows import brand_views, views_by_dimension
 
 RECORD_COLUMNS = ["topic", "record_key", "record_value"]
 
@@ -37,21 +38,25 @@ RECORD_COLUMNS = ["topic", "record_key", "record_value"]
 # ---------------------------------------------------------------- writing
 
 
-def views_chart_records(top_rows: DataFrame, topic: str) -> DataFrame:
-    """One record per window start from ``(window_start, rank, label, views)``.
+def views_chart_records(top_rows: DataFrame, topic: str | None = None) -> DataFrame:
+    """One record per window start from ``([topic,] window_start, rank, label, views)``.
 
-    A group holds at most k rows (the top-k cut comes first).
+    Give ``topic`` for rows of one chart, or carry a ``topic`` column to build
+    several views charts at once. A group holds at most k rows (the top-k cut
+    comes first).
     """
-    charts = top_rows.groupBy("window_start").agg(
+    if topic is not None:
+        top_rows = top_rows.withColumn("topic", F.lit(topic))
+    charts = top_rows.groupBy("topic", "window_start").agg(
         ordered_values(F.col("rank"), F.col("label")).alias("labels"),
         ordered_values(F.col("rank"), F.col("views")).alias("data"),
     )
+    titles = F.create_map(*[F.lit(x) for t in VIEWS_TOPICS for x in (t, SERIES_TITLES[t])])
+    series = F.coalesce(F.element_at(titles, F.col("topic")), F.col("topic"))
     return charts.select(
-        F.lit(topic).alias("topic"),
+        "topic",
         long_key(F.col("window_start")).alias("record_key"),
-        chart_document(F.lit(topic), F.col("labels"), F.lit(SERIES_TITLES[topic]), F.col("data")).alias(
-            "record_value"
-        ),
+        chart_document(F.col("topic"), F.col("labels"), series, F.col("data")).alias("record_value"),
     )
 
 
@@ -113,12 +118,16 @@ def keyed_chart_records(events: DataFrame) -> DataFrame:
 
 
 def dashboard(events: DataFrame) -> DataFrame:
-    """All five charts from the event archive, as keyed records."""
-    return (
-        views_chart_records(category_views(events), CATEGORY_VIEWS)
-        .unionByName(views_chart_records(brand_views(events), BRAND_VIEWS))
-        .unionByName(single_chart_records(chart_payload(events)))
+    """All five charts from the event archive, as keyed records.
+
+    Both views charts come from one pass over the archive (one scan, one
+    chain of shuffles keyed by dimension and value).
+    """
+    topic = F.when(F.col("dimension") == VIEWS_DIMENSIONS[CATEGORY_VIEWS], F.lit(CATEGORY_VIEWS)).otherwise(
+        F.lit(BRAND_VIEWS)
     )
+    views = views_by_dimension(events, [VIEWS_DIMENSIONS[t] for t in VIEWS_TOPICS]).withColumn("topic", topic)
+    return views_chart_records(views.drop("dimension")).unionByName(single_chart_records(chart_payload(events)))
 
 
 # ---------------------------------------------------------------- reading

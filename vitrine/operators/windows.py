@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitrine.functions.time import MILLIS_PER_HOUR, epoch_millis, floor_div
-from vitrine.operators.filters import view_events
+from vitrine.operators.filters import VIEW, require_string_column, view_events
 
 WINDOW_MS = MILLIS_PER_HOUR
 BUCKET_MS = 4 * MILLIS_PER_HOUR
@@ -37,19 +37,24 @@ def view_points(views: DataFrame, key_col: str) -> DataFrame:
 
 
 def window_counts_from_points(
-    points: DataFrame, window_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS
+    points: DataFrame, window_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS, groups=("key",)
 ) -> DataFrame:
-    """``(key, window_start, window_end, views)`` from ``(key, t, c)`` points."""
+    """``(*groups, window_start, window_end, views)`` from ``(*groups, t, c)`` points.
+
+    ``groups`` identify a series of points: ``("key",)`` for one dimension,
+    ``("dimension", "key")`` to count several dimensions in one pass.
+    """
     if window_ms < 0 or bucket_ms < 1:
         raise ValueError("window size must be >= 0 ms and bucket width >= 1 ms")
     d, b = window_ms, bucket_ms
+    groups = list(groups)
     t = F.col("t")
     copies = points.withColumn(
         "bucket", F.explode(F.sequence(floor_div(t - d - 1, b), floor_div(t + d, b)))
     )
-    w = Window.partitionBy("key", "bucket").orderBy("t")
+    w = Window.partitionBy(*groups, "bucket").orderBy("t")
     framed = copies.select(
-        "key",
+        *groups,
         "t",
         "bucket",
         F.sum("c").over(w.rangeBetween(-d, 0)).alias("left_views"),
@@ -65,9 +70,9 @@ def window_counts_from_points(
         ),
     )
     return (
-        framed.select("key", F.explode(F.filter(windows, lambda x: x.isNotNull())).alias("w"))
+        framed.select(*groups, F.explode(F.filter(windows, lambda x: x.isNotNull())).alias("w"))
         .select(
-            "key",
+            *groups,
             F.col("w.window_start").alias("window_start"),
             (F.col("w.window_start") + d).alias("window_end"),
             F.col("w.views").cast("long").alias("views"),
@@ -75,6 +80,20 @@ def window_counts_from_points(
     )
 
 
+def dimension_points(events: DataFrame, dims) -> DataFrame:
+    """``(dimension, key, t, c)``: views per dimension value and millisecond, one scan."""
+    for dim in dims:
+        require_string_column(events, dim)
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("key")) for d in dims])
+    return (
+        events.where(F.col("event_type") == VIEW)
+        .select(epoch_millis("event_time").alias("t"), F.explode(pairs).alias("p"))
+        .where(F.col("p.key").isNotNull())
+        .groupBy(F.col("p.dimension").alias("dimension"), F.col("p.key").alias("key"), "t")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+
+
 def sliding_window_counts(
     events: DataFrame, dim: str, window_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS
 ) -> DataFrame:
@@ -101,18 +120,21 @@ def window_count_map(counts: DataFrame) -> DataFrame:
     )
 
 
-def top_k_per_window(counts: DataFrame, k: int = TOP_K) -> DataFrame:
-    """``(window_start, rank, label, views)``: the k largest counts per start.
+def top_k_per_window(counts: DataFrame, k: int = TOP_K, groups=()) -> DataFrame:
+    """``(*groups, window_start, rank, label, views)``: the k largest counts per start.
 
     Ordered by views descending, then key ascending by code points; nothing
     is padded. ``row_number() <= k`` lets Spark keep only k rows per start
     in each task before the shuffle.
     """
-    w = Window.partitionBy("window_start").orderBy(F.col("views").desc(), F.col("key").asc())
+    groups = list(groups)
+    w = Window.partitionBy(*groups, "window_start").orderBy(F.col("views").desc(), F.col("key").asc())
     return (
         counts.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select("window_start", F.col("rank").cast("int").alias("rank"), F.col("key").alias("label"), "views")
+        .select(
+            *groups, "window_start", F.col("rank").cast("int").alias("rank"), F.col("key").alias("label"), "views"
+        )
     )
 
 
@@ -134,6 +156,17 @@ def top_views(
     return top_k_per_window(sliding_window_counts(events, dim, window_ms, bucket), k)
 
 
+def views_by_dimension(events: DataFrame, dims, window_ms: int = WINDOW_MS, k: int = TOP_K) -> DataFrame:
+    """``(dimension, window_start, rank, label, views)`` for several dimensions in one pass.
+
+    One scan and one chain of shuffles serve every dimension; each
+    dimension's rows equal ``top_views`` for it.
+    """
+    bucket = max(BUCKET_MS, 4 * window_ms)
+    counts = window_counts_from_points(dimension_points(events, dims), window_ms, bucket, groups=("dimension", "key"))
+    return top_k_per_window(counts, k, groups=("dimension",))
+
+
 def category_views(events: DataFrame) -> DataFrame:
     """The ten most viewed categories per one-hour window start."""
     return top_views(events, "category_code")
