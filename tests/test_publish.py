@@ -52,3 +52,13 @@ def test_merging_changelog_slices_equals_compacting_all_of_it(spark):
 def test_command_line_runs_a_query(spark, scratch):
     main(["query", "hourly_users", "--data", data_dir("sf0.001"), "--out", f"{scratch}/hourly"])
     assert spark.read.parquet(f"{scratch}/hourly").count() == 24
+
+
+def test_command_line_dashboard_and_ingest(spark, scratch):
+    path = data_dir("sf0.001")
+    main(["dashboard", "--data", path, "--out", f"{scratch}/topics"])
+    topics = {r.topic for r in spark.read.parquet(f"{scratch}/topics").select("topic").distinct().collect()}
+    assert topics == {"category_views", "brand_views", "hourly_users", "purchase_frequency", "decile"}
+    main(["ingest", "--data", path, "--out", f"{scratch}/ingest"])
+    n = spark.read.parquet(f"{scratch}/ingest/events").count() + spark.read.parquet(f"{scratch}/ingest/rejects").count()
+    assert n == read_wire_messages(spark, path).count()
