@@ -155,3 +155,13 @@ def test_sparse_offsets_still_give_balanced_chunks(spark):
     a = spark_rows(lateness.late_event_status(sparse, window_ms=20))
     b = spark_rows(lateness.late_event_status(sparse, window_ms=20, chunk=width * 3))
     assert_same(a, b, "chunk widths")
+
+
+def test_closed_form_decile_sizes_match_positions_for_every_count_to_3000(spark):
+    sizes = spark.range(0, 3001).select(F.col("id").alias("n"), F.inline(spend.decile_sizes(F.col("id"))))
+    got = defaultdict(dict)
+    for r in sizes.collect():
+        got[r.n][r.decile] = r.customers
+    for n in range(0, 3001):
+        want = Counter(10 * i // n for i in range(n)) if n else Counter()
+        assert [got[n][d] for d in range(10)] == [want.get(d, 0) for d in range(10)], n
