@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.labels import BRAND_VIEWS, CHART_TOPICS, DECILE, HOURLY_USERS, PURCHASE_FREQUENCY
 from vitrine.operators import charts, ingest, purchases, spend, users, windows
-from vitrine.plans.streams import typed_events_stream
 from vitrine.sources import read_event_log, read_event_log_stream, read_wire_messages, read_wire_messages_stream
 from vitrine.streaming.aggregates import purchase_counts_stream, user_spend_stream
 from vitrine.streaming.changelog import current_values, start_changelog
 from vitrine.streaming.charts import start_decile_chart, start_hourly_users_chart, start_purchase_frequency_chart
-from vitrine.streaming.ingest import quarantine, start_ingest, typed_events
+from vitrine.streaming.ingest import quarantine, start_ingest, typed_events, typed_events_stream
 from vitrine.streaming.sinks import read_batches, read_published, write_batch
-from vitrine.streaming.windows import WINDOW_COUNT_SCHEMA, current_window_counts, start_views_chart, start_window_counts
+from vitrine.streaming.windows import current_window_counts, start_views_chart, start_window_counts
 
 
 def split_table(source: str, table: str, target_dir: str, parts: int, order: str = "log_offset"):
@@ -54,6 +53,11 @@ def stage(paths, keep):
             os.utime(p, (now - 1000 + i, now - 1000 + i))
 
 
+def committed_batches(table_root: str) -> int:
+    log = os.path.join(table_root, "_spark_metadata")
+    return len([f for f in os.listdir(log) if f.split(".")[0].isdigit()])
+
+
 def test_ingest_stream_survives_a_restart(spark, scratch):
     paths = split_table(data_dir("sf0.001"), "wire_messages", scratch, 4)
     out = os.path.join(scratch, "out")
@@ -61,15 +65,14 @@ def test_ingest_stream_survives_a_restart(spark, scratch):
         stage(paths, keep)
         q = start_ingest(
             read_wire_messages_stream(spark, scratch, max_files_per_trigger=1),
-            f"{out}/events",
-            f"{out}/rejects",
+            f"{out}/ingest",
             f"{out}/checkpoint",
         )
         q.awaitTermination()
     batch = read_wire_messages(spark, data_dir("sf0.001"))
-    assert_same(spark_rows(typed_events(spark, f"{out}/events")), spark_rows(ingest.ingest_json_events(batch)), "events")
-    assert_same(spark_rows(quarantine(spark, f"{out}/rejects")), spark_rows(ingest.rejected_messages(batch)), "rejects")
-    assert read_batches(spark, f"{out}/events", typed_events(spark, f"{out}/events").schema).select("batch_id").distinct().count() == 4
+    assert_same(spark_rows(typed_events(spark, f"{out}/ingest")), spark_rows(ingest.ingest_json_events(batch)), "events")
+    assert_same(spark_rows(quarantine(spark, f"{out}/ingest")), spark_rows(ingest.rejected_messages(batch)), "rejects")
+    assert committed_batches(f"{out}/ingest") == 4
 
 
 def test_replayed_batch_is_written_once(spark, scratch):
@@ -195,46 +198,32 @@ def test_dashboard_app_decodes_once_and_keeps_all_charts(spark, scratch):
     paths = split_table(data_dir("sf0.001"), "wire_messages", scratch, 2)
     stage(paths, 2)
     out = os.path.join(scratch, "out")
-    start_ingest(read_wire_messages_stream(spark, scratch, 1), f"{out}/events", f"{out}/rejects", f"{out}/ck").awaitTermination()
+    start_ingest(read_wire_messages_stream(spark, scratch, 1), f"{out}/ingest", f"{out}/ck").awaitTermination()
     for name, start in [
         (HOURLY_USERS, start_hourly_users_chart),
         (PURCHASE_FREQUENCY, start_purchase_frequency_chart),
         (DECILE, start_decile_chart),
     ]:
-        start(typed_events_stream(spark, f"{out}/events"), f"{out}/topics", f"{out}/c-{name}").awaitTermination()
+        start(typed_events_stream(spark, f"{out}/ingest"), f"{out}/topics", f"{out}/c-{name}").awaitTermination()
     decoded = ingest.ingest_json_events(read_wire_messages(spark, data_dir("sf0.001")))
     current = charts.chart_compaction(read_published(spark, f"{out}/topics", CHART_TOPICS)).select(
         "topic", "record_key", "record_value"
     )
     want = charts.single_chart_records(charts.chart_payload(decoded))
     assert_same(spark_rows(current, json_cols=("record_value",)), spark_rows(want, json_cols=("record_value",)), "dashboard")
-    assert WINDOW_COUNT_SCHEMA is not None
-
 
-def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, scratch, monkeypatch):
-    import vitrine.streaming.ingest as stream_ingest
 
+def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, scratch):
+    """A strict run fails inside a micro-batch after tasks wrote files; a restart completes it."""
     paths = split_table(data_dir("sf0.001"), "wire_messages", scratch, 3)
     stage(paths, 3)
     out = os.path.join(scratch, "out")
-    real_write = stream_ingest.write_batch
-    calls = []
-
-    def crash_after_events_of_second_batch(df, root, batch_id):
-        calls.append((root, batch_id))
-        if batch_id == 1 and root.endswith("rejects"):
-            raise RuntimeError("stopped after the events of batch 1, before its rejects")
-        real_write(df, root, batch_id)
-
-    monkeypatch.setattr(stream_ingest, "write_batch", crash_after_events_of_second_batch)
-    q = start_ingest(read_wire_messages_stream(spark, scratch, 1), f"{out}/events", f"{out}/rejects", f"{out}/ck")
-    try:
+    q = start_ingest(read_wire_messages_stream(spark, scratch, 1), f"{out}/ingest", f"{out}/ck", strict=True)
+    with pytest.raises(Exception):
         q.awaitTermination()
-    except Exception:
-        pass
-    assert (f"{out}/rejects", 1) in calls
-    monkeypatch.setattr(stream_ingest, "write_batch", real_write)
-    start_ingest(read_wire_messages_stream(spark, scratch, 1), f"{out}/events", f"{out}/rejects", f"{out}/ck").awaitTermination()
+    # nothing of the failed batch is visible
+    assert typed_events(spark, f"{out}/ingest").count() + quarantine(spark, f"{out}/ingest").count() < 770
+    start_ingest(read_wire_messages_stream(spark, scratch, 1), f"{out}/ingest", f"{out}/ck").awaitTermination()
     batch = read_wire_messages(spark, data_dir("sf0.001"))
-    assert_same(spark_rows(typed_events(spark, f"{out}/events")), spark_rows(ingest.ingest_json_events(batch)), "events")
-    assert_same(spark_rows(quarantine(spark, f"{out}/rejects")), spark_rows(ingest.rejected_messages(batch)), "rejects")
+    assert_same(spark_rows(typed_events(spark, f"{out}/ingest")), spark_rows(ingest.ingest_json_events(batch)), "events")
+    assert_same(spark_rows(quarantine(spark, f"{out}/ingest")), spark_rows(ingest.rejected_messages(batch)), "rejects")

@@ -27,9 +27,9 @@ from vitrine.session import scratch_path
 from vitrine.sources import read_event_log_stream, read_wire_messages_stream
 from vitrine.sources.event_log import EVENT_COLUMNS
 from vitrine.streaming.aggregates import hourly_users_stream, purchase_counts_stream, user_spend_stream
-from vitrine.streaming.app import start_chart, typed_events_stream
+from vitrine.streaming.app import start_chart
 from vitrine.streaming.changelog import current_values, start_changelog
-from vitrine.streaming.ingest import quarantine, start_ingest, typed_events
+from vitrine.streaming.ingest import quarantine, start_ingest, typed_events, typed_events_stream
 from vitrine.streaming.sinks import read_batches, read_published
 from vitrine.streaming.windows import current_window_counts, start_window_counts
 
@@ -49,7 +49,7 @@ def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, data_dir: str, root: str) -> None:
     _wait(
         start_ingest(
-            read_wire_messages_stream(spark, data_dir), f"{root}/events", f"{root}/rejects", f"{root}/ingest-checkpoint"
+            read_wire_messages_stream(spark, data_dir), f"{root}/ingest", f"{root}/ingest-checkpoint"
         )
     )
 
@@ -58,14 +58,14 @@ def stream_ingest_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed event table kept by the continuous ingest of the raw topic."""
     root = scratch_path(spark, "stream-ingest")
     _ingest(spark, data_dir, root)
-    return typed_events(spark, f"{root}/events")
+    return typed_events(spark, f"{root}/ingest")
 
 
 def stream_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine kept by the continuous ingest: every message that is not an event."""
     root = scratch_path(spark, "stream-ingest")
     _ingest(spark, data_dir, root)
-    return quarantine(spark, f"{root}/rejects")
+    return quarantine(spark, f"{root}/ingest")
 
 
 # ---------------------------------------------------------------- chart applications
@@ -83,7 +83,7 @@ def _app(spark: SparkSession, data_dir: str, kinds, root: str) -> None:
     """Decode the raw topic once into the typed table, then keep the charts current from it."""
     _ingest(spark, data_dir, root)
     for kind in kinds:
-        _wait(_start_chart(kind, typed_events_stream(spark, f"{root}/events"), root))
+        _wait(_start_chart(kind, typed_events_stream(spark, f"{root}/ingest"), root))
 
 
 def hourly_users_app_job(spark: SparkSession, data_dir: str) -> DataFrame:

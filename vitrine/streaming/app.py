@@ -3,23 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.labels import BRAND_VIEWS, CATEGORY_VIEWS, DECILE, HOURLY_USERS, PURCHASE_FREQUENCY, VIEWS_DIMENSIONS
 from vitrine.sources import read_kafka_messages_stream, read_wire_messages_stream
-from vitrine.sources.event_log import EVENT_COLUMNS
 from vitrine.streaming.charts import start_decile_chart, start_hourly_users_chart, start_purchase_frequency_chart
-from vitrine.streaming.ingest import EVENT_SCHEMA, start_ingest
+from vitrine.streaming.ingest import start_ingest, typed_events_stream
 from vitrine.streaming.windows import start_views_chart
 
 
-def typed_events_stream(spark: SparkSession, events_root: str) -> DataFrame:
-    """Follow the typed event table written by the ingest stream."""
-    schema = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.readStream.schema(schema).parquet(events_root).select(*EVENT_COLUMNS)
-
-
 def start_chart(kind: str, events: DataFrame, root: str, available_now: bool = True, processing_time=None) -> StreamingQuery:
     """Start the streaming job of one chart topic below ``root``."""
     topics_root, ckpt = f"{root}/topics", f"{root}/checkpoints/{kind}"
@@ -57,15 +49,14 @@ def start_dashboard_app(
     )
     ingest = start_ingest(
         messages,
-        f"{root}/events",
-        f"{root}/rejects",
+        f"{root}/ingest",
         f"{root}/checkpoints/ingest",
         available_now=False,
         processing_time=processing_time,
     )
     ingest.processAllAvailable()  # the typed table exists before the charts follow it
     charts = [
-        start_chart(kind, typed_events_stream(spark, f"{root}/events"), root, False, processing_time)
+        start_chart(kind, typed_events_stream(spark, f"{root}/ingest"), root, False, processing_time)
         for kind in kinds
     ]
     return [ingest, *charts]

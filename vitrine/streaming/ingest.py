@@ -1,61 +1,94 @@
-"""Continuous ingest: follow the event topic, append typed events, quarantine the rest."""
+"""Continuous ingest: follow the event topic, append typed events, quarantine the rest.
+
+The output is one Parquet table partitioned by ``outcome``: ``event`` rows
+form the typed event table and ``rejected`` rows the quarantine. It is
+written by Spark's file sink, whose commit log makes each micro-batch
+visible exactly once: a batch that fails or is stopped half-way commits
+nothing and is redone on restart, and readers of the table (batch or
+streaming) only ever see committed batches.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.operators.ingest import accepted, check_strict, decode_messages, rejected
+from vitrine.operators.ingest import decode_messages
 from vitrine.sources.event_log import EVENT_COLUMNS, EVENT_LOG_SCHEMA
-from vitrine.streaming.sinks import read_batches, write_batch
 
-REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("log_offset", T.LongType()),
+EVENT, REJECTED = "event", "rejected"
+EVENT_SCHEMA = T.StructType([f for f in EVENT_LOG_SCHEMA.fields if f.name in EVENT_COLUMNS])
+INGEST_SCHEMA = T.StructType(
+    list(EVENT_SCHEMA.fields)
+    + [
         T.StructField("reason", T.StringType()),
         T.StructField("msg_value", T.StringType()),
+        T.StructField("outcome", T.StringType()),
     ]
 )
-EVENT_SCHEMA = T.StructType([f for f in EVENT_LOG_SCHEMA.fields if f.name in EVENT_COLUMNS])
+
+
+def ingest_rows(messages: DataFrame, strict: bool = False) -> DataFrame:
+    """Every message as an event row or a quarantine row, tagged by ``outcome``.
+
+    With ``strict`` the first bad message fails its task, so the micro-batch
+    (or batch job) fails without committing anything.
+    """
+    decoded = decode_messages(messages)
+    reason = F.col("reason")
+    if strict:
+        failure = F.raise_error(
+            F.concat(F.lit("message at offset "), F.col("log_offset").cast("string"), F.lit(" rejected: "), reason)
+        )
+        reason = F.when(reason.isNotNull(), failure.cast("string"))
+    return decoded.select(
+        *EVENT_COLUMNS,
+        reason.alias("reason"),
+        F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value"),
+        F.when(F.col("reason").isNull(), F.lit(EVENT)).otherwise(F.lit(REJECTED)).alias("outcome"),
+    )
 
 
 def start_ingest(
     messages: DataFrame,
-    events_root: str,
-    rejects_root: str,
+    out_root: str,
     checkpoint: str,
     strict: bool = False,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Decode each micro-batch once; write events and rejects under its batch id.
-
-    With ``strict`` the batch fails on its first bad message, before anything
-    of that batch is written.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch).persist()
-        try:
-            if strict:
-                check_strict(rejected(decoded))
-            write_batch(accepted(decoded), events_root, batch_id)
-            write_batch(rejected(decoded), rejects_root, batch_id)
-        finally:
-            decoded.unpersist()
-
-    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    """Decode each micro-batch once and append it to the ingest table at ``out_root``."""
+    writer = (
+        ingest_rows(messages, strict)
+        .writeStream.format("parquet")
+        .partitionBy("outcome")
+        .option("path", out_root)
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "10 seconds"
     )
     return writer.start()
 
 
-def typed_events(spark: SparkSession, events_root: str) -> DataFrame:
-    """The typed event table written by ``start_ingest``."""
-    return read_batches(spark, events_root, EVENT_SCHEMA).select(*EVENT_COLUMNS)
+def _ingest_table(spark: SparkSession, out_root: str) -> DataFrame:
+    return spark.read.schema(INGEST_SCHEMA).parquet(out_root)
+
+
+def typed_events(spark: SparkSession, out_root: str) -> DataFrame:
+    """The typed event table: committed ``event`` rows of the ingest table."""
+    return _ingest_table(spark, out_root).where(F.col("outcome") == EVENT).select(*EVENT_COLUMNS)
+
+
+def quarantine(spark: SparkSession, out_root: str) -> DataFrame:
+    """The quarantine: committed ``rejected`` rows with their reason and message."""
+    rows = _ingest_table(spark, out_root).where(F.col("outcome") == REJECTED)
+    return rows.select("log_offset", "reason", "msg_value")
 
 
-def quarantine(spark: SparkSession, rejects_root: str) -> DataFrame:
-    return read_batches(spark, rejects_root, REJECT_SCHEMA).select("log_offset", "reason", "msg_value")
+def typed_events_stream(spark: SparkSession, out_root: str) -> DataFrame:
+    """Follow the typed event table; only committed micro-batches are read."""
+    rows = spark.readStream.schema(INGEST_SCHEMA).parquet(out_root)
+    return rows.where(F.col("outcome") == EVENT).select(*EVENT_COLUMNS)
