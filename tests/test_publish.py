@@ -12,6 +12,7 @@ from vitrine.operators import charts, ingest
 from vitrine.operators.ingest import RejectedMessageError
 from vitrine.plans.publish import merge_chart_table, write_chart_topics, write_ingest
 from vitrine.sources import event_source, read_chart_changelog, read_event_log, read_wire_messages
+from vitrine.streaming.ingest import quarantine, typed_events
 
 
 def test_dashboard_writes_one_folder_per_topic_and_reruns_replace(spark, scratch):
@@ -29,16 +30,17 @@ def test_dashboard_writes_one_folder_per_topic_and_reruns_replace(spark, scratch
 def test_ingest_writer_and_strict_mode(spark, scratch):
     path = data_dir("sf0.001")
     msgs = read_wire_messages(spark, path)
-    write_ingest(msgs, f"{scratch}/events", f"{scratch}/rejects")
-    write_ingest(msgs, f"{scratch}/events", f"{scratch}/rejects")
-    events = spark.read.parquet(f"{scratch}/events")
-    rejects = spark.read.parquet(f"{scratch}/rejects")
+    write_ingest(msgs, f"{scratch}/ingest")
+    write_ingest(msgs, f"{scratch}/ingest")
+    events = typed_events(spark, f"{scratch}/ingest")
+    rejects = quarantine(spark, f"{scratch}/ingest")
     assert events.count() + rejects.count() == msgs.count()
     assert events.select("log_offset").distinct().count() == events.count()
     assert_same(spark_rows(events), spark_rows(ingest.ingest_json_events(msgs)), "events")
+    assert_same(spark_rows(rejects), spark_rows(ingest.rejected_messages(msgs)), "rejects")
     with pytest.raises(RejectedMessageError):
-        write_ingest(msgs, f"{scratch}/strict-events", f"{scratch}/strict-rejects", strict=True)
-    assert not os.path.exists(f"{scratch}/strict-events")
+        write_ingest(msgs, f"{scratch}/strict", strict=True)
+    assert not os.path.exists(f"{scratch}/strict")
 
 
 def test_merging_changelog_slices_equals_compacting_all_of_it(spark):
@@ -60,5 +62,5 @@ def test_command_line_dashboard_and_ingest(spark, scratch):
     topics = {r.topic for r in spark.read.parquet(f"{scratch}/topics").select("topic").distinct().collect()}
     assert topics == {"category_views", "brand_views", "hourly_users", "purchase_frequency", "decile"}
     main(["ingest", "--data", path, "--out", f"{scratch}/ingest"])
-    n = spark.read.parquet(f"{scratch}/ingest/events").count() + spark.read.parquet(f"{scratch}/ingest/rejects").count()
+    n = typed_events(spark, f"{scratch}/ingest").count() + quarantine(spark, f"{scratch}/ingest").count()
     assert n == read_wire_messages(spark, path).count()

@@ -41,7 +41,7 @@ def main(argv=None) -> None:
     elif args.command == "dashboard":
         write_chart_topics(dashboard(event_source(read_event_log(spark, args.data))), args.out)
     elif args.command == "ingest":
-        write_ingest(read_wire_messages(spark, args.data), f"{args.out}/events", f"{args.out}/rejects", args.strict)
+        write_ingest(read_wire_messages(spark, args.data), args.out, args.strict)
     else:
         from vitrine.streaming.app import start_dashboard_app
 

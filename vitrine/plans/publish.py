@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.charts import chart_compaction, invalid_chart_records
-from vitrine.operators.ingest import accepted, check_strict, decode_messages, rejected
+from vitrine.operators.ingest import check_strict, decode_messages, rejected
+from vitrine.streaming.ingest import ingest_rows
 
 
 def write_chart_topics(records: DataFrame, out_root: str) -> None:
@@ -25,21 +25,18 @@ def write_chart_topics(records: DataFrame, out_root: str) -> None:
     )
 
 
-def write_ingest(messages: DataFrame, events_out: str, rejects_out: str, strict: bool = False) -> None:
-    """Decode once; write typed events and the quarantine, replacing earlier runs.
+def write_ingest(messages: DataFrame, out_root: str, strict: bool = False) -> None:
+    """Decode once and write the ingest table: typed events and quarantine.
 
-    A rerun overwrites both folders, so no offset is written twice and none
-    is skipped. With ``strict`` the job fails on the first bad message in log
-    order and writes nothing.
+    The table has the layout of the stream ingest (partitioned by ``outcome``),
+    so ``typed_events`` and ``quarantine`` read either. A rerun replaces the
+    table, so no offset is written twice and none is skipped. With
+    ``strict`` the job first fails on the first bad message in log order and
+    writes nothing.
     """
-    decoded = decode_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if strict:
-            check_strict(rejected(decoded))
-        accepted(decoded).write.mode("overwrite").parquet(events_out)
-        rejected(decoded).write.mode("overwrite").parquet(rejects_out)
-    finally:
-        decoded.unpersist()
+    if strict:
+        check_strict(rejected(decode_messages(messages)))
+    ingest_rows(messages).write.mode("overwrite").partitionBy("outcome").parquet(out_root)
 
 
 def merge_chart_table(table: DataFrame, changes: DataFrame) -> DataFrame:
