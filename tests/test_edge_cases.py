@@ -213,3 +213,32 @@ def test_one_pass_views_equal_one_pass_per_dimension(spark):
         spark_rows(separate, json_cols=("record_value",)),
         "dashboard",
     )
+
+
+def test_chart_record_validation_rules(spark):
+    # made-up chart records, one per rule
+    key8 = (1769904000000).to_bytes(8, "big", signed=True)
+    good = '{"type": "brand_views", "labels": ["a", "b"], "datasets": [{"label": "Brand View Per Hour", "data": [2, 1]}]}'
+    cases = [
+        ("brand_views", key8, good, "valid"),
+        ("brand_views", key8, '{"datasets": [{"data": [2], "label": "x"}], "labels": ["\\u00e9"], "type": "brand_views", "extra": 1}', "valid"),
+        ("hourly_users", b"all", '{"type": "hourly_users", "labels": [], "datasets": [{"label": "s", "data": []}]}', "valid"),
+        ("brand_views", key8, None, "deleted"),
+        ("brand_views", key8, good.replace('"type": "brand_views"', '"type": "category_views"'), "invalid"),
+        ("brand_views", key8, good.replace('["a", "b"]', '["a", 2]'), "invalid"),
+        ("brand_views", key8, good.replace("[2, 1]", "[2, 1.5]"), "invalid"),
+        ("brand_views", key8, good.replace("[2, 1]", "[2]"), "invalid"),
+        ("brand_views", key8, good.replace("[2, 1]", "[2, null]"), "invalid"),
+        ("brand_views", key8, good.replace("}]}", '}, {"label": "t", "data": [1, 1]}]}'), "invalid"),
+        ("brand_views", key8, good[:-5], "invalid"),
+        ("brand_views", b"all", good, "invalid"),
+        ("hourly_users", b"", good.replace("brand_views", "hourly_users"), "invalid"),
+        ("hourly_users", b"\xff\xfe", good.replace("brand_views", "hourly_users"), "invalid"),
+        ("hourly_users", "été".encode(), good.replace("brand_views", "hourly_users"), "valid"),
+    ]
+    rows = [(i, topic, key, value, None) for i, (topic, key, value, _) in enumerate(cases)]
+    log = spark.createDataFrame(rows, "log_offset long, topic string, record_key binary, record_value string, publish_time timestamp")
+    got = {r.log_offset: r.status for r in charts.chart_record_validation(log).collect()}
+    assert got == {i: want for i, (_, _, _, want) in enumerate(cases)}
+    flat = charts.chart_series_rows(log.where(F.col("log_offset") == 0)).orderBy("position").collect()
+    assert [(r.position, r.label, r.value, r.series) for r in flat] == [(0, "a", 2, "Brand View Per Hour"), (1, "b", 1, "Brand View Per Hour")]
