@@ -10,9 +10,9 @@ from events import events, ms
 from helpers import assert_same, spark_rows
 from pyspark.sql import functions as F
 
-from vitrine.functions.labels import BRAND_VIEWS, CHART_TOPICS, DECILE, HOURLY_USERS, PURCHASE_FREQUENCY
+from vitrine.functions.labels import BRAND_VIEWS, CATEGORY_VIEWS, CHART_TOPICS, DECILE, HOURLY_USERS, PURCHASE_FREQUENCY
 from vitrine.operators import charts, ingest, purchases, spend, users, windows
-from vitrine.sources import read_event_log, read_event_log_stream, read_wire_messages, read_wire_messages_stream
+from vitrine.sources import event_source, read_event_log, read_event_log_stream, read_wire_messages, read_wire_messages_stream
 from vitrine.streaming.aggregates import purchase_counts_stream, user_spend_stream
 from vitrine.streaming.changelog import current_values, start_changelog
 from vitrine.streaming.charts import start_decile_chart, start_hourly_users_chart, start_purchase_frequency_chart
@@ -139,28 +139,27 @@ def test_window_stream_equals_batch_on_time_ordered_input(spark, scratch):
     stage(paths, 4)
     out = os.path.join(scratch, "out")
     stream = read_event_log_stream(spark, scratch, max_files_per_trigger=1)
-    start_views_chart(stream, "brand", BRAND_VIEWS, f"{out}/topics", f"{out}/counts", f"{out}/ckpt").awaitTermination()
+    start_views_chart(stream, [CATEGORY_VIEWS, BRAND_VIEWS], f"{out}/topics", f"{out}/counts", f"{out}/ckpt").awaitTermination()
     archive = read_event_log(spark, data_dir("sf0.001"))
-    assert_same(
-        spark_rows(current_window_counts(spark, f"{out}/counts")),
-        spark_rows(windows.brand_window_counts(archive)),
-        "window counts",
-    )
+    current = current_window_counts(spark, f"{out}/counts")
+    for dim, batch in [("brand", windows.brand_window_counts(archive)), ("category_code", windows.category_window_counts(archive))]:
+        assert_same(spark_rows(current.where(F.col("dimension") == dim).drop("dimension")), spark_rows(batch), dim)
     counts_only = os.path.join(scratch, "counts-only")
     start_window_counts(
-        read_event_log_stream(spark, scratch, max_files_per_trigger=1), "brand", f"{counts_only}/log", f"{counts_only}/ck"
+        read_event_log_stream(spark, scratch, max_files_per_trigger=1), ["brand"], f"{counts_only}/log", f"{counts_only}/ck"
     ).awaitTermination()
     assert_same(
-        spark_rows(current_window_counts(spark, f"{counts_only}/log")),
+        spark_rows(current_window_counts(spark, f"{counts_only}/log").drop("dimension")),
         spark_rows(windows.brand_window_counts(archive)),
         "counts-only stream",
     )
-    published = charts.chart_compaction(read_published(spark, f"{out}/topics", [BRAND_VIEWS])).select(
+    published = charts.chart_compaction(read_published(spark, f"{out}/topics", [CATEGORY_VIEWS, BRAND_VIEWS])).select(
         "topic", "record_key", "record_value"
     )
+    batch_charts = charts.dashboard(event_source(archive)).where(F.col("topic").isin(CATEGORY_VIEWS, BRAND_VIEWS))
     assert_same(
         spark_rows(published, json_cols=("record_value",)),
-        spark_rows(charts.keyed_chart_records(archive), json_cols=("record_value",)),
+        spark_rows(batch_charts, json_cols=("record_value",)),
         "charts",
     )
 
@@ -184,7 +183,7 @@ def test_late_and_expired_views_follow_the_no_grace_rule(spark, scratch):
         os.utime(target, (now - 100 + i, now - 100 + i))
     out = os.path.join(scratch, "out")
     stream = read_event_log_stream(spark, scratch, max_files_per_trigger=1)
-    start_views_chart(stream, "brand", BRAND_VIEWS, f"{out}/topics", f"{out}/counts", f"{out}/ckpt").awaitTermination()
+    start_views_chart(stream, BRAND_VIEWS, f"{out}/topics", f"{out}/counts", f"{out}/ckpt").awaitTermination()
     got = {(r.key, r.window_start, r.views) for r in current_window_counts(spark, f"{out}/counts").collect()}
     assert got == {
         ("A", ms("09:00"), 1),

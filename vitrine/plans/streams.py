@@ -27,7 +27,7 @@ from vitrine.session import scratch_path
 from vitrine.sources import read_event_log_stream, read_wire_messages_stream
 from vitrine.sources.event_log import EVENT_COLUMNS
 from vitrine.streaming.aggregates import hourly_users_stream, purchase_counts_stream, user_spend_stream
-from vitrine.streaming.app import start_chart
+from vitrine.streaming.app import ALL_VIEWS, DASHBOARD_CHARTS, start_chart
 from vitrine.streaming.changelog import current_values, start_changelog
 from vitrine.streaming.ingest import quarantine, start_ingest, typed_events, typed_events_stream
 from vitrine.streaming.sinks import read_batches, read_published
@@ -137,7 +137,7 @@ def brand_views_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five charts kept current from one decode of the raw topic: current records."""
     root = scratch_path(spark, "dashboard-app")
-    _app(spark, data_dir, CHART_TOPICS, root)
+    _app(spark, data_dir, DASHBOARD_CHARTS, root)
     current = chart_compaction(read_published(spark, f"{root}/topics", CHART_TOPICS))
     return current.select("topic", "record_key", "record_value")
 
@@ -215,14 +215,14 @@ def stream_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current brand window counts kept by the no-grace window stream."""
     root = scratch_path(spark, "stream-window-counts")
-    _wait(start_window_counts(_archive_stream(spark, data_dir), "brand", f"{root}/counts", f"{root}/checkpoint"))
-    return current_window_counts(spark, f"{root}/counts")
+    _wait(start_window_counts(_archive_stream(spark, data_dir), ["brand"], f"{root}/counts", f"{root}/checkpoint"))
+    return current_window_counts(spark, f"{root}/counts").drop("dimension")
 
 
 def stream_top_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current category and brand charts refreshed from the window-count streams."""
     root = scratch_path(spark, "stream-top-views")
-    _archive_charts(spark, data_dir, [CATEGORY_VIEWS, BRAND_VIEWS], root)
+    _archive_charts(spark, data_dir, [ALL_VIEWS], root)
     return _views_rows(_chart_rows(spark, f"{root}/topics", [CATEGORY_VIEWS, BRAND_VIEWS]))
 
 

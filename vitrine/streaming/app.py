@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.functions.labels import BRAND_VIEWS, CATEGORY_VIEWS, DECILE, HOURLY_USERS, PURCHASE_FREQUENCY, VIEWS_DIMENSIONS
+from vitrine.functions.labels import BRAND_VIEWS, CATEGORY_VIEWS, DECILE, HOURLY_USERS, PURCHASE_FREQUENCY
 from vitrine.sources import read_kafka_messages_stream, read_wire_messages_stream
 from vitrine.streaming.charts import start_decile_chart, start_hourly_users_chart, start_purchase_frequency_chart
 from vitrine.streaming.ingest import start_ingest, typed_events_stream
 from vitrine.streaming.windows import start_views_chart
 
 
+# Both views charts kept by one stream (one read of the events, one state).
+ALL_VIEWS = "views"
+DASHBOARD_CHARTS = (ALL_VIEWS, HOURLY_USERS, PURCHASE_FREQUENCY, DECILE)
+
+
 def start_chart(kind: str, events: DataFrame, root: str, available_now: bool = True, processing_time=None) -> StreamingQuery:
-    """Start the streaming job of one chart topic below ``root``."""
+    """Start the streaming job of one chart topic, or of both views charts (``views``), below ``root``."""
     topics_root, ckpt = f"{root}/topics", f"{root}/checkpoints/{kind}"
     options = {"available_now": available_now, "processing_time": processing_time}
     if kind == HOURLY_USERS:
@@ -22,9 +27,9 @@ def start_chart(kind: str, events: DataFrame, root: str, available_now: bool = T
         return start_purchase_frequency_chart(events, topics_root, ckpt, **options)
     if kind == DECILE:
         return start_decile_chart(events, topics_root, ckpt, **options)
-    if kind in (CATEGORY_VIEWS, BRAND_VIEWS):
-        dim = VIEWS_DIMENSIONS[kind]
-        return start_views_chart(events, dim, kind, topics_root, f"{root}/window-counts/{kind}", ckpt, **options)
+    if kind in (CATEGORY_VIEWS, BRAND_VIEWS, ALL_VIEWS):
+        topics = [CATEGORY_VIEWS, BRAND_VIEWS] if kind == ALL_VIEWS else [kind]
+        return start_views_chart(events, topics, topics_root, f"{root}/window-counts/{kind}", ckpt, **options)
     raise ValueError(f"unknown chart {kind!r}")
 
 
@@ -32,7 +37,7 @@ def start_dashboard_app(
     spark: SparkSession,
     data_dir: str | None,
     root: str,
-    kinds=(CATEGORY_VIEWS, BRAND_VIEWS, HOURLY_USERS, PURCHASE_FREQUENCY, DECILE),
+    kinds=DASHBOARD_CHARTS,
     processing_time: str = "10 seconds",
     bootstrap_servers: str | None = None,
     topic: str = "log-data",

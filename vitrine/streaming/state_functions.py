@@ -36,12 +36,13 @@ def bucket_moves(buckets):
     return update
 
 
-def changed_windows(key, ts, cs, new_t, stream_time, d, own=None):
+def changed_windows(labels, ts, cs, new_t, stream_time, d, own=None):
     """Windows of one key that contain a new point, with their counts.
 
-    ``ts``/``cs`` are the kept points and counts, ``new_t`` the batch's
-    points. Returns the merged points and counts and the changed windows
-    that are still open at ``stream_time``. With ``own = (lo, hi)`` only
+    ``labels`` maps output column names to the series' constant values (its
+    dimension and key). ``ts``/``cs`` are the kept points and counts,
+    ``new_t`` the batch's points. Returns the merged points and counts and
+    the changed windows that are still open at ``stream_time``. With ``own = (lo, hi)`` only
     windows defined by a point in ``[lo, hi]`` are returned; the other
     points are copies that make those windows' counts complete.
     """
@@ -78,18 +79,19 @@ def changed_windows(key, ts, cs, new_t, stream_time, d, own=None):
     if stream_time is not None:
         keep &= starts + d >= stream_time
     starts, views = starts[keep], views[keep]
-    out = pd.DataFrame({"key": key, "window_start": starts, "window_end": starts + d, "views": views})
+    out = pd.DataFrame({**labels, "window_start": starts, "window_end": starts + d, "views": views})
     return points, counts, out
 
 
-def window_updates(window_ms: int, bucket_ms: int | None = None):
+def window_updates(window_ms: int, bucket_ms: int, label_names=("dimension", "key")):
     """State function for sliding windows without grace.
 
-    Groups are ``(key,)`` or, with ``bucket_ms``, ``(key, bucket)``: a
-    bucket's group holds its own points plus copies of neighbouring points
-    within ``D + 1`` ms and emits the windows its own points define.
+    Groups are ``(*labels, bucket)``: a bucket's group holds its own points
+    plus copies of neighbouring points within ``D + 1`` ms and emits the
+    windows its own points define.
     """
     d = window_ms
+    names = list(label_names)
 
     def update(key, batches, state):
         if state.hasTimedOut:
@@ -104,10 +106,10 @@ def window_updates(window_ms: int, bucket_ms: int | None = None):
             new_t = new_t[new_t + d >= stream_time]  # expired rows count nowhere
         if len(new_t) == 0:
             return
-        own = None
-        if bucket_ms is not None:
-            own = (int(key[1]) * bucket_ms, int(key[1]) * bucket_ms + bucket_ms - 1)
-        points, counts, out = changed_windows(key[0], ts, cs, new_t, stream_time, d, own)
+        bucket = int(key[len(names)])
+        own = (bucket * bucket_ms, bucket * bucket_ms + bucket_ms - 1)
+        labels = dict(zip(names, key[: len(names)]))
+        points, counts, out = changed_windows(labels, ts, cs, new_t, stream_time, d, own)
         if stream_time is not None:
             live = points >= stream_time - d - 1
             points, counts = points[live], counts[live]

@@ -26,9 +26,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from vitrine.functions.labels import VIEWS_DIMENSIONS
 from vitrine.functions.time import MILLIS_PER_DAY, epoch_millis, floor_div
 from vitrine.operators.charts import views_chart_records
-from vitrine.operators.filters import view_events
+from vitrine.operators.filters import VIEW, require_string_column
 from vitrine.operators.windows import TOP_K, WINDOW_MS, top_k_per_window
 from vitrine.streaming.changelog import current_values
 from vitrine.streaming.sinks import batch_folder, publish_records, read_batches
@@ -36,6 +37,7 @@ from vitrine.streaming.state_functions import window_updates
 
 WINDOW_COUNT_SCHEMA = T.StructType(
     [
+        T.StructField("dimension", T.StringType()),
         T.StructField("key", T.StringType()),
         T.StructField("window_start", T.LongType()),
         T.StructField("window_end", T.LongType()),
@@ -50,27 +52,34 @@ STATE_BUCKET_MS = MILLIS_PER_DAY
 
 
 def stream_window_counts(
-    events: DataFrame, dim: str, window_ms: int = WINDOW_MS, bucket_ms: int = STATE_BUCKET_MS
+    events: DataFrame, dims, window_ms: int = WINDOW_MS, bucket_ms: int = STATE_BUCKET_MS
 ) -> DataFrame:
-    """Append stream of ``(key, window_start, window_end, views)`` each time a window changes.
+    """Append stream of ``(dimension, key, window_start, window_end, views)`` as windows change.
 
-    State is kept per ``(key, time bucket)``: each view goes to its own
+    ``dims`` is one dimension column or several, counted in one query. State
+    is kept per ``(dimension, key, time bucket)``: each view goes to its own
     bucket and is copied to the neighbouring buckets within ``D + 1`` ms, as
     in the batch plan, so a key with a third of all views is still spread
     over many state groups when a micro-batch spans a long time (a replay).
     A window defined by points in two buckets can be emitted by both, with
-    the same count; readers keep one row per ``(key, window_start)``.
+    the same count; readers keep one row per ``(dimension, key, window_start)``.
     """
+    dims = [dims] if isinstance(dims, str) else list(dims)
+    for dim in dims:
+        require_string_column(events, dim)
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("key")) for d in dims])
     t = F.col("t")
     views = (
-        view_events(events, dim)
-        .select(F.col(dim).alias("key"), "event_time", epoch_millis("event_time").alias("t"))
+        events.where(F.col("event_type") == VIEW)
+        .select("event_time", epoch_millis("event_time").alias("t"), F.explode(pairs).alias("p"))
+        .where(F.col("p.key").isNotNull())
+        .select(F.col("p.dimension").alias("dimension"), F.col("p.key").alias("key"), "event_time", "t")
         .withWatermark("event_time", f"{window_ms + 1} milliseconds")
         .withColumn(
             "bucket", F.explode(F.sequence(floor_div(t - window_ms - 1, bucket_ms), floor_div(t + window_ms, bucket_ms)))
         )
     )
-    return views.groupBy("key", "bucket").applyInPandasWithState(
+    return views.groupBy("dimension", "key", "bucket").applyInPandasWithState(
         window_updates(window_ms, bucket_ms),
         WINDOW_COUNT_SCHEMA,
         "ts array<long>, cs array<long>",
@@ -89,7 +98,7 @@ def _window_changelog(spark: SparkSession, counts_root: str) -> DataFrame:
 def current_window_counts(spark: SparkSession, counts_root: str) -> DataFrame:
     """Latest count of every window from the window-count changelog."""
     log = _window_changelog(spark, counts_root).drop("window_day")
-    return current_values(log, ["key", "window_start"])
+    return current_values(log, ["dimension", "key", "window_start"])
 
 
 def _with_day(updates: DataFrame) -> DataFrame:
@@ -98,7 +107,7 @@ def _with_day(updates: DataFrame) -> DataFrame:
 
 def start_window_counts(
     events: DataFrame,
-    dim: str,
+    dims,
     counts_root: str,
     checkpoint: str,
     window_ms: int = WINDOW_MS,
@@ -113,7 +122,7 @@ def start_window_counts(
         )
 
     writer = (
-        stream_window_counts(events, dim, window_ms)
+        stream_window_counts(events, dims, window_ms)
         .writeStream.outputMode("append")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
@@ -126,8 +135,7 @@ def start_window_counts(
 
 def start_views_chart(
     events: DataFrame,
-    dim: str,
-    topic: str,
+    topics,
     topics_root: str,
     counts_root: str,
     checkpoint: str,
@@ -136,8 +144,15 @@ def start_views_chart(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep window counts as a changelog and refresh the chart of every touched window start."""
+    """Keep window counts as a changelog and refresh the chart of every touched window start.
+
+    ``topics`` are views chart topics (``category_views``, ``brand_views``);
+    all of them are kept by this one query.
+    """
     spark = events.sparkSession
+    topics = [topics] if isinstance(topics, str) else list(topics)
+    dims = [VIEWS_DIMENSIONS[t] for t in topics]
+    topic_of = F.create_map(*[F.lit(x) for t in topics for x in (VIEWS_DIMENSIONS[t], t)])
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         # the state function runs once per batch; both uses read the cached rows
@@ -148,24 +163,25 @@ def start_views_chart(
             # the touched days of earlier batches (a handful), not the whole history;
             # this batch's own rows come from memory.
             days = [r["window_day"] for r in updates.select("window_day").distinct().collect()]
-            touched = updates.select("window_start").distinct()
+            touched = updates.select("dimension", "window_start").distinct()
             earlier = (
                 _window_changelog(spark, counts_root)
                 .where(F.col("window_day").isin(days) & (F.col("batch_id") < batch_id))
                 .drop("window_day")
-                .join(touched, "window_start", "left_semi")
+                .join(touched, ["dimension", "window_start"], "left_semi")
             )
             history = earlier.unionByName(
                 updates.drop("window_day").withColumn("batch_id", F.lit(batch_id).cast("long"))
             )
-            current = current_values(history, ["key", "window_start"])
-            records = views_chart_records(top_k_per_window(current, k), topic)
-            publish_records(records, topics_root, batch_id, [topic])
+            current = current_values(history, ["dimension", "key", "window_start"])
+            top = top_k_per_window(current, k, groups=("dimension",))
+            records = views_chart_records(top.withColumn("topic", F.element_at(topic_of, F.col("dimension"))).drop("dimension"))
+            publish_records(records, topics_root, batch_id, topics)
         finally:
             updates.unpersist()
 
     writer = (
-        stream_window_counts(events, dim, window_ms)
+        stream_window_counts(events, dims, window_ms)
         .writeStream.outputMode("append")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
