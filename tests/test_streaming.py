@@ -226,3 +226,29 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, scratc
     batch = read_wire_messages(spark, data_dir("sf0.001"))
     assert_same(spark_rows(typed_events(spark, f"{out}/ingest")), spark_rows(ingest.ingest_json_events(batch)), "events")
     assert_same(spark_rows(quarantine(spark, f"{out}/ingest")), spark_rows(ingest.rejected_messages(batch)), "rejects")
+
+
+def test_chart_stream_failing_mid_publish_is_redone_on_restart(spark, scratch, monkeypatch):
+    import vitrine.streaming.charts as chart_streams
+
+    paths = split_table(data_dir("sf0.001"), "event_log", scratch, 3)
+    stage(paths, 3)
+    out = os.path.join(scratch, "out")
+    real_publish = chart_streams.publish_records
+
+    def fail_on_second_batch(records, root, batch_id, topics):
+        if batch_id == 1:
+            # write part of the batch's output, then stop as a crash would
+            records.limit(0).write.mode("overwrite").parquet(f"{root}/{topics[0]}/batch_id=1")
+            raise RuntimeError("stopped while publishing batch 1")
+        real_publish(records, root, batch_id, topics)
+
+    monkeypatch.setattr(chart_streams, "publish_records", fail_on_second_batch)
+    q = start_purchase_frequency_chart(read_event_log_stream(spark, scratch, 1), f"{out}/topics", f"{out}/ck")
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    monkeypatch.setattr(chart_streams, "publish_records", real_publish)
+    start_purchase_frequency_chart(read_event_log_stream(spark, scratch, 1), f"{out}/topics", f"{out}/ck").awaitTermination()
+    got = _published(spark, f"{out}/topics", [PURCHASE_FREQUENCY]).select("position", "label", F.col("value").alias("users"))
+    archive = read_event_log(spark, data_dir("sf0.001"))
+    assert_same(spark_rows(got), spark_rows(purchases.purchase_frequency(archive)), "frequency after restart")
