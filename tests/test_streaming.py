@@ -134,13 +134,14 @@ def test_running_aggregates_equal_batch(spark, scratch, folder):
         assert_same(spark_rows(current_values(log, keys)), spark_rows(batch), build.__name__)
 
 
-def test_window_stream_equals_batch_on_time_ordered_input(spark, scratch):
-    paths = split_table(data_dir("sf0.001"), "event_log", scratch, 4, order="event_time")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_window_stream_equals_batch_on_time_ordered_input(spark, scratch, folder):
+    paths = split_table(data_dir(folder), "event_log", scratch, 4, order="event_time")
     stage(paths, 4)
     out = os.path.join(scratch, "out")
     stream = read_event_log_stream(spark, scratch, max_files_per_trigger=1)
     start_views_chart(stream, [CATEGORY_VIEWS, BRAND_VIEWS], f"{out}/topics", f"{out}/counts", f"{out}/ckpt").awaitTermination()
-    archive = read_event_log(spark, data_dir("sf0.001"))
+    archive = read_event_log(spark, data_dir(folder))
     current = current_window_counts(spark, f"{out}/counts")
     for dim, batch in [("brand", windows.brand_window_counts(archive)), ("category_code", windows.category_window_counts(archive))]:
         assert_same(spark_rows(current.where(F.col("dimension") == dim).drop("dimension")), spark_rows(batch), dim)
