@@ -253,3 +253,29 @@ def test_chart_stream_failing_mid_publish_is_redone_on_restart(spark, scratch, m
     got = _published(spark, f"{out}/topics", [PURCHASE_FREQUENCY]).select("position", "label", F.col("value").alias("users"))
     archive = read_event_log(spark, data_dir("sf0.001"))
     assert_same(spark_rows(got), spark_rows(purchases.purchase_frequency(archive)), "frequency after restart")
+
+
+def test_continuous_dashboard_app_publishes_all_five_charts(spark, scratch):
+    from vitrine.streaming.app import start_dashboard_app
+
+    paths = split_table(data_dir("sf0.001"), "wire_messages", scratch, 1)
+    stage(paths, 1)
+    out = os.path.join(scratch, "app")
+    queries = start_dashboard_app(spark, scratch, out, processing_time="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        for q in queries[1:]:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    decoded = ingest.ingest_json_events(read_wire_messages(spark, data_dir("sf0.001")))
+    current = charts.chart_compaction(read_published(spark, f"{out}/topics", CHART_TOPICS)).select(
+        "topic", "record_key", "record_value"
+    )
+    assert_same(
+        spark_rows(current, json_cols=("record_value",)),
+        spark_rows(charts.dashboard(decoded), json_cols=("record_value",)),
+        "continuous dashboard",
+    )
