@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.decontamination import benchmark_matches
 from vitrine.llm.hilbert_shards import hilbert_shards, named_cell, size_cell
 from vitrine.llm.language import identify_language, train_language_model
+from vitrine.llm.line_dedup import remove_repeated_lines
 from vitrine.llm.quality import judge_quality, train_quality_model
 from vitrine.llm.url_rules import DEFAULT_RULES, judge_urls
 
@@ -55,3 +57,13 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(DEFAULT_RULES, "verdict string, rule string")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without passages that occur earlier in the corpus."""
+    return remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold items of ``benchmark``, with the share of each item they have."""
+    return benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
