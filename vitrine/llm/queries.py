@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import benchmark_matches
 from vitrine.llm.hilbert_shards import hilbert_shards, named_cell, size_cell
+from vitrine.llm.jaccard_join import jaccard_components
 from vitrine.llm.language import identify_language, train_language_model
 from vitrine.llm.line_dedup import remove_repeated_lines
 from vitrine.llm.quality import judge_quality, train_quality_model
@@ -67,3 +68,8 @@ def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold items of ``benchmark``, with the share of each item they have."""
     return benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: 90% or more of their three-word shingles in common."""
+    return jaccard_components(_table(spark, data_dir, "documents"), words=3, percent=90)

@@ -88,8 +88,8 @@ def judge_urls(
     rule, null ones included, get the verdict ``unmatched`` and a null rule.
     Columns of ``pages`` with the name of a result column are replaced.
 
-    URLs are dealt over ``strips`` by a hash of the whole row, not by host, so
-    a busy host is spread evenly; each strip is swept with its own copy of the
+    URLs are dealt over ``strips`` in turn, not by host, so a busy host is
+    spread evenly; each strip is swept with its own copy of the
     rules' borders. ``strips`` defaults to the number of shuffle partitions.
     """
     strips = strips or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
