@@ -101,17 +101,25 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 200, rate: float = 0.05
+    x: np.ndarray,
+    y: np.ndarray,
+    penalty: float = 1e-4,
+    steps: int = 200,
+    rate: float = 0.05,
+    shares: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights (cells x outputs) and biases of one logistic regression per column of y.
 
-    Full-batch gradient steps with per-weight step sizes (Adam).
+    Full-batch gradient steps with per-weight step sizes (Adam). ``shares``
+    weighs the rows, which count equally otherwise.
     """
+    shares = np.full((len(x), 1), 1 / max(1, len(x))) if shares is None else shares.reshape(-1, 1)
     weights = np.zeros((x.shape[1] + 1, y.shape[1]), dtype=np.float32)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     gradient = np.empty_like(weights)
     for step in range(1, steps + 1):
-        error = (sigmoid(x @ weights[:-1] + weights[-1]) - y).astype(np.float32) / len(x)
+        error = (sigmoid(x @ weights[:-1] + weights[-1]) - y) * shares
+        error = error.astype(np.float32)
         gradient[:-1] = x.T @ error + penalty * weights[:-1]
         gradient[-1] = error.sum(axis=0)
         mean = 0.9 * mean + 0.1 * gradient

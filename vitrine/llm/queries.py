@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import benchmark_matches
@@ -10,6 +10,7 @@ from vitrine.llm.hilbert_shards import hilbert_shards, named_cell, size_cell
 from vitrine.llm.jaccard_join import jaccard_components
 from vitrine.llm.language import identify_language, train_language_model
 from vitrine.llm.line_dedup import remove_repeated_lines
+from vitrine.llm.personal_data import KINDS, find_personal_data, train_entity_field
 from vitrine.llm.quality import judge_quality, train_quality_model
 from vitrine.llm.url_rules import DEFAULT_RULES, judge_urls
 
@@ -73,3 +74,30 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies: 90% or more of their three-word shingles in common."""
     return jaccard_components(_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(documents, train_entity_field(documents)).drop("text")
+
+    def listed(spans: Column) -> Column:
+        # By start, then by kind in the order of KINDS.
+        order = F.array(*[F.lit(k) for k in KINDS])
+        keyed = F.transform(
+            spans, lambda s: F.struct(s["start"], F.array_position(order, s["kind"]), s["end"], s["kind"].alias("kind"))
+        )
+        parts = F.transform(
+            F.array_sort(keyed), lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+        )
+        return F.array_join(parts, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[counted(kind) for kind in KINDS],
+        F.sha2(listed(F.col("pattern_spans")), 256).alias("base_sha256"),
+        listed(F.concat("pattern_spans", "added_spans")).alias("spans"),
+    )
