@@ -11,7 +11,9 @@ from vitrine.llm.jaccard_join import jaccard_components
 from vitrine.llm.language import identify_language, train_language_model
 from vitrine.llm.line_dedup import remove_repeated_lines
 from vitrine.llm.personal_data import KINDS, find_personal_data, train_entity_field
+from vitrine.llm.piece_codec import decode_pieces, encode_pieces, read_model
 from vitrine.llm.quality import judge_quality, train_quality_model
+from vitrine.llm.repeated_bytes import remove_repeated_bytes
 from vitrine.llm.url_rules import DEFAULT_RULES, judge_urls
 
 
@@ -101,3 +103,17 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.col("pattern_spans")), 256).alias("base_sha256"),
         listed(F.concat("pattern_spans", "added_spans")).alias("spans"),
     )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as tokenizer piece ids, and whether decoding them restores its text."""
+    model = read_model()
+    encoded = encode_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    restored = decode_pieces(F.col("token_ids"), model).eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", restored.alias("restored"))
+
+
+def byte_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    cut = remove_repeated_bytes(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

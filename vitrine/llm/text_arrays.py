@@ -95,11 +95,16 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each span."""
-        n = len(self.data) + 1
-        sums = np.zeros(n, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * _power_table(_BASE, n)[: n - 1], out=sums[1:])
-        inverse = _power_table(pow(_BASE, -1, 1 << 64), n)
-        return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+        return prefix_hashes(self.data)(starts, ends)
+
+
+def prefix_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the hashes of spans of ``data`` in constant time each."""
+    n = len(data) + 1
+    sums = np.zeros(n, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, n)[: n - 1], out=sums[1:])
+    inverse = _power_table(pow(_BASE, -1, 1 << 64), n)
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
