@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.tables import stored, with_matching
 from vitrine.llm.text_arrays import struct_udf, text_slices, windows, with_fields
 
 WINDOW_LINES = 3
@@ -76,10 +77,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     find = F.arrow_udf(_line_windows, _WINDOWS)
     cut = struct_udf(_without_lines, "struct<text:string,removed_lines:int>")
     # Rows are told apart by id and text, so that repeated ids do not mix.
-    key = [F.xxhash64("doc_id", "text"), F.hash("text", "doc_id")]
-    found = documents.select(
-        F.struct("doc_id", key[0].alias("a"), key[1].alias("b")).alias("doc"), F.inline(find("text"))
-    )
+    row = F.xxhash64("doc_id", "text")
+    found = documents.select(F.struct("doc_id", row.alias("row")).alias("doc"), F.inline(find("text")))
     repeated = (
         found.groupBy("hash_a", "hash_b")
         .agg(F.min(F.struct("doc", "first", "last")).alias("kept"), F.count(F.lit(1)).alias("places"))
@@ -92,10 +91,10 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         .where(~(within & (F.col("first") == F.col("kept.first"))))
         .withColumn("first", F.when(within, F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first")))
     )
-    spans = later.groupBy(F.col("doc.a").alias("_a"), F.col("doc.b").alias("_b")).agg(
+    spans = later.groupBy(F.col("doc.row").alias("_row")).agg(
         F.collect_set(F.struct("first", "last")).alias("_spans")
     )
-    marked = documents.withColumns({"_a": key[0], "_b": key[1]}).join(spans, ["_a", "_b"], "left")
+    marked = with_matching(documents.withColumn("_row", row), stored(spans, "line-spans"), "_row")
     return with_fields(marked, cut("text", "_spans"), _RESULT).select(
         *[F.col(f"`{c}`") for c in documents.columns if c != "removed_lines"], "removed_lines"
     )

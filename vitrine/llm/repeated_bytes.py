@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.suffix_order import suffix_array
+from vitrine.llm.tables import matching, stored, with_matching
 from vitrine.llm.text_arrays import Texts, mix, prefix_hashes, struct_udf, text_slices, with_fields
-from vitrine.session import ensure_reliable_checkpoints
 
 LENGTH = 200
 CORE = 100
@@ -118,8 +118,6 @@ def _edge_ranges(edges: DataFrame, documents: DataFrame) -> DataFrame:
 
     ``edges`` holds one run for each (core, content), with its place.
     """
-    ensure_reliable_checkpoints(edges.sparkSession)
-
     def slices(texts: pa.Array, runs: pa.Array) -> pa.Array:
         out = []
         for text, own in zip(texts.to_pylist(), runs.to_pylist(), strict=True):
@@ -132,11 +130,12 @@ def _edge_ranges(edges: DataFrame, documents: DataFrame) -> DataFrame:
     fields = ",".join(f"{n}:long" for n in names)
     by_row = edges.groupBy("row").agg(F.collect_list(F.struct(*names)).alias("runs"))
     cut = F.arrow_udf(slices, f"array<struct<{fields},data:binary>>")
-    found = documents.join(by_row, "row").dropDuplicates(["row"]).select(F.inline(cut("text", "runs")))
+    found = matching(documents, stored(by_row, "edge-runs"), "row").dropDuplicates(["row"])
+    found = found.select(F.inline(cut("text", "runs")))
     part = F.pmod(F.xxhash64("content"), "parts")
     buckets = edges.count() // BUCKET_RUNS + 1
     found = found.withColumn("part", part).withColumn("bucket", F.pmod(F.xxhash64("core", "part"), F.lit(buckets)))
-    found = found.checkpoint()
+    found = stored(found, "edge-texts")
 
     def sort(table: pa.Table) -> pa.Table:
         rows = table.select(["core", "content", "low", "high", "anchor", "data"]).to_pylist()
@@ -172,7 +171,6 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     ``doc_id`` and ``text`` are places of their own. Existing columns of these
     names are replaced.
     """
-    ensure_reliable_checkpoints(documents.sparkSession)
     row = F.xxhash64("doc_id", "text")
     texts = documents.select(row.alias("row"), "text")
     names = ["core", "content", "low", "high", "anchor"]
@@ -193,25 +191,27 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("places"), F.min("content").alias("least"), F.max("content").alias("most")
     )
     cores = cores.where("places > 1").select("core", (F.col("least") != F.col("most")).alias("varies"))
-    repeated = runs.join(cores, "core").checkpoint()
+    repeated = stored(runs.join(cores, "core"), "repeated-runs")
 
-    classes = repeated.groupBy("core", "content").agg(
-        F.count(F.lit(1)).alias("places"),
-        F.first("varies").alias("varies"),
-        F.min(F.struct("row", "low", "high", "anchor")).alias("run"),
+    # Where a core's runs all have the same content, they are repeated as a whole.
+    varied = repeated.where("varies")
+    classes = varied.groupBy("core", "content").agg(
+        F.count(F.lit(1)).alias("places"), F.min(F.struct("row", "low", "high", "anchor")).alias("run")
     )
-    parts = classes.where("varies").groupBy("core").agg(F.ceil(F.count(F.lit(1)) / PART_RUNS).alias("parts"))
-    edges = classes.where("varies").join(parts, "core").select("core", "content", "parts", "run.*").checkpoint()
+    classes = stored(classes, "run-classes")
+    parts = classes.groupBy("core").agg(F.ceil(F.count(F.lit(1)) / PART_RUNS).alias("parts"))
+    edges = classes.join(parts, "core").select("core", "content", "parts", "run.*")
     whole = classes.where("places > 1").select("core", "content", F.lit(0).cast("long"), F.lit(LENGTH).cast("long"))
     recurring = whole.toDF("core", "content", "first", "last").unionAll(_edge_ranges(edges, texts))
     ranges = recurring.groupBy("core", "content").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    low, high = F.col("low") + F.col("first"), F.least("high", F.col("low") + F.col("last"))
     spans = (
-        repeated.join(ranges, ["core", "content"])
+        varied.join(ranges, ["core", "content"])
         .select("row", "low", "high", F.inline("ranges"))
-        .select("row", F.struct((F.col("low") + F.col("first")).alias("a"), F.least("high", F.expr("low + last")).alias("b")).alias("span"))
-        .groupBy("row")
+        .select("row", F.struct(low.alias("a"), high.alias("b")).alias("span"))
+        .unionAll(repeated.where("not varies").select("row", F.struct(F.col("low").alias("a"), F.col("high").alias("b"))))
+        .groupBy(F.col("row").alias("_row"))
         .agg(F.collect_set("span").alias("_spans"))
-        .withColumnRenamed("row", "_row")
     )
 
     def cut(column: pa.Array, spans: pa.Array) -> pa.Array:
@@ -232,5 +232,5 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
         )
 
     result = ",".join(f"{name}:{kind}" for name, kind in _RESULT.items())
-    marked = documents.withColumn("_row", row).join(spans, "_row", "left")
+    marked = with_matching(documents.withColumn("_row", row), stored(spans, "spans"), "_row")
     return with_fields(marked, struct_udf(cut, f"struct<{result}>")("text", "_spans"), list(_RESULT)).drop("_row", "_spans")
