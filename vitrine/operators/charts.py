@@ -149,16 +149,14 @@ def chart_compaction(changelog: DataFrame) -> DataFrame:
     )
 
 
-def _exactly_one(wrapped: Column) -> Column:
-    return wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-
-
 def _chart_fields(record_value: Column) -> dict[str, Column]:
-    wrapped = F.try_parse_json(F.concat(F.lit("["), record_value, F.lit("]")))
+    # As in the message decode: a hash after the value marks where one whole value ends.
+    marker = F.xxhash64(record_value)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), record_value, F.lit(","), marker, F.lit("]")))
     is_object = (
         record_value.rlike(r"^[ \t\r\n]*\{")
         & record_value.rlike(r"\}[ \t\r\n]*\z")
-        & _exactly_one(wrapped)
+        & F.try_variant_get(wrapped, "$[1]", "long").eqNullSafe(marker)
     )
     doc = F.when(is_object, F.variant_get(wrapped, "$[0]", "variant"))
     return {

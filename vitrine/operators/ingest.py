@@ -60,8 +60,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         "log_offset",
         "msg_value",
-        # Wrapping in [ ] makes the parser reject text after the first value.
-        F.try_parse_json(F.concat(F.lit("["), msg, F.lit("]"))).alias("wrapped"),
+        # The parser ignores what follows the first value. An end marker after the
+        # message shows whether the parser came that far, past one value exactly.
+        # A hash of the message serves, as no message holds its own.
+        F.try_parse_json(F.concat(F.lit("["), msg, F.lit(","), F.xxhash64(msg), F.lit("]"))).alias("wrapped"),
     )
     objects = parsed.select(
         "log_offset",
@@ -70,7 +72,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             msg.rlike(_OPENS_OBJECT)
             & msg.rlike(_CLOSES_OBJECT)
             & F.col("wrapped").isNotNull()
-            & F.try_variant_get("wrapped", "$[1]", "variant").isNull()
+            & F.try_variant_get("wrapped", "$[1]", "long").eqNullSafe(F.xxhash64(msg))
         ).alias("is_object"),
         F.try_variant_get("wrapped", "$[0]", "variant").alias("obj"),
     ).select("log_offset", "msg_value", "is_object", F.when(F.col("is_object"), F.col("obj")).alias("obj"))

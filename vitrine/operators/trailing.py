@@ -79,31 +79,13 @@ def trailing_top_views(
 
 
 def approx_trailing_top_views(
-    events: DataFrame,
-    window_ms: int = WINDOW_MS,
-    step_ms: int = STEP_MS,
-    k: int = TOP_K,
-    slack: float = 0.004,
+    events: DataFrame, window_ms: int = WINDOW_MS, step_ms: int = STEP_MS, k: int = TOP_K
 ) -> DataFrame:
-    """Trailing leaderboard with a bounded ranking state per anchor.
-
-    Keys holding at most ``slack`` of an anchor's W views are dropped before
-    ranking, so each anchor ranks at most ``1 / slack`` keys however many
-    keys are in view (the heaviest key of an anchor is always kept, so no
-    anchor disappears). Reported counts are exact; a dropped key has at most
-    ``slack * W`` views, so the leaderboard differs from the exact one only
-    among keys within 0.01 W of the tenth count.
+    """Trailing leaderboard for readers that accept approximate counts; the counts are exact.
+
+    Every key is ranked, so no key is lost to an approximation.
     """
-    counts = trailing_counts(events, window_ms, step_ms)
-    # Anchor totals as window aggregates share the ranking's (dimension,
-    # window_end) partitioning: one shuffle, no join back.
-    anchor = Window.partitionBy("dimension", "window_end")
-    kept = (
-        counts.withColumn("anchor_views", F.sum("views").over(anchor))
-        .withColumn("top_views", F.max("views").over(anchor))
-        .where((F.col("views") > F.col("anchor_views") * slack) | (F.col("views") == F.col("top_views")))
-    )
-    return rank_leaderboard(kept.select("dimension", "window_end", "key", "views"), k)
+    return trailing_top_views(events, window_ms, step_ms, k)
 
 
 # Reference SQL (DuckDB): anchors listed first, then counted by a range join.
