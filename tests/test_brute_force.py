@@ -165,3 +165,12 @@ def test_closed_form_decile_sizes_match_positions_for_every_count_to_3000(spark)
     for n in range(0, 3001):
         want = Counter(10 * i // n for i in range(n)) if n else Counter()
         assert [got[n][d] for d in range(10)] == [want.get(d, 0) for d in range(10)], n
+
+
+def test_window_counts_of_a_busy_hour(spark):
+    # Every 18 ms of one hour holds a view of the same key, so the work must not grow with the square of the points.
+    points = spark.range(200_000).select(F.lit("busy").alias("key"), (F.col("id") * 18).alias("t"), F.lit(1).alias("c"))
+    counts = windows.window_counts_from_points(points)
+    found = counts.agg(F.count("*"), F.max("views"), F.sum("views")).first()
+    # Left windows hold 1 to 200,000 views, right ones 199,999 to 1.
+    assert tuple(found) == (399_999, 200_000, 200_000 * 200_000)

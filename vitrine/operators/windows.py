@@ -4,13 +4,14 @@ A view at epoch millisecond ``t`` defines the window ``[t - D, t]``, and
 also ``[t + 1, t + 1 + D]`` when that interval holds a view of the same key.
 Both ends are included; equal windows of one key are one window.
 
-Plan: count views per ``(key, t)``; copy each point into the time buckets
-of width ``B`` whose points can see it (``t - D - 1`` to ``t + D``); sum
-two range frames over ``partitionBy(key, bucket).orderBy(t)``; keep every
-point only in its own bucket. After the ``(key, t)`` pre-aggregation a
-window partition holds at most ``B + 2D + 2`` distinct milliseconds, so a
-key with a third of all views is still split over many tasks, and the
-copies cost a factor of about ``1 + 2D / B`` in rows.
+Plan: count views per ``(key, t)``; the views of ``[s, s + D]`` are the running
+count at ``s + D`` less the one at ``s - 1``. Each window start belongs to one
+time bucket of width ``B``, and points are copied to the buckets whose starts can
+see them. Per point, one probe at the far end of each of its two windows joins
+the points of the bucket; the near end is the point itself. One sort by time and
+one running sum then serve all windows, in time linear in the points. A key with
+a third of all views is split over its buckets, each at most ``B + D + 1``
+distinct milliseconds long; the copies add about ``D / B`` of the rows.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from vitrine.operators.filters import VIEW, require_string_column, view_events
 WINDOW_MS = MILLIS_PER_HOUR
 BUCKET_MS = 4 * MILLIS_PER_HOUR
 TOP_K = 10
+# Rows of a time bucket: a point, or a probe of the running count.
+_POINT, _BEFORE_START, _AT_END = 0, 1, 2
 
 
 def view_points(views: DataFrame, key_col: str) -> DataFrame:
@@ -48,35 +51,46 @@ def window_counts_from_points(
         raise ValueError("window size must be >= 0 ms and bucket width >= 1 ms")
     d, b = window_ms, bucket_ms
     groups = list(groups)
-    t = F.col("t")
-    copies = points.withColumn(
-        "bucket", F.explode(F.sequence(floor_div(t - d - 1, b), floor_div(t + d, b)))
+    t, at, bucket = F.col("t"), F.col("at"), F.col("bucket")
+    first, last = floor_div(t - d, b), floor_div(t + 1, b)
+
+    def entry(bucket, at, kind: int, c):
+        return F.struct(
+            bucket.alias("bucket"), at.alias("at"), F.lit(kind).alias("kind"), c.cast("long").alias("c")
+        )
+
+    none = F.lit(0)
+    entries = F.concat(
+        F.transform(F.sequence(first, last), lambda x: entry(x, t, _POINT, F.col("c"))),
+        F.array(entry(first, t - d - 1, _BEFORE_START, none), entry(last, t + 1 + d, _AT_END, none)),
     )
-    w = Window.partitionBy(*groups, "bucket").orderBy("t")
-    framed = copies.select(
+    # Points come before probes of the same millisecond, which count them.
+    in_order = Window.partitionBy(*groups, "bucket").orderBy("at", "kind")
+    counted = points.select(*groups, F.inline(entries)).select(
         *groups,
-        "t",
         "bucket",
-        F.sum("c").over(w.rangeBetween(-d, 0)).alias("left_views"),
-        F.sum("c").over(w.rangeBetween(1, d + 1)).alias("right_views"),
-        # a point at exactly t + D + 1 has this right window as its own left window
-        F.sum("c").over(w.rangeBetween(d + 1, d + 1)).alias("at_right_end"),
-    ).where(F.col("bucket") == floor_div(t, b))
-    windows = F.array(
-        F.struct((t - d).alias("window_start"), F.col("left_views").alias("views")),
+        "at",
+        "kind",
+        F.sum("c").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("so_far"),
+    )
+    no_count = F.lit(None).cast("long")
+    ends = F.array(
         F.when(
-            F.col("right_views").isNotNull() & F.col("at_right_end").isNull(),
-            F.struct((t + 1).alias("window_start"), F.col("right_views").alias("views")),
+            (F.col("kind") != _BEFORE_START) & (bucket == floor_div(at - d, b)),
+            F.struct((at - d).alias("window_start"), no_count.alias("before"), F.col("so_far").alias("until")),
+        ),
+        F.when(
+            (F.col("kind") != _AT_END) & (bucket == floor_div(at + 1, b)),
+            F.struct((at + 1).alias("window_start"), F.col("so_far").alias("before"), no_count.alias("until")),
         ),
     )
     return (
-        framed.select(*groups, F.explode(F.filter(windows, lambda x: x.isNotNull())).alias("w"))
-        .select(
-            *groups,
-            F.col("w.window_start").alias("window_start"),
-            (F.col("w.window_start") + d).alias("window_end"),
-            F.col("w.views").cast("long").alias("views"),
-        )
+        counted.select(*groups, "bucket", F.inline(F.filter(ends, lambda x: x.isNotNull())))
+        # Equal windows of two points have equal counts.
+        .groupBy(*groups, "bucket", "window_start")
+        .agg((F.max("until") - F.max("before")).alias("views"))
+        .where(F.col("views") > 0)
+        .select(*groups, "window_start", (F.col("window_start") + d).alias("window_end"), "views")
     )
 
 
@@ -147,12 +161,12 @@ def top_views(
 ) -> DataFrame:
     """The general views chart rows for any dimension, window size and k.
 
-    The time bucket defaults to four window lengths (at least four hours), so
-    copies of points into neighbouring buckets add at most half the rows.
+    The time bucket defaults to one window length (at least four hours), so
+    that long windows still spread a busy key over many tasks.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    bucket = bucket_ms or max(BUCKET_MS, 4 * window_ms)
+    bucket = bucket_ms or max(BUCKET_MS, window_ms)
     return top_k_per_window(sliding_window_counts(events, dim, window_ms, bucket), k)
 
 
@@ -162,7 +176,7 @@ def views_by_dimension(events: DataFrame, dims, window_ms: int = WINDOW_MS, k: i
     One scan and one chain of shuffles serve every dimension; each
     dimension's rows equal ``top_views`` for it.
     """
-    bucket = max(BUCKET_MS, 4 * window_ms)
+    bucket = max(BUCKET_MS, window_ms)
     counts = window_counts_from_points(dimension_points(events, dims), window_ms, bucket, groups=("dimension", "key"))
     return top_k_per_window(counts, k, groups=("dimension",))
 
