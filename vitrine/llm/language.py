@@ -7,6 +7,7 @@ with the predicted bits, each disagreement weighted by the classifier's loss.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.linear_models import NgramCells, fit_logistic, training_matrix
+from vitrine.llm.tables import stored
 from vitrine.llm.text_arrays import Texts, struct_udf, text_slices, with_fields
 
 TRAINING_ROWS_PER_LANGUAGE = 500
@@ -24,6 +26,9 @@ UNDETERMINED = "und"
 # A text is ambiguous if its two best languages are closer than this in probability.
 AMBIGUOUS_WITHIN = 0.2
 
+# Texts have places below this, from their hash.
+_PLACES = 1 << 62
+
 FIELDS = {"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()}
 
 
@@ -70,28 +75,42 @@ class LanguageModel:
         return shares / shares.sum(axis=1, keepdims=True)
 
 
+def _lowest_places(places: DataFrame, counts: dict[str, int], most: int) -> DataFrame:
+    """The ``most`` lowest of ``places`` (lang, place) for each language of ``counts``, its number of places."""
+    # Places are spread evenly, so those below a bound are somewhat more than needed; all of a rare language are.
+    bounds = [(lang, int(min(1.0, (1.5 * most + 50) / n) * (_PLACES - 1))) for lang, n in counts.items()]
+    bounds = places.sparkSession.createDataFrame(bounds, "lang string, bound long")
+    near = places.join(F.broadcast(bounds), "lang").where(F.col("place") <= F.col("bound")).select("lang", "place")
+    lowest = defaultdict(list)
+    for lang, place in sorted(near.collect()):
+        if len(lowest[lang]) < most:
+            lowest[lang].append(place)
+    rows = [(lang, place) for lang, own in lowest.items() for place in own]
+    return places.sparkSession.createDataFrame(rows, "lang string, place long")
+
+
 def train_language_model(
     documents: DataFrame, cells: NgramCells | None = None, rows_per_language: int = TRAINING_ROWS_PER_LANGUAGE
 ) -> LanguageModel:
     """Fit on the texts and ``lang`` values of ``documents``.
 
-    Each language gives at most ``rows_per_language`` texts, and at most
-    ``MOST_LANGUAGES`` languages, the most frequent, are learned. Rows whose
-    text or language is null are left out. Without any row every text is
-    undetermined.
+    Each language gives ``rows_per_language`` different texts, chosen by their
+    hash, or all if it has fewer. At most ``MOST_LANGUAGES`` languages, those
+    with the most texts, are learned. Rows whose text or language is null are
+    left out. Without any row every text is undetermined.
     """
     cells = cells or NgramCells(byte_sizes=(2, 3), word_sizes=(1,), bits=11)
-    known = documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
-    languages = sorted(row["lang"] for row in counts)
-    if not languages:
+    place = F.shiftrightunsigned(F.xxhash64("text"), 2).alias("place")
+    known = documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang", place)
+    # A text counts once for a language, however often it occurs.
+    places = stored(known.select("lang", "place").distinct(), "language-places")
+    counts = places.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    if not counts:
         return LanguageModel(cells, [], np.zeros((0, 0)), np.zeros((cells.total, 0)), np.zeros(0), 0.0)
-    # A hashed share of each language leaves somewhat more rows than needed; all of a rare one stay.
-    shares = {r["lang"]: min(1.0, 1.5 * rows_per_language / r["count"] + 0.001) for r in counts}
-    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
-    rows = known.where(F.col("lang").isin(languages) & (place < share)).limit(2 * rows_per_language * len(languages))
+    chosen = _lowest_places(places, {r["lang"]: r["count"] for r in counts}, rows_per_language)
+    rows = known.join(F.broadcast(chosen), ["lang", "place"]).select("text", "lang").distinct()
     x, target = training_matrix(rows, "lang", cells)
+    languages = sorted(set(target))
     code = codewords(len(languages))
     y = code[[languages.index(lang) for lang in target]]
     weights, biases = fit_logistic(x, y, steps=120)
