@@ -27,7 +27,10 @@ KINDS = ["email", "ip", "card", "phone"]
 # Token contexts that the field is fitted on: the most frequent of the whole corpus.
 MOST_CONTEXTS = 4000
 LEAST_PROBABILITY = 0.95
-ROUNDS = 5
+# Messages are passed until none changes by more than SETTLED.
+SETTLED = 1e-3
+SWINGING_ROUNDS = 100
+MOST_ROUNDS = 2000
 
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -79,12 +82,17 @@ def pattern_spans(text: str) -> list[Span]:
 
 @dataclass
 class Tokens:
-    """The marked tokens of a text: spans, contexts, known labels (0: none) and joints."""
+    """The marked tokens of a text: spans, contexts, known labels (0: none) and joints.
+
+    ``joints`` are between neighbours, and between a token and its last repeat.
+    ``anchors`` join further repeats to the first one that a pattern found.
+    """
 
     spans: list[tuple[int, int]]
     contexts: list[tuple[str, str, str]]
     known: list[int]
     joints: list[tuple[int, int]]
+    anchors: list[tuple[int, int]]
 
 
 def _shape(token: str) -> str:
@@ -95,8 +103,8 @@ def _shape(token: str) -> str:
 
 def marked_tokens(text: str, found: list[Span]) -> Tokens:
     """The tokens with a digit or ``@``; those inside a pattern's match are known."""
-    out = Tokens([], [], [], [])
-    same: dict[str, int] = {}
+    out = Tokens([], [], [], [], [])
+    same: dict[str, list[int]] = defaultdict(list)
     end, k = 0, 0
     for mark in iter(lambda: _MARKED.search(text, end), None):
         # The whole token around the mark, and its neighbours.
@@ -120,9 +128,14 @@ def marked_tokens(text: str, found: list[Span]) -> Tokens:
         name, digits = token[0].partition("@")[0].lower(), _digits(token[0])
         key = name if "@" in token[0] else digits[-7:] if len(digits) >= 7 else None
         if key:
-            if key in same:
-                out.joints.append((same[key], i))
-            same[key] = i
+            if same[key]:
+                out.joints.append((same[key][-1], i))
+            same[key].append(i)
+    for places in same.values():
+        first = next((k for k, i in enumerate(places) if out.known[i]), None)
+        if first is not None:
+            far = [i for k, i in enumerate(places) if not out.known[i] and abs(k - first) > 1]
+            out.anchors += [(places[first], i) for i in far]
     return out
 
 
@@ -140,25 +153,36 @@ class EntityField:
         own = np.log(sigmoid(margins) + 1e-9)
         for i, label in enumerate(tokens.known):
             if label:
-                own[i] = np.where(np.arange(own.shape[1]) == label, 0.0, -30.0)
-        neighbours = defaultdict(list)
-        for a, b in tokens.joints:
-            neighbours[a].append(b)
-            neighbours[b].append(a)
-        messages = {(a, b): np.zeros(own.shape[1]) for a in neighbours for b in neighbours[a]}
-        for _ in range(ROUNDS if messages else 0):
-            totals = {a: own[a] + sum(messages[b, a] for b in neighbours[a]) for a in neighbours}
-            fresh = {}
-            for a, b in messages:
-                out = totals[a] - messages[b, a]
-                # The receiver has the sender's label, with the joint's strength, or any.
-                out = np.logaddexp(out + self.agreement, np.logaddexp.reduce(out))
-                fresh[a, b] = out - out.max()
-            messages = fresh
-        for a in neighbours:
-            own[a] += sum(messages[b, a] for b in neighbours[a])
-        shares = np.exp(own - own.max(axis=1, keepdims=True))
-        return shares / shares.sum(axis=1, keepdims=True)
+                # No number of messages outweighs a pattern's match.
+                own[i] = np.where(np.arange(own.shape[1]) == label, 0.0, -1e9)
+        joints = np.array(tokens.joints + tokens.anchors, dtype=np.int64).reshape(-1, 2)
+        if not len(joints):
+            return _shares(own)
+        # Each joint carries a message either way; the one back is half the table further.
+        senders, receivers = np.concatenate([joints, joints[:, ::-1]]).T
+        messages = np.zeros((len(senders), own.shape[1]))
+        for step in range(MOST_ROUNDS):
+            out = _received(own, receivers, messages)[senders] - np.roll(messages, len(joints), axis=0)
+            # The receiver has the sender's label, with the joint's strength, or any.
+            fresh = np.logaddexp(out + self.agreement, np.logaddexp.reduce(out, axis=1, keepdims=True))
+            fresh -= fresh.max(axis=1, keepdims=True)
+            change = np.abs(fresh - messages).max()
+            # Messages that still swing are averaged, which brings them to rest.
+            messages = fresh if step < SWINGING_ROUNDS else (fresh + messages) / 2
+            if change < SETTLED:
+                break
+        return _shares(_received(own, receivers, messages))
+
+
+def _received(own: np.ndarray, receivers: np.ndarray, messages: np.ndarray) -> np.ndarray:
+    """``own`` plus the sum of the messages to each token."""
+    sums = [np.bincount(receivers, column, minlength=len(own)) for column in messages.T]
+    return own + np.stack(sums, axis=1)
+
+
+def _shares(own: np.ndarray) -> np.ndarray:
+    shares = np.exp(own - own.max(axis=1, keepdims=True))
+    return shares / shares.sum(axis=1, keepdims=True)
 
 
 def _context_features(contexts: list[tuple[str, str, str]]) -> np.ndarray:
