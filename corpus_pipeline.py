@@ -22,7 +22,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules or the classifier trained on ``labels``."""
+    """Drop documents that fail the quality rules, or are poor or toxic to the classifiers trained on ``labels``."""
     model = train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return judge_quality(docs, model).where("kept").select(docs.columns)
 

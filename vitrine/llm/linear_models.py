@@ -96,6 +96,26 @@ def training_matrix(texts: DataFrame, target: str, cells: NgramCells) -> tuple[n
     return np.array(matrix, dtype=np.float32).reshape(len(matrix), cells.total), rows["target"].to_pylist()
 
 
+def training_shares(texts: DataFrame, target: str, cells: NgramCells) -> tuple[list[tuple[np.ndarray, np.ndarray]], list]:
+    """As ``training_matrix`` for one kind of n-gram, with only the filled cells of each row and their features."""
+
+    def filled(column: pa.Array) -> pa.Array:
+        rows = []
+        for _, texts in text_slices(column):
+            ((own, first, end),) = cells.of(texts)
+            for a, b in zip(first, end, strict=True):
+                places, counts = np.unique(own[a:b], return_counts=True)
+                features = counts * (FEATURE_SCALE / max(1, b - a))
+                rows.append(places.astype(np.int32).tobytes() + features.astype(np.float32).tobytes())
+        return pa.array(rows, pa.binary())
+
+    encode = F.arrow_udf(filled, "binary")
+    rows = texts.select(encode("text").alias("filled"), F.col(target).alias("target")).toArrow()
+    halves = [(x.as_py(), len(x.as_py()) // 2) for x in rows["filled"]]
+    shares = [(np.frombuffer(x[:k], dtype=np.int32), np.frombuffer(x[k:], dtype=np.float32)) for x, k in halves]
+    return shares, rows["target"].to_pylist()
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 

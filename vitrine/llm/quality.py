@@ -1,9 +1,10 @@
-"""Quality verdicts: fixed text rules, then a trained n-gram classifier.
+"""Quality verdicts: fixed text rules, then two trained n-gram classifiers.
 
-The classifier is a logistic regression over hashed word and character
-n-grams, trained on documents labelled good (1) or poor (0). Its scores are
-calibrated on labelled rows held back from training, so that the threshold is
-a probability.
+The first is a logistic regression over hashed word and character n-grams,
+trained on documents labelled good (1) or poor (0). The second finds toxic
+texts. A few words among many make a text toxic, so it has finer cells and
+uses only those that stand out in texts labelled toxic. Scores are calibrated
+on labelled rows held back from training, so that thresholds are probabilities.
 """
 
 from __future__ import annotations
@@ -12,15 +13,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.linear_models import NgramCells, fit_logistic, sigmoid, training_matrix
+from vitrine.llm.linear_models import NgramCells, fit_logistic, sigmoid, training_matrix, training_shares
 from vitrine.llm.text_arrays import Texts, repeated, struct_udf, text_slices, windows, with_fields
 
 TRAINING_ROWS = 3000
 # Documents less likely than this to be good are rejected.
 LEAST_PROBABILITY = 0.5
+# Documents at least this likely to be toxic are rejected.
+TOXIC_PROBABILITY = 0.5
+TOXIC_CELLS = NgramCells(byte_sizes=(), word_sizes=(1,), bits=18)
+# Cells stand out from this many standard deviations; at most so many are used.
+STANDS_OUT = 3.0
+MOST_TOXIC_CELLS = 4096
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -36,15 +43,16 @@ FIELDS = {
     "base_failed": pa.bool_(),
     "quality": pa.float64(),
     "kept": pa.bool_(),
+    "toxicity": pa.float64(),
 }
 _KIND = (
     "struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,"
-    "base_failed:boolean,quality:double,kept:boolean>"
+    "base_failed:boolean,quality:double,kept:boolean,toxicity:double>"
 )
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class CalibratedClassifier:
     """Cell weights, and the calibrated probability ``sigmoid(slope * margin + offset)``."""
 
     cells: NgramCells
@@ -56,47 +64,103 @@ class QualityModel:
         return sigmoid(self.slope * self.cells.margins(texts, self.weights)[:, 0] + self.offset)
 
 
-def train_quality_model(
-    documents: DataFrame, labels: DataFrame, cells: NgramCells | None = None, most_rows: int = TRAINING_ROWS
-) -> QualityModel:
-    """Fit on ``documents`` (doc_id, text) with ``labels`` (doc_id, quality).
+@dataclass(frozen=True)
+class QualityModel:
+    """The probabilities of a good text and of a toxic one."""
 
-    At most ``most_rows`` labelled documents are used, chosen by a hash of
-    their id; every fourth of them only calibrates. Rows without an id, text
-    or label are left out. If the rows hold one label only, or none, every
-    document gets that label's probability (1 without any row).
-    """
-    cells = cells or NgramCells()
+    good: CalibratedClassifier
+    toxic: CalibratedClassifier
+
+
+def _labelled(documents: DataFrame, labels: DataFrame, label: str, worst: Column, most_rows: int) -> DataFrame:
+    """Texts with their ``label``, the ``worst`` if there are several."""
     chosen = (
-        labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
+        labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
-        .agg(F.min("quality").alias("quality"))
+        .agg(worst.alias(label))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most_rows)
     )
-    rows = (
+    return (
         documents.where(F.col("text").isNotNull())
         .select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .orderBy(F.xxhash64("doc_id", "text"))
         .limit(most_rows)
     )
-    x, target = training_matrix(rows, "quality", cells)
-    y = np.array(target, dtype=np.float64).reshape(-1, 1)
-    if len(np.unique(y)) < 2:
-        share = y.mean() if len(y) else 1.0
-        return QualityModel(cells, np.zeros((cells.total, 1)), 0.0, 30.0 if share > 0 else -30.0)
+
+
+def _constant(cells: NgramCells, certain: bool) -> CalibratedClassifier:
+    return CalibratedClassifier(cells, np.zeros((cells.total, 1)), 0.0, 30.0 if certain else -30.0)
+
+
+def _calibrating(y: np.ndarray) -> np.ndarray:
+    """Every fourth row, or none if one of the two parts would hold one label only."""
     calibrates = np.arange(len(y)) % 4 == 3
     if len(np.unique(y[calibrates])) < 2 or len(np.unique(y[~calibrates])) < 2:
         calibrates[:] = False
-    weights, _ = fit_logistic(x[~calibrates], y[~calibrates])
-    held = calibrates if calibrates.any() else ~calibrates
-    margins = (x[held] @ weights).reshape(-1, 1)
+    return calibrates
+
+
+def _calibrated(cells: NgramCells, weights: np.ndarray, margins: np.ndarray, y: np.ndarray) -> CalibratedClassifier:
     # The margins are standardised first, which makes the two-weight fit quick.
     centre, spread = margins.mean(), margins.std() + 1e-9
-    slope, offset = fit_logistic((margins - centre) / spread, y[held], penalty=1e-3, steps=400)
+    slope, offset = fit_logistic((margins - centre) / spread, y, penalty=1e-3, steps=400)
     slope = slope[0, 0] / spread
-    return QualityModel(cells, weights, float(slope), float(offset[0] - slope * centre))
+    return CalibratedClassifier(cells, weights, float(slope), float(offset[0] - slope * centre))
+
+
+def train_quality_model(
+    documents: DataFrame, labels: DataFrame, cells: NgramCells | None = None, most_rows: int = TRAINING_ROWS
+) -> QualityModel:
+    """Fit on ``documents`` (doc_id, text) with ``labels`` (doc_id, quality, and toxic if there is such a column).
+
+    At most ``most_rows`` labelled documents are used, chosen by a hash of
+    their id; every fourth of them only calibrates. Rows without an id, text
+    or label are left out. If the rows hold one label only, or none, every
+    document gets that label's probability (good and not toxic without any row).
+    """
+    cells = cells or NgramCells()
+    toxic = _train_toxicity(documents, labels, most_rows)
+    x, target = training_matrix(_labelled(documents, labels, "quality", F.min("quality"), most_rows), "quality", cells)
+    y = np.array(target, dtype=np.float64).reshape(-1, 1)
+    if len(np.unique(y)) < 2:
+        return QualityModel(_constant(cells, not len(y) or y.mean() > 0), toxic)
+    calibrates = _calibrating(y)
+    weights, _ = fit_logistic(x[~calibrates], y[~calibrates])
+    held = calibrates if calibrates.any() else ~calibrates
+    return QualityModel(_calibrated(cells, weights, (x[held] @ weights).reshape(-1, 1), y[held]), toxic)
+
+
+def _train_toxicity(documents: DataFrame, labels: DataFrame, most_rows: int) -> CalibratedClassifier:
+    cells = TOXIC_CELLS
+    if "toxic" not in labels.columns:
+        return _constant(cells, False)
+    shares, target = training_shares(_labelled(documents, labels, "toxic", F.max("toxic"), most_rows), "toxic", cells)
+    y = np.array(target, dtype=np.float64).reshape(-1, 1)
+    if len(np.unique(y)) < 2:
+        return _constant(cells, len(y) > 0 and y.mean() > 0)
+    calibrates = _calibrating(y)
+    texts, toxic = np.zeros(cells.total), np.zeros(cells.total)
+    for (own, _), label, held in zip(shares, y[:, 0], calibrates, strict=True):
+        if not held:
+            texts[own] += 1
+            toxic[own] += label
+    rate = y[~calibrates].mean()
+    # The added variance keeps out words of very few texts.
+    apart = np.abs(toxic - rate * texts) / np.sqrt(rate * (1 - rate) * texts + 4)
+    chosen = np.argsort(-apart, kind="stable")[:MOST_TOXIC_CELLS]
+    chosen = chosen[apart[chosen] >= STANDS_OUT]
+    column = np.full(cells.total, -1)
+    column[chosen] = np.arange(len(chosen))
+    x = np.zeros((len(y), len(chosen)), dtype=np.float32)
+    for row, (own, features) in zip(x, shares, strict=True):
+        used = column[own] >= 0
+        row[column[own[used]]] = features[used]
+    weights = np.zeros((cells.total, 1))
+    weights[chosen], _ = fit_logistic(x[~calibrates], y[~calibrates])
+    held = calibrates if calibrates.any() else ~calibrates
+    return _calibrated(cells, weights, x[held] @ weights[chosen], y[held])
 
 
 def _base_counts(texts: Texts) -> np.ndarray:
@@ -134,19 +198,23 @@ def judge_quality(
 
     ``base_failed`` marks texts under 50 words, or with over half their words
     in three-word windows that occur again in the text. ``kept`` is false for
-    these, and else says whether ``quality``, the probability of a good text,
-    reaches ``least_probability``. A null text counts as empty. Columns of
-    ``documents`` with the name of a result column are replaced.
+    these and for texts whose ``toxicity``, the probability of a toxic text,
+    reaches ``TOXIC_PROBABILITY``. Else it says whether ``quality``, the
+    probability of a good text, reaches ``least_probability``. A null text
+    counts as empty. Columns of ``documents`` with the name of a result column
+    are replaced.
     """
 
     def judge(column: pa.Array) -> pa.Array:
-        counts, quality = [np.zeros((0, 5), dtype=np.int64)], [np.zeros(0)]
+        counts, quality, toxicity = [np.zeros((0, 5), dtype=np.int64)], [np.zeros(0)], [np.zeros(0)]
         for _, texts in text_slices(column):
             counts.append(_base_counts(texts))
-            quality.append(model.probabilities(texts))
-        table, quality = np.concatenate(counts), np.concatenate(quality)
+            quality.append(model.good.probabilities(texts))
+            toxicity.append(model.toxic.probabilities(texts))
+        table, quality, toxicity = np.concatenate(counts), np.concatenate(quality), np.concatenate(toxicity)
         failed = (table[:, 0] < LEAST_WORDS) | (100 * table[:, 4] > MOST_REPEATED_PERCENT * table[:, 0])
-        values = [*table.T, failed, quality, ~failed & (quality >= least_probability)]
+        kept = ~failed & (quality >= least_probability) & (toxicity < TOXIC_PROBABILITY)
+        values = [*table.T, failed, quality, kept, toxicity]
         return pa.StructArray.from_arrays(
             [pa.array(v, kind) for v, kind in zip(values, FIELDS.values(), strict=True)], names=list(FIELDS)
         )
