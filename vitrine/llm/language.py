@@ -21,7 +21,8 @@ from vitrine.llm.tables import stored
 from vitrine.llm.text_arrays import Texts, struct_udf, text_slices, with_fields
 
 TRAINING_ROWS_PER_LANGUAGE = 500
-MOST_LANGUAGES = 200
+# Beyond 200 languages each gives fewer texts, which bounds the training matrix.
+MOST_TRAINING_ROWS = 100_000
 UNDETERMINED = "und"
 # A text is ambiguous if its two best languages are closer than this in probability.
 AMBIGUOUS_WITHIN = 0.2
@@ -46,8 +47,10 @@ def codewords(count: int) -> np.ndarray:
     draws = [rng.integers(0, 2, (count, int(10 * np.log2(count)))) for _ in range(50)]
 
     def least_distance(code: np.ndarray) -> int:
-        apart = (code[:, None, :] != code[None, :, :]).sum(axis=2)
-        return int(apart[~np.eye(count, dtype=bool)].min())
+        signs = (2 * code - 1).astype(np.float32)
+        alike = signs @ signs.T
+        np.fill_diagonal(alike, -code.shape[1])
+        return int(code.shape[1] - alike.max()) // 2
 
     return max(draws, key=least_distance).astype(np.float64)
 
@@ -68,9 +71,9 @@ class LanguageModel:
         return self.decode(self.cells.margins(texts, self.weights) + self.biases)
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
-        signs = 2 * self.code - 1
         # Mean logistic loss of the margins against each codeword.
-        losses = np.stack([np.logaddexp(0, -margins * row).mean(axis=1) for row in signs], axis=1)
+        ones, zeros = np.logaddexp(0, -margins), np.logaddexp(0, margins)
+        losses = (ones @ self.code.T + zeros @ (1 - self.code).T) / max(1, self.code.shape[1])
         shares = np.exp(-self.sharpness * (losses - losses.min(axis=1, keepdims=True)))
         return shares / shares.sum(axis=1, keepdims=True)
 
@@ -95,19 +98,20 @@ def train_language_model(
     """Fit on the texts and ``lang`` values of ``documents``.
 
     Each language gives ``rows_per_language`` different texts, chosen by their
-    hash, or all if it has fewer. At most ``MOST_LANGUAGES`` languages, those
-    with the most texts, are learned. Rows whose text or language is null are
-    left out. Without any row every text is undetermined.
+    hash, or all if it has fewer; with very many languages, an equal part of
+    ``MOST_TRAINING_ROWS``. Rows whose text or language is null are left out.
+    Without any row every text is undetermined.
     """
     cells = cells or NgramCells(byte_sizes=(2, 3), word_sizes=(1,), bits=11)
     place = F.shiftrightunsigned(F.xxhash64("text"), 2).alias("place")
     known = documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang", place)
     # A text counts once for a language, however often it occurs.
     places = stored(known.select("lang", "place").distinct(), "language-places")
-    counts = places.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = places.groupBy("lang").count().collect()
     if not counts:
         return LanguageModel(cells, [], np.zeros((0, 0)), np.zeros((cells.total, 0)), np.zeros(0), 0.0)
-    chosen = _lowest_places(places, {r["lang"]: r["count"] for r in counts}, rows_per_language)
+    most = max(1, min(rows_per_language, MOST_TRAINING_ROWS // len(counts)))
+    chosen = _lowest_places(places, {r["lang"]: r["count"] for r in counts}, most)
     rows = known.join(F.broadcast(chosen), ["lang", "place"]).select("text", "lang").distinct()
     x, target = training_matrix(rows, "lang", cells)
     languages = sorted(set(target))
