@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm import personal_data, secret_scan
 from vitrine.llm.decontamination import benchmark_matches
 from vitrine.llm.hilbert_shards import hilbert_shards, named_cell, size_cell
 from vitrine.llm.jaccard_join import jaccard_components
 from vitrine.llm.language import identify_language, train_language_model
 from vitrine.llm.line_dedup import remove_repeated_lines
-from vitrine.llm.personal_data import KINDS, find_personal_data, train_entity_field
+from vitrine.llm.personal_data import find_personal_data, train_entity_field
 from vitrine.llm.piece_codec import decode_pieces, encode_pieces, read_model
 from vitrine.llm.quality import judge_quality, train_quality_model
 from vitrine.llm.repeated_bytes import remove_repeated_bytes
+from vitrine.llm.secret_scan import find_secrets, train_secret_network
 from vitrine.llm.url_rules import DEFAULT_RULES, judge_urls
 
 
@@ -78,14 +80,11 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(_table(spark, data_dir, "documents"), words=3, percent=90)
 
 
-def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of personal data in every document."""
-    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = find_personal_data(documents, train_entity_field(documents)).drop("text")
+def _span_digest(found: DataFrame, kinds: list[str], added_kinds: list[str]) -> DataFrame:
+    """``pattern_spans`` counted by kind and hashed, and all spans as text, by start and then by kind."""
 
     def listed(spans: Column) -> Column:
-        # By start, then by kind in the order of KINDS.
-        order = F.array(*[F.lit(k) for k in KINDS])
+        order = F.array(*[F.lit(k) for k in [*kinds, *added_kinds]])
         keyed = F.transform(
             spans, lambda s: F.struct(s["start"], F.array_position(order, s["kind"]), s["end"], s["kind"].alias("kind"))
         )
@@ -99,12 +98,25 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *[counted(kind) for kind in KINDS],
+        *[counted(kind) for kind in kinds],
         F.sha2(listed(F.col("pattern_spans")), 256).alias("base_sha256"),
         listed(F.concat("pattern_spans", "added_spans")).alias("spans"),
     )
 
 
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return _span_digest(find_personal_data(documents, train_entity_field(documents)), personal_data.KINDS, [])
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of passwords, tokens and keys in every document."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_secrets(documents, train_secret_network(documents))
+    return _span_digest(found, secret_scan.KINDS, [secret_scan.OTHER])
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as tokenizer piece ids, and whether decoding them restores its text."""
     model = read_model()
