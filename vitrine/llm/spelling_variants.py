@@ -4,7 +4,7 @@ Neighbours are found by walking a trie that is held as a table of edges. A
 state (word, position, node, edits) says how far a word has been read and where
 in the trie that led. Words first differ where one edit takes a state off its
 own path; every further level joins the states with the edges by their next
-letter, and those still alive at the end of a word are neighbours.
+letter, and those that come to the end of a word have found a neighbour.
 
 Two words with one edit between them agree on their first or their last half.
 So each word starts half-way down its own path, once in the trie of all words
@@ -26,7 +26,7 @@ from vitrine.session import ensure_reliable_checkpoints
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Longer words are compared by hashes, so the number of levels does not grow with the data.
 LONGEST_WALK = 64
-LEVELS_PER_STEP = 4
+LEVELS_PER_STEP = 6
 _END = "."
 
 
@@ -51,47 +51,47 @@ def _letter(text: Column, position: Column) -> Column:
 
 
 def _walk(words: DataFrame, least_letters: int, longest: int) -> DataFrame:
-    """``(text, near)`` for the words (text, own), one edit apart after the first ``own`` letters of ``text``.
+    """``(text, near)`` for the words (text, own) that become others, one edit apart, after their first ``own`` letters.
 
-    Every word ends with an edge to its own end node, which leads to itself,
-    so that finished states stay where they are on later levels.
+    The edit replaces a letter by a later one in code-point order, or deletes
+    one, so every pair with such a beginning is found from one of its words.
+    An edge also holds the letters that follow it, which ends most states a
+    level earlier. Every word ends with an edge to its own end node, which
+    leads to itself, so that finished states stay where they are.
     """
     text, position, node, letter = F.col("text"), F.col("position"), F.col("node"), F.col("letter")
+    own, after = _letter(text, position), _letter(text, position + 1)
     places = F.explode(F.sequence(F.lit(least_letters // 2), F.length(text))).alias("position")
     edges = (
         words.select("text", places)
-        .select(F.substring(text, F.lit(1), position).alias("node"), _letter(text, position).alias("letter"))
-        .distinct()
+        .select(F.substring(text, F.lit(1), position).alias("node"), own.alias("letter"), after.alias("after"))
+        .groupBy("node", "letter")
+        .agg(F.collect_set("after").alias("following"))
     )
-    loops = words.select(F.concat(text, F.lit(_END)).alias("node"), F.lit(_END).alias("letter"))
-    edges = stored(edges.unionAll(loops), "trie_edges")
-
-    path = words.select("text", F.explode(F.sequence("own", F.length(text))).alias("position")).withColumn(
-        "node", F.substring(text, F.lit(1), position)
-    )
-    own, after = _letter(text, position), _letter(text, position + 1)
-    # Where the paths part: the neighbour has another letter, or one more.
-    parted = path.join(edges.where(letter != _END), "node").where(letter != own)
-    other = F.concat(node, letter)
-    inserted = parted.select("text", "position", other.alias("node"))
-    replaced = parted.where(position < F.length(text)).select("text", (position + 1).alias("position"), other.alias("node"))
-    # Or it lacks this word's next letter.
-    deleted = path.where((position < F.length(text)) & (after != own)).select(
-        "text", (position + 1).alias("position"), "node"
+    end = F.lit(_END)
+    edges = edges.withColumn("child", F.concat(node, letter))
+    ends = words.select(F.concat(text, end).alias("node"), end.alias("letter"), F.array(end).alias("following"))
+    edges = stored(edges.unionAll(ends.withColumn("child", node)), "trie_edges")
+
+    path = words.select("text", F.explode(F.sequence("own", F.length(text) - 1)).alias("position"))
+    path = path.withColumn("node", F.substring(text, F.lit(1), position))
+    replaced = path.join(edges.where(letter != _END), "node").where(
+        (letter > own) & F.array_contains("following", after)
     )
-    states = inserted.unionAll(replaced).unionAll(deleted)
+    replaced = replaced.select("text", (position + 1).alias("position"), F.col("child").alias("node"))
+    deleted = path.where(after != own).select("text", (position + 1).alias("position"), "node")
+    states = replaced.unionAll(deleted)
     # The longest word has half its letters to go, and the end mark.
-    levels = longest - longest // 2 + 1
-    for level in range(1, levels + 1):
-        ended = F.endswith(node, F.lit(_END))
+    for level in range(1, longest - longest // 2 + 2):
         states = (
-            states.withColumn("letter", _letter(text, position))
+            states.withColumn("letter", own)
             .join(edges, ["node", "letter"])
-            .select("text", (position + 1).alias("position"), F.when(ended, node).otherwise(F.concat(node, letter)).alias("node"))
+            .where(F.array_contains("following", after))
+            .select("text", (position + 1).alias("position"), F.col("child").alias("node"))
         )
         if level % LEVELS_PER_STEP == 0:
             states = states.checkpoint()
-    return states.where(F.endswith(node, F.lit(_END))).select("text", F.rtrim(node, F.lit(_END)).alias("near"))
+    return states.where(F.endswith(node, end)).select("text", F.rtrim(node, end).alias("near"))
 
 
 def _splits(column: pa.Array) -> pa.Array:
@@ -156,7 +156,7 @@ def near_words(words: DataFrame, least_letters: int, longest_walk: int = LONGEST
     near = ahead.unionAll(back).toDF("word", "near")
     if longest > longest_walk:
         near = near.unionAll(_near_by_sides(words.where(F.length("word") >= longest_walk)))
-    return near.distinct()
+    return near.unionAll(near.select("near", "word")).distinct()
 
 
 def spelling_variants(words: DataFrame, least_letters: int = 6, least_count: int = 5, ratio: int = 5) -> DataFrame:
