@@ -4,7 +4,7 @@ Neighbours are found by walking a trie that is held as a table of edges. A
 state (word, position, node, edits) says how far a word has been read and where
 in the trie that led. Words first differ where one edit takes a state off its
 own path; every further level joins the states with the edges by their next
-letter, and those that come to the end of a word have found a neighbour.
+letters, and those that come to the end of a word have found a neighbour.
 
 Two words with one edit between them agree on their first or their last half.
 So each word starts half-way down its own path, once in the trie of all words
@@ -26,7 +26,8 @@ from vitrine.session import ensure_reliable_checkpoints
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Longer words are compared by hashes, so the number of levels does not grow with the data.
 LONGEST_WALK = 64
-LEVELS_PER_STEP = 6
+LEVEL_LETTERS = 4
+LEVELS_PER_STEP = 4
 _END = "."
 
 
@@ -45,53 +46,56 @@ def letter_runs(documents: DataFrame) -> DataFrame:
     )
 
 
-def _letter(text: Column, position: Column) -> Column:
-    """The letter after ``position`` letters; the end mark after the last."""
-    return F.when(position < F.length(text), F.substring(text, position + 1, F.lit(1))).otherwise(_END)
+def _piece(text: Column, position: Column, letters: int) -> Column:
+    """The next ``letters`` letters after ``position`` letters, filled up with end marks."""
+    return F.rpad(F.substring(text, position + 1, F.lit(letters)), letters, _END)
 
 
 def _walk(words: DataFrame, least_letters: int, longest: int) -> DataFrame:
     """``(text, near)`` for the words (text, own) that become others, one edit apart, after their first ``own`` letters.
 
     The edit replaces a letter by a later one in code-point order, or deletes
-    one, so every pair with such a beginning is found from one of its words.
-    An edge also holds the letters that follow it, which ends most states a
-    level earlier. Every word ends with an edge to its own end node, which
-    leads to itself, so that finished states stay where they are.
+    one, so every pair with such a beginning is found from one of its words. An
+    edge is ``LEVEL_LETTERS`` letters long. The last one of a word leads to its
+    end node, and from there to itself, so that finished states stay there.
     """
-    text, position, node, letter = F.col("text"), F.col("position"), F.col("node"), F.col("letter")
-    own, after = _letter(text, position), _letter(text, position + 1)
+    text, position, node, piece = F.col("text"), F.col("position"), F.col("node"), F.col("piece")
+    end = F.concat(text, F.lit(_END))
+    passed = F.substring(text, F.lit(1), position)
     places = F.explode(F.sequence(F.lit(least_letters // 2), F.length(text))).alias("position")
-    edges = (
-        words.select("text", places)
-        .select(F.substring(text, F.lit(1), position).alias("node"), own.alias("letter"), after.alias("after"))
-        .groupBy("node", "letter")
-        .agg(F.collect_set("after").alias("following"))
+    edges = words.select("text", places).select(
+        passed.alias("node"), _piece(text, position, LEVEL_LETTERS).alias("piece"), "text", "position"
     )
-    end = F.lit(_END)
-    edges = edges.withColumn("child", F.concat(node, letter))
-    ends = words.select(F.concat(text, end).alias("node"), end.alias("letter"), F.array(end).alias("following"))
-    edges = stored(edges.unionAll(ends.withColumn("child", node)), "trie_edges")
+    child = F.when(position + LEVEL_LETTERS > F.length(text), end).otherwise(F.concat(node, piece))
+    edges = edges.select("node", "piece", child.alias("child")).distinct()
+    loops = words.select(end.alias("node"), F.lit(_END * LEVEL_LETTERS).alias("piece"), end.alias("child"))
+    edges = stored(edges.unionAll(loops), "trie_edges")
 
     path = words.select("text", F.explode(F.sequence("own", F.length(text) - 1)).alias("position"))
-    path = path.withColumn("node", F.substring(text, F.lit(1), position))
-    replaced = path.join(edges.where(letter != _END), "node").where(
-        (letter > own) & F.array_contains("following", after)
+    path = path.select("text", "position", passed.alias("node"))
+    # Another first letter, and the same ones after it.
+    others = edges.select(
+        "node", F.substring(piece, 1, 1).alias("letter"), F.substring(piece, 2, LEVEL_LETTERS).alias("rest"), "child"
     )
-    replaced = replaced.select("text", (position + 1).alias("position"), F.col("child").alias("node"))
-    deleted = path.where(after != own).select("text", (position + 1).alias("position"), "node")
-    states = replaced.unionAll(deleted)
+    replaced = (
+        path.withColumn("rest", _piece(text, position + 1, LEVEL_LETTERS - 1))
+        .join(others, ["node", "rest"])
+        .where(F.col("letter") > _piece(text, position, 1))
+        .select("text", (position + LEVEL_LETTERS).alias("position"), F.col("child").alias("node"))
+    )
+    # Of equal letters in a row it does not matter which is deleted.
+    deleted = path.where(_piece(text, position, 1) != _piece(text, position + 1, 1))
+    states = replaced.unionAll(deleted.select("text", (position + 1).alias("position"), "node"))
     # The longest word has half its letters to go, and the end mark.
-    for level in range(1, longest - longest // 2 + 2):
+    for level in range(1, -(-(longest - longest // 2 + 1) // LEVEL_LETTERS) + 1):
         states = (
-            states.withColumn("letter", own)
-            .join(edges, ["node", "letter"])
-            .where(F.array_contains("following", after))
-            .select("text", (position + 1).alias("position"), F.col("child").alias("node"))
+            states.withColumn("piece", _piece(text, position, LEVEL_LETTERS))
+            .join(edges, ["node", "piece"])
+            .select("text", (position + LEVEL_LETTERS).alias("position"), F.col("child").alias("node"))
         )
         if level % LEVELS_PER_STEP == 0:
             states = states.checkpoint()
-    return states.where(F.endswith(node, end)).select("text", F.rtrim(node, end).alias("near"))
+    return states.where(F.endswith(node, F.lit(_END))).select("text", F.rtrim(node, F.lit(_END)).alias("near"))
 
 
 def _splits(column: pa.Array) -> pa.Array:
@@ -172,8 +176,9 @@ def spelling_variants(words: DataFrame, least_letters: int = 6, least_count: int
     """
     if least_letters < 2 or ratio < 2:
         raise ValueError("words need two letters or more, and forms must be more frequent")
-    counted = words.where(F.length("word") >= least_letters).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    counted = stored(counted.where(F.col("n") >= least_count), "word_counts")
+    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    # Short words leave after the counts are stored: a filter by length before would work out every word twice.
+    counted = stored(counted.where(F.col("n") >= least_count), "word_counts").where(F.length("word") >= least_letters)
     near = near_words(counted.select("word"), least_letters).join(
         counted.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near"
     )
