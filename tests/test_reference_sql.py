@@ -4,7 +4,7 @@ import pytest
 from conftest import data_dir
 from helpers import assert_same, duck, duck_rows, spark_rows
 
-from vitrine.operators import charts, filters, ingest, lateness, purchases, spend, trailing, users, windows
+from vitrine.operators import charts, filters, ingest, lateness, no_grace, purchases, spend, trailing, users, windows
 from vitrine.plans import jobs
 
 CASES = [
@@ -37,6 +37,7 @@ CASES = [
     ("trailing_top_views", jobs.trailing_top_views_job, trailing.TRAILING_TOP_VIEWS_SQL),
     ("late_event_status", jobs.late_event_status_job, lateness.LATE_EVENT_STATUS_SQL),
     ("expired_views", jobs.expired_views_job, lateness.EXPIRED_VIEWS_SQL),
+    ("no_grace_window_counts", jobs.no_grace_window_counts_job, no_grace.NO_GRACE_WINDOW_COUNTS_SQL),
     ("chart_quarantine", jobs.chart_quarantine_job, charts.CHART_QUARANTINE_SQL),
     ("normalize_event_time", jobs.normalize_event_time_job, ingest.NORMALIZE_EVENT_TIME_SQL),
     ("ingest_json_events", jobs.ingest_json_events_job, ingest.INGEST_JSON_EVENTS_SQL),

@@ -42,43 +42,37 @@ def chunk_width(events: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
     return max(1, -(-span // chunks))
 
 
-def _classified(events: DataFrame, window_ms: int, chunk: int | None, dimensions) -> DataFrame:
+def with_stream_time(events: DataFrame, dimensions=DIMENSIONS, chunk: int | None = None) -> DataFrame:
+    """The view rows of each dimension with ``dimension``, ``key``, ``t`` and ``stream_time`` (null for the first).
+
+    The rows are shuffled once, by chunk; a chunk's highest time is a partial
+    aggregate of the input.
+    """
     chunk = chunk or chunk_width(events)
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("key")) for d in dimensions])
     rows = (
         events.where(F.col("event_type") == VIEW)
-        .select("*", F.explode(pairs).alias("p"))
-        .where(F.col("p.key").isNotNull())
-        .select(
-            "*",
-            F.col("p.dimension").alias("dimension"),
-            epoch_millis("event_time").alias("t"),
-            floor_div("log_offset", chunk).alias("chunk"),
-        )
-        .drop("p")
-    )
-    in_chunk = Window.partitionBy("dimension", "chunk")
-    before = in_chunk.orderBy("log_offset").rowsBetween(Window.unboundedPreceding, -1)
-    # Both windows share the (dimension, chunk) partitioning: one sort per chunk.
-    within = rows.withColumn("inner_max", F.max("t").over(before)).withColumn(
-        "chunk_max", F.max("t").over(in_chunk)
-    )
-    earlier_chunks = Window.partitionBy("dimension").orderBy("chunk").rowsBetween(
-        Window.unboundedPreceding, -1
+        .select("*", F.inline(pairs))
+        .where(F.col("key").isNotNull())
+        .withColumn("t", epoch_millis("event_time"))
+        .withColumn("chunk", floor_div("log_offset", chunk))
     )
+    earlier = Window.partitionBy("dimension").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     # one row per chunk of offsets
-    carry = (
-        within.groupBy("dimension", "chunk")
-        .agg(F.max("chunk_max").alias("chunk_max"))
-        .select("dimension", "chunk", F.max("chunk_max").over(earlier_chunks).alias("carry_max"))
-    )
-    s = F.greatest(F.col("inner_max"), F.col("carry_max"))
+    carry = rows.groupBy("dimension", "chunk").agg(F.max("t").alias("chunk_max"))
+    carry = carry.select("dimension", "chunk", F.max("chunk_max").over(earlier).alias("carry_max"))
+    before = Window.partitionBy("dimension", "chunk").orderBy("log_offset").rowsBetween(Window.unboundedPreceding, -1)
+    within = rows.withColumn("inner_max", F.max("t").over(before))
+    seen = F.greatest("inner_max", "carry_max")
+    return within.join(carry, ["dimension", "chunk"]).withColumn("stream_time", seen)
+
+
+def _classified(events: DataFrame, window_ms: int, chunk: int | None, dimensions) -> DataFrame:
+    t, s = F.col("t"), F.col("stream_time")
     status = (
-        F.when(s.isNull() | (F.col("t") >= s), F.lit(ON_TIME))
-        .when(s <= F.col("t") + window_ms, F.lit(LATE))
-        .otherwise(F.lit(EXPIRED))
+        F.when(s.isNull() | (t >= s), F.lit(ON_TIME)).when(s <= t + window_ms, F.lit(LATE)).otherwise(F.lit(EXPIRED))
     )
-    return within.join(carry, ["dimension", "chunk"]).withColumn("status", status)
+    return with_stream_time(events, dimensions, chunk).withColumn("status", status)
 
 
 def late_event_status(

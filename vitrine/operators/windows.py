@@ -4,19 +4,19 @@ A view at epoch millisecond ``t`` defines the window ``[t - D, t]``, and
 also ``[t + 1, t + 1 + D]`` when that interval holds a view of the same key.
 Both ends are included; equal windows of one key are one window.
 
-Plan: count views per ``(key, t)``; the views of ``[s, s + D]`` are the running
-count at ``s + D`` less the one at ``s - 1``. Each window start belongs to one
-time bucket of width ``B``, and points are copied to the buckets whose starts can
-see them. Per point, one probe at the far end of each of its two windows joins
-the points of the bucket; the near end is the point itself. One sort by time and
-one running sum then serve all windows, in time linear in the points. A key with
-a third of all views is split over its buckets, each at most ``B + D + 1``
-distinct milliseconds long; the copies add about ``D / B`` of the rows.
+Plan: count views per ``(key, t)``. The views at ``t`` are in the windows that
+start from ``t - D`` to ``t``, so they add to a running sum over window starts at
+``t - D`` and leave it at ``t + 1``. These are also the only places where a window
+can start, so the sum there is its count. A key's window starts are cut into time
+buckets of width ``B``: views whose span of starts reaches into a further bucket
+are carried over to it. One sort and one running sum serve all windows, in time
+linear in the points, and a key with a third of all views is split over its
+buckets; the carried rows add about ``D / B`` of the points.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,8 +26,6 @@ from vitrine.operators.filters import VIEW, require_string_column, view_events
 WINDOW_MS = MILLIS_PER_HOUR
 BUCKET_MS = 4 * MILLIS_PER_HOUR
 TOP_K = 10
-# Rows of a time bucket: a point, or a probe of the running count.
-_POINT, _BEFORE_START, _AT_END = 0, 1, 2
 
 
 def view_points(views: DataFrame, key_col: str) -> DataFrame:
@@ -49,51 +47,33 @@ def window_counts_from_points(
     """
     if window_ms < 0 or bucket_ms < 1:
         raise ValueError("window size must be >= 0 ms and bucket width >= 1 ms")
-    d, b = window_ms, bucket_ms
     groups = list(groups)
-    t, at, bucket = F.col("t"), F.col("at"), F.col("bucket")
-    first, last = floor_div(t - d, b), floor_div(t + 1, b)
+    t, c = F.col("t"), F.col("c")
+    first, last = floor_div(t - window_ms, bucket_ms), floor_div(t + 1, bucket_ms)
 
-    def entry(bucket, at, kind: int, c):
-        return F.struct(
-            bucket.alias("bucket"), at.alias("at"), F.lit(kind).alias("kind"), c.cast("long").alias("c")
-        )
+    def entry(bucket, at, starts: bool, c):
+        return F.struct(bucket.alias("bucket"), at.alias("at"), F.lit(starts).alias("starts"), c.cast("long").alias("c"))
 
-    none = F.lit(0)
     entries = F.concat(
-        F.transform(F.sequence(first, last), lambda x: entry(x, t, _POINT, F.col("c"))),
-        F.array(entry(first, t - d - 1, _BEFORE_START, none), entry(last, t + 1 + d, _AT_END, none)),
-    )
-    # Points come before probes of the same millisecond, which count them.
-    in_order = Window.partitionBy(*groups, "bucket").orderBy("at", "kind")
-    counted = points.select(*groups, F.inline(entries)).select(
-        *groups,
-        "bucket",
-        "at",
-        "kind",
-        F.sum("c").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("so_far"),
-    )
-    no_count = F.lit(None).cast("long")
-    ends = F.array(
-        F.when(
-            (F.col("kind") != _BEFORE_START) & (bucket == floor_div(at - d, b)),
-            F.struct((at - d).alias("window_start"), no_count.alias("before"), F.col("so_far").alias("until")),
-        ),
-        F.when(
-            (F.col("kind") != _AT_END) & (bucket == floor_div(at + 1, b)),
-            F.struct((at + 1).alias("window_start"), F.col("so_far").alias("before"), no_count.alias("until")),
-        ),
+        F.array(entry(first, t - window_ms, True, c), entry(last, t + 1, True, -c)),
+        F.transform(later_buckets(first, last), lambda x: entry(x, x * bucket_ms, False, c)),
     )
+    counted = points.select(*groups, F.inline(entries))
     return (
-        counted.select(*groups, "bucket", F.inline(F.filter(ends, lambda x: x.isNotNull())))
+        counted.withColumn("views", F.sum("c").over(Window.partitionBy(*groups, "bucket").orderBy("at")))
+        .where(F.col("starts") & (F.col("views") > 0))
         # Equal windows of two points have equal counts.
-        .groupBy(*groups, "bucket", "window_start")
-        .agg((F.max("until") - F.max("before")).alias("views"))
-        .where(F.col("views") > 0)
-        .select(*groups, "window_start", (F.col("window_start") + d).alias("window_end"), "views")
+        .groupBy(*groups, "bucket", F.col("at").alias("window_start"))
+        .agg(F.max("views").alias("views"))
+        .select(*groups, "window_start", (F.col("window_start") + window_ms).alias("window_end"), "views")
     )
 
 
+def later_buckets(first: Column, last: Column) -> Column:
+    """The buckets after ``first`` up to ``last``."""
+    return F.filter(F.sequence(first, last), lambda x: x > first)
+
+
 def dimension_points(events: DataFrame, dims) -> DataFrame:
     """``(dimension, key, t, c)``: views per dimension value and millisecond, one scan."""
     for dim in dims:

@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions.time import epoch_millis
-from vitrine.operators import charts, filters, ingest, lateness, purchases, spend, trailing, users, windows
+from vitrine.operators import (
+    charts,
+    filters,
+    ingest,
+    lateness,
+    no_grace,
+    purchases,
+    spend,
+    trailing,
+    users,
+    windows,
+)
 from vitrine.sources import event_source, read_chart_changelog, read_event_log, read_wire_messages
 
 
@@ -212,6 +223,16 @@ def expired_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.expired_view_rows(read_event_log(spark, data_dir))
 
 
+def no_grace_window_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and brand window: all its views, and those that a live count without grace holds."""
+    return no_grace.no_grace_window_counts(_events(spark, data_dir))
+
+
+def restate_late_charts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views charts that late events left wrong or missing live, built from the full archive."""
+    return no_grace.restate_late_charts(_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- charts
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.charts import chart_compaction, invalid_chart_records
 from vitrine.operators.ingest import check_strict, decode_messages, rejected
+from vitrine.session import ensure_reliable_checkpoints
 from vitrine.streaming.ingest import ingest_rows
 
 
@@ -25,6 +26,25 @@ def write_chart_topics(records: DataFrame, out_root: str) -> None:
     )
 
 
+def publish_restated_charts(records: DataFrame, out_root: str) -> None:
+    """Put ``(topic, record_key, record_value)`` over the records of the same keys below ``out_root``.
+
+    The layout is that of ``write_chart_topics``. Topics without a new record
+    are not touched; a topic with one is written again with all its records.
+    """
+    spark = records.sparkSession
+    columns = ["topic", "record_key", "record_value"]
+    records = records.select(columns)
+    topics = [r["topic"] for r in records.select("topic").distinct().collect()]
+    if not topics:
+        return
+    published = spark.read.parquet(out_root).where(F.col("topic").isin(topics)).select(columns)
+    kept = published.join(records, ["topic", "record_key"], "left_anti")
+    # The files being replaced are read for this, so the merged records are kept elsewhere first.
+    ensure_reliable_checkpoints(spark)
+    write_chart_topics(kept.unionByName(records).checkpoint(), out_root)
+
+
 def write_ingest(messages: DataFrame, out_root: str, strict: bool = False) -> None:
     """Decode once and write the ingest table: typed events and quarantine.
 
