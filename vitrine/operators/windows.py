@@ -4,14 +4,12 @@ A view at epoch millisecond ``t`` defines the window ``[t - D, t]``, and
 also ``[t + 1, t + 1 + D]`` when that interval holds a view of the same key.
 Both ends are included; equal windows of one key are one window.
 
-Plan: count views per ``(key, t)``. The views at ``t`` are in the windows that
-start from ``t - D`` to ``t``, so they add to a running sum over window starts at
-``t - D`` and leave it at ``t + 1``. These are also the only places where a window
-can start, so the sum there is its count. A key's window starts are cut into time
-buckets of width ``B``: views whose span of starts reaches into a further bucket
-are carried over to it. One sort and one running sum serve all windows, in time
-linear in the points, and a key with a third of all views is split over its
-buckets; the carried rows add about ``D / B`` of the points.
+Plan: count views per ``(key, t)`` and sort them by time. Running sums up to the
+ends of both windows of a view, less the views before them, are their counts.
+Spark extends such sums row by row, so the work is linear in the points. A key's
+points are cut into time buckets of width ``B``, with copies of the neighbours
+that a bucket's windows can reach; so a key with a third of all views is split
+over its buckets, and the copies add about ``2 D / B`` of the points.
 """
 
 from __future__ import annotations
@@ -48,25 +46,30 @@ def window_counts_from_points(
     if window_ms < 0 or bucket_ms < 1:
         raise ValueError("window size must be >= 0 ms and bucket width >= 1 ms")
     groups = list(groups)
-    t, c = F.col("t"), F.col("c")
-    first, last = floor_div(t - window_ms, bucket_ms), floor_div(t + 1, bucket_ms)
-
-    def entry(bucket, at, starts: bool, c):
-        return F.struct(bucket.alias("bucket"), at.alias("at"), F.lit(starts).alias("starts"), c.cast("long").alias("c"))
-
-    entries = F.concat(
-        F.array(entry(first, t - window_ms, True, c), entry(last, t + 1, True, -c)),
-        F.transform(later_buckets(first, last), lambda x: entry(x, x * bucket_ms, False, c)),
+    t, bucket = F.col("t"), F.col("bucket")
+    near = F.sequence(floor_div(t - window_ms - 1, bucket_ms), floor_div(t + window_ms, bucket_ms))
+    in_order = Window.partitionBy(*groups, "bucket").orderBy("t")
+
+    def until(shift: int) -> Column:
+        return F.coalesce(F.sum("c").over(in_order.rangeBetween(Window.unboundedPreceding, shift)), F.lit(0))
+
+    sums = points.select(*groups, "t", "c", F.explode(near).alias("bucket")).select(
+        *groups,
+        "t",
+        "bucket",
+        until(-window_ms - 1).alias("before"),
+        until(0).alias("so_far"),
+        until(window_ms).alias("almost"),
+        until(window_ms + 1).alias("after"),
     )
-    counted = points.select(*groups, F.inline(entries))
-    return (
-        counted.withColumn("views", F.sum("c").over(Window.partitionBy(*groups, "bucket").orderBy("at")))
-        .where(F.col("starts") & (F.col("views") > 0))
-        # Equal windows of two points have equal counts.
-        .groupBy(*groups, "bucket", F.col("at").alias("window_start"))
-        .agg(F.max("views").alias("views"))
-        .select(*groups, "window_start", (F.col("window_start") + window_ms).alias("window_end"), "views")
+    # A view at the very end of the right window has that window as its left one.
+    right = F.when(F.col("almost") == F.col("after"), F.col("after") - F.col("so_far")).otherwise(0)
+    ends = F.array(
+        F.struct((t - window_ms).alias("window_start"), t.alias("window_end"), (F.col("so_far") - F.col("before")).alias("views")),
+        F.struct((t + 1).alias("window_start"), (t + 1 + window_ms).alias("window_end"), right.alias("views")),
     )
+    counted = sums.where(bucket == floor_div(t, bucket_ms)).select(*groups, F.inline(ends))
+    return counted.where(F.col("views") > 0)
 
 
 def later_buckets(first: Column, last: Column) -> Column:
