@@ -250,6 +250,8 @@ def decode_pieces(token_ids: Column, model: bytes) -> Column:
     """The text of an array of piece ids; null for null."""
 
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else _whole_encoder(model).decode(x) for x in column.to_pylist()], pa.string())
+        # Ids take far more room as Python numbers, so only one text's are at a time.
+        texts = (None if ids is None else _whole_encoder(model).decode(ids) for ids in (x.as_py() for x in column))
+        return pa.array(texts, pa.string(), size=len(column))
 
     return F.arrow_udf(decode, "string")(token_ids)
