@@ -68,7 +68,8 @@ def pattern_spans(text: str) -> list[Span]:
         done = match.end() if match else at + 1
         at = text.find("@", done)
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             spans.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         digits = _digits(match[0])

@@ -4,8 +4,8 @@ The patterns find assigned passwords and tokens, access keys and long
 hexadecimal strings. Every other run of key-like characters with a digit is a
 candidate. The network reads it with its surroundings, character by character,
 and says how much it resembles the findings of the patterns; half of its
-training examples have their surroundings blanked, so that it also learns what
-a secret looks like without a telling word before it.
+training examples are put in the surroundings of others, so that it also learns
+what a secret looks like without a telling word before it.
 """
 
 from __future__ import annotations
@@ -140,8 +140,9 @@ def _joined(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(rows), dtype=np.uint8), np.cumsum([0, *map(len, rows[:-1])])
 
 
-def _blanked(row: bytes) -> bytes:
-    return b" " * SURROUNDINGS + row[SURROUNDINGS:-SURROUNDINGS] + b" " * SURROUNDINGS
+def _moved(row: bytes, other: bytes) -> bytes:
+    """A candidate in the surroundings of another one."""
+    return other[:SURROUNDINGS] + row[SURROUNDINGS:-SURROUNDINGS] + other[-SURROUNDINGS:]
 
 
 def _fit(rows: list[bytes], labels: np.ndarray, epochs: int = 12, size: int = 128, rate: float = 0.01) -> SecretNetwork:
@@ -180,7 +181,11 @@ def _fit(rows: list[bytes], labels: np.ndarray, epochs: int = 12, size: int = 12
 
 
 def _calibrated(net: SecretNetwork, rows: list[bytes], labels: np.ndarray, least_recall: float) -> SecretNetwork:
-    """The network with a logistic curve through held-out outputs, and the highest threshold with ``least_recall``."""
+    """The network with a logistic curve through held-out outputs, and a threshold that finds ``least_recall`` of them.
+
+    Of all such thresholds it is one with the fewest held-out candidates that
+    are no findings, half-way down to the next of these.
+    """
     margins = net.margins(*_joined(rows))
     spread = float(margins.std()) or 1.0
     slope, offset = 1.0 / spread, 0.0
@@ -188,8 +193,9 @@ def _calibrated(net: SecretNetwork, rows: list[bytes], labels: np.ndarray, least
         error = sigmoid(slope * margins + offset) - labels
         slope -= 0.5 * (error * margins).mean() / spread**2
         offset -= 0.5 * error.mean()
-    found = np.sort(sigmoid(slope * margins[labels] + offset))
-    threshold = found[int((1 - least_recall) * len(found))]
+    found, others = (np.sort(sigmoid(slope * margins[side] + offset)) for side in (labels, ~labels))
+    highest = found[int((1 - least_recall) * len(found))]
+    threshold = (highest + max(others[others < highest], default=0.0)) / 2
     return replace(net, slope=float(slope), offset=float(offset), threshold=float(max(threshold, 0.5)))
 
 
@@ -209,8 +215,8 @@ def train_secret_network(
 
     The examples are different ones, drawn by hash from all texts; candidates
     of over 200 characters are not trained on. A quarter is held out: it
-    calibrates the output and sets the threshold, the highest that still finds
-    ``least_recall`` of the held-out findings but no less than a half. None if
+    calibrates the output and sets the threshold, which finds ``least_recall``
+    of the held-out findings but is no less than a half. None if
     there are fewer than 20 findings or other candidates to learn from.
     """
     read = F.arrow_udf(_examples, "array<binary>")
@@ -223,8 +229,10 @@ def train_secret_network(
     rows = known + others
     labels = np.arange(len(rows)) < len(known)
     held = np.arange(len(rows)) % 4 == 0
-    # Both with and without surroundings.
-    pairs = [(r, label, h) for row, label, h in zip(rows, labels, held, strict=True) for r in (row, _blanked(row))]
+    # In their own surroundings, and in those of any other example.
+    others = [rows[i] for i in np.random.default_rng(1).permutation(len(rows))]
+    examples = zip(rows, others, labels, held, strict=True)
+    pairs = [(r, label, h) for row, other, label, h in examples for r in (row, _moved(row, other))]
 
     def part(of_held: bool) -> tuple[list[bytes], np.ndarray]:
         chosen = [(r, label) for r, label, h in pairs if h == of_held]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+BLOCK_BYTES = 256
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -94,12 +95,30 @@ class Texts:
         return starts, ends, borders
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the bytes of each span."""
-        return prefix_hashes(self.data)(starts, ends)
+        """A 64-bit hash of the bytes of each span.
+
+        Spans are hashed in blocks of ``BLOCK_BYTES``, mixed before they are
+        added up: the plain hash of longer spans has collisions that a text can
+        be built for.
+        """
+        plain = prefix_hashes(self.data)
+        out = plain(starts, np.minimum(ends, starts + BLOCK_BYTES))
+        long = np.flatnonzero(ends - starts > BLOCK_BYTES)
+        if len(long):
+            counts = -(-(ends[long] - starts[long]) // BLOCK_BYTES)
+            first = np.cumsum(counts) - counts
+            place = np.arange(counts.sum()) - np.repeat(first, counts)
+            begin = np.repeat(starts[long], counts) + place * BLOCK_BYTES
+            blocks = plain(begin, np.minimum(begin + BLOCK_BYTES, np.repeat(ends[long], counts)))
+            out[long] = mix(np.add.reduceat(mix(blocks + place.astype(np.uint64) * np.uint64(_BASE)), first))
+        return out
 
 
 def prefix_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function that gives the hashes of spans of ``data`` in constant time each."""
+    """A function that gives the hashes of spans of ``data`` in constant time each.
+
+    Different spans of over 512 bytes can be built that have equal hashes.
+    """
     n = len(data) + 1
     sums = np.zeros(n, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, n)[: n - 1], out=sums[1:])
