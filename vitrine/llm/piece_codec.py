@@ -71,7 +71,8 @@ class ChunkEncoder:
         special = [self.library.is_control, self.library.is_unknown, self.library.is_byte, self.library.is_unused]
         self.ids = {self.library.id_to_piece(i): i for i in ids if not any(kind(i) for kind in special)}
         self.longest = max(map(len, self.ids))
-        self.fits = lru_cache(maxsize=1 << 20)(self._fits)
+        # Workers keep this between jobs, so it must stay small.
+        self.fits = lru_cache(maxsize=1 << 16)(self._fits)
 
     def encode(self, text: str) -> list[int]:
         return self.library.encode(text.replace(SPACE, " "))
