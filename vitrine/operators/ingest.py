@@ -1,7 +1,7 @@
 """Decode raw JSON messages of the event topic into typed events.
 
 Every message lands in exactly one of two outputs: the typed events, or the
-quarantine with a reason. Parsing is Spark's own JSON-to-variant parser, so
+quarantine with a reason. Fields are read as variants by Spark's own JSON parser, so
 the whole decode stays in the JVM and a value's JSON type (string, number,
 null, absent) is known exactly.
 
@@ -49,41 +49,35 @@ def _is_integer_type(t: Column) -> Column:
     return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, identity=("log_offset",)) -> DataFrame:
     """Every message with its decoded fields and ``reason`` (null when accepted).
 
-    The JSON text is parsed once per message: each step is its own
-    projection, and Spark does not merge a projection into the next when that
-    would repeat a non-trivial expression such as the parse.
+    ``identity`` names the columns that tell messages apart. The JSON text is
+    parsed once per message: each step is its own projection, and Spark does
+    not merge a projection into the next when that would repeat a non-trivial
+    expression such as the parse. Only the fields of an event are read; of a
+    field that comes twice the last value counts.
     """
     msg = F.col("msg_value")
     parsed = messages.select(
-        "log_offset",
+        *identity,
         "msg_value",
         # The parser ignores what follows the first value. An end marker after the
         # message shows whether the parser came that far, past one value exactly.
         # A hash of the message serves, as no message holds its own.
-        F.try_parse_json(F.concat(F.lit("["), msg, F.lit(","), F.xxhash64(msg), F.lit("]"))).alias("wrapped"),
+        F.from_json(F.concat(F.lit("["), msg, F.lit(',{"end":'), F.xxhash64(msg), F.lit("}]")), _WRAPPED, _STRICT).alias("wrapped"),
     )
-    objects = parsed.select(
-        "log_offset",
-        "msg_value",
-        (
-            msg.rlike(_OPENS_OBJECT)
-            & msg.rlike(_CLOSES_OBJECT)
-            & F.col("wrapped").isNotNull()
-            & F.try_variant_get("wrapped", "$[1]", "long").eqNullSafe(F.xxhash64(msg))
-        ).alias("is_object"),
-        F.try_variant_get("wrapped", "$[0]", "variant").alias("obj"),
-    ).select("log_offset", "msg_value", "is_object", F.when(F.col("is_object"), F.col("obj")).alias("obj"))
-    fields = objects.select(
-        "log_offset",
-        "msg_value",
-        "is_object",
-        *[F.try_variant_get("obj", f"$.{name}", "variant").alias(name) for name in _FIELDS],
+    first, second = F.get("wrapped", F.lit(0)), F.get("wrapped", F.lit(1))
+    is_object = (
+        msg.rlike(_OPENS_OBJECT)
+        & msg.rlike(_CLOSES_OBJECT)
+        & (F.size("wrapped") == 2)
+        & second["end"].eqNullSafe(F.xxhash64(msg))
     )
+    objects = parsed.select(*identity, "msg_value", is_object.alias("is_object"), F.when(is_object, first).alias("obj"))
+    fields = objects.select(*identity, "msg_value", "is_object", *[F.col("obj")[name].alias(name) for name in _FIELDS])
     typed = fields.select(
-        "log_offset",
+        *identity,
         "msg_value",
         "is_object",
         *[F.col(name) for name in _FIELDS],
@@ -102,14 +96,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
     user_type = F.col("user_id_type")
     decoded = typed.select(
-        "log_offset",
+        *identity,
         "msg_value",
         "is_object",
         raw_time.alias("raw_time"),
         text("event_type").alias("event_type"),
         text("category_code").alias("category_code"),
         text("brand").alias("brand"),
-        F.when((user_type == "STRING") | _is_integer_type(user_type), text("user_id")).alias("user_id"),
+        F.when((user_type == "STRING") | _is_integer_type(user_type), text("user_id"))
+        .when(user_type == "DOUBLE", _long_integer("user_id"))
+        .alias("user_id"),
         price.alias("price"),
     ).withColumn("event_time", parse_event_time(F.col("raw_time")))
     reason = (
@@ -120,7 +116,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return computed_once(decoded.withColumn("reason", reason))
 
 
+def _long_integer(name: str) -> Column:
+    """The digits of an integer that is too long for a number type; null for any other number."""
+    digits = F.from_json("msg_value", f"{name} string", _STRICT)[name]
+    return F.when(digits.rlike(r"^-?[0-9]+\z"), digits)
+
+
 _FIELDS = ("event_time", "event_type", "category_code", "brand", "user_id", "price")
+# Neither texts in single quotes nor NaN are JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WRAPPED = f"array<struct<{', '.join(f'{name}: variant' for name in _FIELDS)}, end: bigint>>"
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

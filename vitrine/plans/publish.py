@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.charts import chart_compaction, invalid_chart_records
 from vitrine.operators.ingest import check_strict, decode_messages, rejected
 from vitrine.session import ensure_reliable_checkpoints
-from vitrine.streaming.ingest import ingest_rows
+from vitrine.streaming.ingest import ingest_rows, ingest_schema
 
 
 def write_chart_topics(records: DataFrame, out_root: str) -> None:
@@ -46,17 +46,31 @@ def publish_restated_charts(records: DataFrame, out_root: str) -> None:
 
 
 def write_ingest(messages: DataFrame, out_root: str, strict: bool = False) -> None:
-    """Decode once and write the ingest table: typed events and quarantine.
-
-    The table has the layout of the stream ingest (partitioned by ``outcome``),
-    so ``typed_events`` and ``quarantine`` read either. A rerun replaces the
-    table, so no offset is written twice and none is skipped. With
-    ``strict`` the job first fails on the first bad message in log order and
-    writes nothing.
+    """Decode once and append to the ingest table: typed events and quarantine.
+
+    Only offsets that the table does not hold yet are written, so captures can
+    be taken in one after the other, in any order and with overlaps, and a
+    rerun adds nothing. The table has the layout of the stream ingest
+    (partitioned by ``outcome``), so ``typed_events`` and ``quarantine`` read
+    either; but a table that a stream keeps is refused, as its readers would
+    not see the new files. With ``strict`` the job first fails on the first bad
+    message in log order and writes nothing.
     """
+    spark = messages.sparkSession
+    if _exists(spark, f"{out_root}/_spark_metadata"):
+        raise ValueError(f"{out_root} is kept by a stream ingest; choose another folder")
+    if _exists(spark, out_root):
+        known = spark.read.schema(ingest_schema()).parquet(out_root).select("log_offset")
+        messages = messages.join(known, "log_offset", "left_anti")
     if strict:
         check_strict(rejected(decode_messages(messages)))
-    ingest_rows(messages).write.mode("overwrite").partitionBy("outcome").parquet(out_root)
+    ingest_rows(messages).write.mode("append").partitionBy("outcome").parquet(out_root)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def merge_chart_table(table: DataFrame, changes: DataFrame) -> DataFrame:

@@ -26,10 +26,11 @@ from vitrine.operators.charts import chart_compaction, chart_series_rows
 from vitrine.session import scratch_path
 from vitrine.sources import read_event_log_stream, read_wire_messages_stream
 from vitrine.sources.event_log import EVENT_COLUMNS
+from vitrine.sources.wire import read_partitioned_messages_stream
 from vitrine.streaming.aggregates import hourly_users_stream, purchase_counts_stream, user_spend_stream
 from vitrine.streaming.app import ALL_VIEWS, DASHBOARD_CHARTS, start_chart
 from vitrine.streaming.changelog import current_values, start_changelog
-from vitrine.streaming.ingest import quarantine, start_ingest, typed_events, typed_events_stream
+from vitrine.streaming.ingest import PARTITIONED, quarantine, start_ingest, typed_events, typed_events_stream
 from vitrine.streaming.sinks import read_batches, read_published
 from vitrine.streaming.windows import current_window_counts, start_window_counts
 
@@ -226,3 +227,12 @@ def stream_top_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _views_rows(_chart_rows(spark, f"{root}/topics", [CATEGORY_VIEWS, BRAND_VIEWS]))
 
 
+def partitioned_ingest(spark: SparkSession, messages_path: str, root: str, max_files_per_trigger: int | None = 256) -> DataFrame:
+    """The typed events below ``root``, after taking in all new files of a partitioned topic.
+
+    Messages are identified by partition and offset. A further call with the
+    same ``root`` takes in only what came since; ``quarantine`` reads the rest.
+    """
+    messages = read_partitioned_messages_stream(spark, messages_path, max_files_per_trigger)
+    _wait(start_ingest(messages, f"{root}/ingest", f"{root}/checkpoint", identity=PARTITIONED))
+    return typed_events(spark, f"{root}/ingest", PARTITIONED)

@@ -18,6 +18,22 @@ WIRE_MESSAGES_SCHEMA = T.StructType(
     ]
 )
 
+# A topic whose partitions each number their own messages from 0.
+PARTITIONED_MESSAGES_SCHEMA = T.StructType(
+    [
+        T.StructField("log_partition", T.IntegerType()),
+        T.StructField("partition_offset", T.LongType()),
+        T.StructField("msg_value", T.StringType()),
+    ]
+)
+
+
+def read_partitioned_messages_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = 256
+) -> DataFrame:
+    """Streaming read of a folder of captured messages, in any order of partitions."""
+    return stream_table(spark, path, PARTITIONED_MESSAGES_SCHEMA, max_files_per_trigger)
+
 
 def wire_messages_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/wire_messages.parquet"
