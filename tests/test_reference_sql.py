@@ -4,7 +4,21 @@ import pytest
 from conftest import data_dir
 from helpers import assert_same, duck, duck_rows, spark_rows
 
-from vitrine.operators import charts, filters, ingest, lateness, no_grace, purchases, spend, trailing, users, windows
+from vitrine.operators import (
+    charts,
+    filters,
+    ingest,
+    interest,
+    lateness,
+    no_grace,
+    purchases,
+    repeats,
+    spend,
+    trailing,
+    users,
+    visits,
+    windows,
+)
 from vitrine.plans import jobs
 
 CASES = [
@@ -38,6 +52,11 @@ CASES = [
     ("late_event_status", jobs.late_event_status_job, lateness.LATE_EVENT_STATUS_SQL),
     ("expired_views", jobs.expired_views_job, lateness.EXPIRED_VIEWS_SQL),
     ("no_grace_window_counts", jobs.no_grace_window_counts_job, no_grace.NO_GRACE_WINDOW_COUNTS_SQL),
+    ("deduplicated_events", jobs.deduplicated_events_job, repeats.DEDUPLICATED_EVENTS_SQL),
+    ("user_sessions", jobs.user_sessions_job, visits.USER_SESSIONS_SQL),
+    ("user_retention", jobs.user_retention_job, visits.USER_RETENTION_SQL),
+    ("purchase_funnel", jobs.purchase_funnel_job, interest.PURCHASE_FUNNEL_SQL),
+    ("viewed_together", jobs.viewed_together_job, interest.VIEWED_TOGETHER_SQL),
     ("chart_quarantine", jobs.chart_quarantine_job, charts.CHART_QUARANTINE_SQL),
     ("normalize_event_time", jobs.normalize_event_time_job, ingest.NORMALIZE_EVENT_TIME_SQL),
     ("ingest_json_events", jobs.ingest_json_events_job, ingest.INGEST_JSON_EVENTS_SQL),

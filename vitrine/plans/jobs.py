@@ -15,12 +15,15 @@ from vitrine.operators import (
     charts,
     filters,
     ingest,
+    interest,
     lateness,
     no_grace,
     purchases,
+    repeats,
     spend,
     trailing,
     users,
+    visits,
     windows,
 )
 from vitrine.sources import event_source, read_chart_changelog, read_event_log, read_wire_messages
@@ -233,6 +236,34 @@ def restate_late_charts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_grace.restate_late_charts(_events(spark, data_dir))
 
 
+# ---------------------------------------------------------------- users' behaviour
+
+
+def deduplicated_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event archive without the repeats of events delivered more than once."""
+    return repeats.deduplicated_events(_events(spark, data_dir))
+
+
+def user_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, half an hour without events apart."""
+    return visits.user_sessions(_events(spark, data_dir))
+
+
+def user_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users first seen on a day come back on each later day."""
+    return visits.user_retention(_events(spark, data_dir))
+
+
+def purchase_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who view, put into the cart and buy, per category and brand."""
+    return interest.purchase_funnel(_events(spark, data_dir))
+
+
+def viewed_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each category and brand, the ten others that share most of its viewers."""
+    return interest.viewed_together(_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- charts
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.charts import chart_compaction, invalid_chart_records
 from vitrine.operators.ingest import check_strict, decode_messages, rejected
+from vitrine.operators.repeats import deduplicated_events
 from vitrine.session import ensure_reliable_checkpoints
+from vitrine.sources.event_log import event_log_path
 from vitrine.streaming.ingest import ingest_rows, ingest_schema
 
 
@@ -67,6 +69,15 @@ def write_ingest(messages: DataFrame, out_root: str, strict: bool = False) -> No
     ingest_rows(messages).write.mode("append").partitionBy("outcome").parquet(out_root)
 
 
+def write_deduplicated_archive(events: DataFrame, out_root: str) -> None:
+    """Write the archive without repeated events as the event table of a new data folder.
+
+    Every query runs on ``out_root`` as on the original folder. An archive that
+    is already there is left alone, and the job fails.
+    """
+    deduplicated_events(events).write.parquet(event_log_path(out_root))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on any file system that Spark reads."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
