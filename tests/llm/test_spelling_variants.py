@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from vitrine.llm.spelling_variants import letter_runs, near_words, spelling_variants
+from vitrine.llm.spelling_variants import count_letter_runs, near_words, spelling_variants
 
 
 def one_edit(a, b):
@@ -43,6 +43,14 @@ def test_forms_and_roots(spark):
 
 
 def test_letter_runs(spark):
-    rows = [(1, "Été ÀB-cd_2x÷ Āz", "w"), (2, None, "w"), (3, "", "w")]
-    got = letter_runs(spark.createDataFrame(rows, "doc_id long, text string, word string")).collect()
-    assert Counter(map(tuple, got)) == Counter([(1, "Été"), (1, "Àb"), (1, "cd"), (1, "x÷"), (1, "z")])
+    rows = [(1, "Été ÀB-cd_2x÷ Āz", "w"), (2, None, "w"), (3, "", "w"), (4, "CD cd", "w")]
+    got = Counter()
+    for r in count_letter_runs(spark.createDataFrame(rows, "doc_id long, text string, word string")).collect():
+        got[r.word] += r.n
+    assert got == {"Été": 1, "Àb": 1, "cd": 3, "x÷": 1, "z": 1}
+
+
+def test_counted_words_weigh_as_their_occurrences(spark):
+    words = spark.createDataFrame([("colour", 3), ("colour", 2), ("colours", 25), ("volume", 4)], "word string, times long")
+    got = {r.word: (r.form, r.n) for r in spelling_variants(words, occurrences="times").collect()}
+    assert got == {"colour": ("colours", 5), "colours": (None, 25)}

@@ -14,6 +14,11 @@ trie, and a walk takes half the levels.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,27 +28,44 @@ from vitrine.llm.tables import stored
 from vitrine.llm.text_arrays import mix, prefix_hashes
 from vitrine.session import ensure_reliable_checkpoints
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Lower-case Latin letters in UTF-8; U+00C0 to U+00FF are two bytes, the first of them 0xC3.
+LETTER_RUN = re.compile(rb"(?:[a-z]+|\xC3[\x80-\xBF])+")
+# Different words that a task counts before it passes them on.
+COUNTED_WORDS = 500_000
 # Longer words are compared by hashes, so the number of levels does not grow with the data.
-LONGEST_WALK = 64
-LEVEL_LETTERS = 4
+LONGEST_WALK = 40
+LEVEL_LETTERS = 8
 LEVELS_PER_STEP = 4
 _END = "."
 
 
-def letter_runs(documents: DataFrame) -> DataFrame:
-    """One row per longest run of Latin letters (A-Z, a-z, U+00C0 to U+00FF) in ``text``, as ``word``.
+def letter_bytes(text: str | None) -> bytes:
+    """The UTF-8 bytes in which ``LETTER_RUN`` finds runs; only A-Z are lower-cased."""
+    return (text or "").encode().lower()
+
+
+def count_letter_runs(documents: DataFrame) -> DataFrame:
+    """``(word, n)``: the longest runs of Latin letters (A-Z, a-z, U+00C0 to U+00FF) in ``text``, with A-Z in lower case.
 
-    Only A-Z are lower-cased. Other columns are kept, but for one named
-    ``word``. A null text has no runs.
+    Each task counts what it reads, so a word comes back once or a few times
+    from each task. A null text has no runs; other columns are ignored.
     """
-    runs = F.regexp_extract_all("text", F.lit(r"[A-Za-zÀ-ÿ]+"), F.lit(0))
-    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in ("text", "word")]
-    run = F.col("word")
-    # Most words are in lower case already, which is cheaper to see than to bring about.
-    return documents.select(*kept, F.explode(runs).alias("word")).withColumn(
-        "word", F.when(F.lower(run) == run, run).otherwise(F.translate(run, UPPER, LOWER))
-    )
+
+    def counted(found: Counter) -> pa.RecordBatch:
+        words = pa.array(found, pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays([words, pa.array(found.values(), pa.int64())], names=["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                found.update(map(itemgetter(0), LETTER_RUN.finditer(letter_bytes(text.as_py()))))
+                if len(found) > COUNTED_WORDS:
+                    yield counted(found)
+                    found = Counter()
+        yield counted(found)
+
+    return documents.select("text").mapInArrow(count, "word string, n long")
 
 
 def _piece(text: Column, position: Column, letters: int) -> Column:
@@ -51,6 +73,11 @@ def _piece(text: Column, position: Column, letters: int) -> Column:
     return F.rpad(F.substring(text, position + 1, F.lit(letters)), letters, _END)
 
 
+def _by_hash(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with a hash of the columns to join by, which sorts faster than long texts that begin alike."""
+    return df.withColumn("hash", F.xxhash64(*columns))
+
+
 def _walk(words: DataFrame, least_letters: int, longest: int) -> DataFrame:
     """``(text, near)`` for the words (text, own) that become others, one edit apart, after their first ``own`` letters.
 
@@ -69,7 +96,7 @@ def _walk(words: DataFrame, least_letters: int, longest: int) -> DataFrame:
     child = F.when(position + LEVEL_LETTERS > F.length(text), end).otherwise(F.concat(node, piece))
     edges = edges.select("node", "piece", child.alias("child")).distinct()
     loops = words.select(end.alias("node"), F.lit(_END * LEVEL_LETTERS).alias("piece"), end.alias("child"))
-    edges = stored(edges.unionAll(loops), "trie_edges")
+    edges = stored(_by_hash(edges.unionAll(loops), "node", "piece"), "trie_edges")
 
     path = words.select("text", F.explode(F.sequence("own", F.length(text) - 1)).alias("position"))
     path = path.select("text", "position", passed.alias("node"))
@@ -78,8 +105,8 @@ def _walk(words: DataFrame, least_letters: int, longest: int) -> DataFrame:
         "node", F.substring(piece, 1, 1).alias("letter"), F.substring(piece, 2, LEVEL_LETTERS).alias("rest"), "child"
     )
     replaced = (
-        path.withColumn("rest", _piece(text, position + 1, LEVEL_LETTERS - 1))
-        .join(others, ["node", "rest"])
+        _by_hash(path.withColumn("rest", _piece(text, position + 1, LEVEL_LETTERS - 1)), "node", "rest")
+        .join(_by_hash(others, "node", "rest"), ["hash", "node", "rest"])
         .where(F.col("letter") > _piece(text, position, 1))
         .select("text", (position + LEVEL_LETTERS).alias("position"), F.col("child").alias("node"))
     )
@@ -89,8 +116,8 @@ def _walk(words: DataFrame, least_letters: int, longest: int) -> DataFrame:
     # The longest word has half its letters to go, and the end mark.
     for level in range(1, -(-(longest - longest // 2 + 1) // LEVEL_LETTERS) + 1):
         states = (
-            states.withColumn("piece", _piece(text, position, LEVEL_LETTERS))
-            .join(edges, ["node", "piece"])
+            _by_hash(states.withColumn("piece", _piece(text, position, LEVEL_LETTERS)), "node", "piece")
+            .join(edges, ["hash", "node", "piece"])
             .select("text", (position + LEVEL_LETTERS).alias("position"), F.col("child").alias("node"))
         )
         if level % LEVELS_PER_STEP == 0:
@@ -160,12 +187,19 @@ def near_words(words: DataFrame, least_letters: int, longest_walk: int = LONGEST
     near = ahead.unionAll(back).toDF("word", "near")
     if longest > longest_walk:
         near = near.unionAll(_near_by_sides(words.where(F.length("word") >= longest_walk)))
-    return near.unionAll(near.select("near", "word")).distinct()
+    # Both ways from each row: a union would walk twice.
+    both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
+    return near.select(F.inline(both)).distinct()
 
 
-def spelling_variants(words: DataFrame, least_letters: int = 6, least_count: int = 5, ratio: int = 5) -> DataFrame:
+def spelling_variants(
+    words: DataFrame, least_letters: int = 6, least_count: int = 5, ratio: int = 5, occurrences: str | None = None
+) -> DataFrame:
     """The common form of each word, from ``words`` with one row per occurrence of ``word``.
 
+    If the rows are counted already, in part or in full, ``occurrences`` names
+    the column with their numbers.
+
     Words of ``least_letters`` or more that occur ``least_count`` times or more
     take part. A word's ``form`` is its most frequent near word (ties: the
     first in code-point order) if that is at least ``ratio`` times as frequent,
@@ -176,7 +210,7 @@ def spelling_variants(words: DataFrame, least_letters: int = 6, least_count: int
     """
     if least_letters < 2 or ratio < 2:
         raise ValueError("words need two letters or more, and forms must be more frequent")
-    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counted = words.groupBy("word").agg(F.sum(F.col(occurrences) if occurrences else F.lit(1)).alias("n"))
     # Short words leave after the counts are stored: a filter by length before would work out every word twice.
     counted = stored(counted.where(F.col("n") >= least_count), "word_counts").where(F.length("word") >= least_letters)
     near = near_words(counted.select("word"), least_letters).join(
