@@ -11,6 +11,9 @@ tells which of their strings recur.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -69,12 +72,56 @@ def anchor_runs(texts: Texts) -> tuple[np.ndarray, ...]:
     return text, cores[anchor].view(np.int64), content.view(np.int64), first - start, last - start, anchor - start
 
 
+def _most_in_common(contexts: list[bytes]) -> list[int]:
+    """For each context the longest beginning that it shares with another one: a neighbour's, in sorted order."""
+    most = [0] * len(contexts)
+    order = sorted(range(len(contexts)), key=contexts.__getitem__)
+    for i, j in pairwise(order):
+        shared = len(commonprefix((contexts[i], contexts[j])))
+        most[i], most[j] = max(most[i], shared), max(most[j], shared)
+    return most
+
+
+def possible_strings(runs: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int]]:
+    """For each run ``(core, anchor, strings, bytes)`` the first and last start of strings that may recur.
+
+    A string can only recur in another run of its core that agrees with it on
+    both sides of the core. No string that does is left out; the last start
+    comes before the first if there is none.
+    """
+    by_core = defaultdict(list)
+    for k, run in enumerate(runs):
+        by_core[run[0]].append(k)
+    out = [(0, -1)] * len(runs)
+    for own in by_core.values():
+        before = _most_in_common([runs[k][3][: runs[k][1]][::-1] for k in own])
+        after = _most_in_common([runs[k][3][runs[k][1] + CORE :] for k in own])
+        for k, left, right in zip(own, before, after, strict=True):
+            _, anchor, strings, _ = runs[k]
+            out[k] = max(0, anchor - left), min(strings - 1, anchor + CORE + right - LENGTH)
+    return out
+
+
 def recurring_starts(runs: list[tuple[int, int, int, bytes]]) -> list[list[int]]:
     """For each run ``(core, anchor, strings, bytes)`` the starts of strings that another place has too.
 
-    The runs are suffix-sorted as one text, in which a core is one symbol;
-    equal strings are neighbours in that order.
+    What cannot recur is cut off first. The rest of the runs is suffix-sorted as
+    one text, in which a core is one symbol; equal strings are neighbours in
+    that order.
     """
+    out: list[list[int]] = [[] for _ in runs]
+    kept = [(k, first, last) for k, (first, last) in enumerate(possible_strings(runs)) if first <= last]
+    cut = []
+    for k, first, last in kept:
+        core, anchor, _, data = runs[k]
+        cut.append((core, anchor - first, last - first + 1, data[first : last + LENGTH]))
+    for (k, first, _), starts in zip(kept, _equal_neighbours(cut), strict=True):
+        out[k] = [first + i for i in starts]
+    return out
+
+
+def _equal_neighbours(runs: list[tuple[int, int, int, bytes]]) -> list[list[int]]:
+    """As ``recurring_starts``, by suffix sorting alone."""
     symbols: dict[int, int] = {}
     joined: list[int] = []
     owner: list[tuple[int, int] | None] = []
