@@ -4,13 +4,22 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components, lowest_roots
 from vitrine.llm.decontamination import benchmark_matches, without_benchmark
 from vitrine.llm.hilbert_shards import hilbert_index, hilbert_shards, named_cell
-from vitrine.llm.jaccard_join import Similarity, _shared_signatures, jaccard_components, without_near_copies
+from vitrine.llm.jaccard_join import (
+    COUNT_CELLS,
+    Similarity,
+    _shared_signatures,
+    _shingle_rarity,
+    jaccard_components,
+    shingle_sets,
+    without_near_copies,
+)
 from vitrine.llm.language import identify_language, train_language_model
 from vitrine.llm.line_dedup import remove_repeated_lines
 from vitrine.llm.personal_data import EntityField, find_personal_data, marked_tokens, pattern_spans, train_entity_field
@@ -84,6 +93,17 @@ def test_linked_sets_share_a_signature(percent, known):
                     assert len(np.intersect1d(similar.signatures(a, frequent), similar.signatures(b, frequent)))
 
 
+def test_shingles_of_all_documents_are_counted(spark):
+    rows = spark.range(6000).select(
+        F.concat(F.lit("same "), F.when(F.col("id") % 2 == 0, "even").otherwise(F.col("id").cast("string"))).alias("text")
+    )
+    rarity = _shingle_rarity(rows.repartition(3), Similarity(1, 80))
+    same, even, one = (s[0] % COUNT_CELLS for s in shingle_sets(pa.array(["same", "even", "5999"]), 1))
+    assert (rarity[same], rarity[even]) == (1, 8)
+    # Alone in its cell, or with very few others.
+    assert rarity[one] > 80
+
+
 def test_equal_signatures_connect_across_tasks(spark):
     described = [(node, [7, node % 10 + 100, node + 1000]) for node in range(3000)] + [(5000, [8]), (None, [])]
     described = spark.createDataFrame(described, "node long, signatures array<long>").repartition(3)

@@ -28,9 +28,9 @@ BLOCK_NODES = 256
 # Sizes are classed by powers of this; sets of neighbouring classes can still be similar.
 _CLASS_RATIO = 1.5
 _SPARE_PARTS = 2
-SAMPLE_ROWS = 4000
-FREQUENT_ROWS = 8
-MOST_FREQUENT = 100_000
+# Shingles are counted in so many cells, which tasks send in parts.
+COUNT_CELLS = 1 << 20
+COUNT_PARTS = 256
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -61,22 +61,24 @@ class Similarity:
         shared = len(np.intersect1d(a, b, assume_unique=True))
         return 100 * shared >= self.percent * (len(a) + len(b) - shared)
 
-    def signatures(self, shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    def signatures(self, shingles: np.ndarray, rarity: np.ndarray) -> np.ndarray:
         """Values of which linked, unequal sets share at least one.
 
         A set of n shingles differs from a linked one of at most m in at most
         d = (n + m) (100 - percent) / (100 + percent) shingles, each of which
-        spoils one part. So more than d parts with shingles are enough to share
-        one. Parts of passages that many documents have tell little: the
-        ``frequent`` shingles (sorted, any will do) are left out first, and
-        sets of which too little remains get signatures of all shingles too.
+        spoils one part. So of any d + 1 parts one is equal in both sets. Each
+        set gives its d + 1 rarest parts: of these, the rarest that both sets
+        have is among the other set's rarest as well. How rare a part is
+        follows from ``rarity``, a number for each cell of shingles. Any
+        numbers will do, but good ones keep sets apart that are not linked.
         """
         size = len(shingles)
         if not size:
             return shingles
         most_linked = 100 * size // self.percent
-        at = np.searchsorted(frequent, shingles)
-        rare = shingles[np.append(frequent, np.uint64(0))[at] != shingles] if len(frequent) else shingles
+        rare = rarity[shingles % np.uint64(len(rarity))] if len(rarity) else np.ones(size, dtype=np.uint64)
+        rare_sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(rare, dtype=np.uint64)])
+        sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(shingles))])
         out = []
         for level in range(_size_class(size), _size_class(most_linked) + 1):
             most = int(_CLASS_RATIO ** (level + 1))
@@ -84,18 +86,21 @@ class Similarity:
             if not apart:
                 continue
             own_apart = (size + min(most, most_linked)) * (100 - self.percent) // (100 + self.percent)
-            for way, (kept, finer) in enumerate([(rare, 108), (rare, 150), (shingles, 108)]):
+            for way, finer in enumerate([108, 150, 250]):
                 parts = apart * finer // 100 + 1 + _SPARE_PARTS
-                sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(kept))])
                 # Sorted hashes fall into the parts in order.
-                places = ((kept >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+                places = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
                 borders = np.searchsorted(places, np.arange(parts + 1, dtype=np.uint64))
                 kind = mix(np.array([3 * level + way + 1], dtype=np.uint64))
                 values = mix(sums[borders[1:]] - sums[borders[:-1]] + np.arange(parts, dtype=np.uint64) * kind)
                 filled = borders[1:] > borders[:-1]
                 enough = filled.sum() > own_apart
                 # Without enough filled parts in any way, the last one counts empty parts as well.
-                out.append(values if way == 2 and not enough else values[filled])
+                if enough or way < 2:
+                    weights = (rare_sums[borders[1:]] - rare_sums[borders[:-1]])[filled]
+                    values = values[filled]
+                    values = values[np.lexsort((values, weights))[::-1][: own_apart + 1]]
+                out.append(values)
                 if enough:
                     break
         return np.concatenate(out) if out else shingles[:0]
@@ -157,42 +162,54 @@ def _links_in_blocks(placed: DataFrame, texts: DataFrame, similar: Similarity) -
     return placed.join(texts, "node").groupBy("block").applyInArrow(link, "a long, b long").where("a <> b")
 
 
-def _frequent_shingles(documents: DataFrame, similar: Similarity) -> np.ndarray:
-    """Sorted shingles of at least ``FREQUENT_ROWS`` of about ``SAMPLE_ROWS`` documents, ``MOST_FREQUENT`` at most.
+def _shingle_rarity(documents: DataFrame, similar: Similarity) -> np.ndarray:
+    """For each of ``COUNT_CELLS`` cells of shingles, how rare they are in all ``documents``: 8 for each halving.
 
-    They make signatures more selective; no result depends on which they are.
+    Every task counts its own documents' shingles; only sums of these counts are moved.
     """
+    size = COUNT_CELLS // COUNT_PARTS
 
-    def shingles(column: pa.Array) -> pa.Array:
-        sets = [s.view(np.int64) for s in shingle_sets(column, similar.words)]
-        offsets = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
-        values = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets) if sets else [], pa.int64()))
-        return pa.StructArray.from_arrays([values], names=["shingles"])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_CELLS, dtype=np.int64)
+        for batch in batches:
+            for own in shingle_sets(batch["text"], similar.words):
+                np.add.at(counts, own % np.uint64(COUNT_CELLS), 1)
+        if counts.any():
+            # The bytes of equal weight stand together, which compresses well.
+            rows = [np.ascontiguousarray(c.view(np.uint8).reshape(-1, 8).T).tobytes() for c in counts.reshape(-1, size)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(COUNT_PARTS), pa.int32()), pa.array(rows)], ["part", "counts"])
 
-    share = min(1.0, SAMPLE_ROWS / max(1, documents.count()))
-    sample = documents.select("text").sample(share, seed=1)
-    found = sample.select(F.explode(struct_udf(shingles, "struct<shingles:array<long>>")("text")["shingles"]).alias("s"))
-    counts = found.groupBy("s").count().where(F.col("count") >= FREQUENT_ROWS)
-    top = counts.orderBy(F.desc("count"), "s").limit(MOST_FREQUENT).select("s").toPandas()
-    return np.sort(top["s"].to_numpy(dtype=np.int64).view(np.uint64))
+    def rarity(table: pa.Table) -> pa.Table:
+        total = np.zeros(size, dtype=np.int64)
+        for counts in table["counts"]:
+            total += np.ascontiguousarray(np.frombuffer(counts.as_py(), np.uint8).reshape(8, -1).T).view(np.int64)[:, 0]
+        rare = np.clip(8 * np.log2((rows + 1) / np.maximum(total, 1)), 1, 255).astype(np.uint8)
+        return pa.table({"part": table["part"][:1], "rarity": pa.array([rare.tobytes()], pa.binary())})
+
+    rows = documents.count()
+    counted = documents.select("text").mapInArrow(count, "part int, counts binary")
+    found = counted.groupBy("part").applyInArrow(rarity, "part int, rarity binary").collect()
+    return np.frombuffer(b"".join(bytes(r.rarity) for r in sorted(found)), dtype=np.uint8)
+
+
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    offsets = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(rows).view(np.int64) if rows else [], pa.int64()))
 
 
 def _described(documents: DataFrame, similar: Similarity) -> DataFrame:
     """``(doc_id, row, n_shingles, node, signatures)``, checkpointed; ``row`` is a hash of id and text."""
     fields = ["n_shingles", "node", "signatures"]
-    frequent = _frequent_shingles(documents, similar)
+    rarity = _shingle_rarity(documents, similar)
 
     def describe(column: pa.Array) -> pa.Array:
         sets = shingle_sets(column, similar.words)
         # Equal sets have equal sums. An empty set is no node.
         sums = mix(np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)).view(np.int64)
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
-        found = [similar.signatures(s, frequent).view(np.int64) for s in sets]
-        offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-        signatures = pa.array(np.concatenate(found) if found else [], pa.int64())
+        found = _lists([similar.signatures(s, rarity) for s in sets])
         return pa.StructArray.from_arrays(
-            [pa.array(sizes), pa.array(sums, mask=sizes == 0), pa.ListArray.from_arrays(offsets, signatures)],
-            names=fields,
+            [pa.array(sizes), pa.array(sums, mask=sizes == 0), found], names=fields
         )
 
     kind = "struct<n_shingles:long,node:long,signatures:array<long>>"
@@ -279,7 +296,7 @@ def _shared_of_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _shared_signatures(described: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(a, b)``, edges that connect all nodes with an equal signature, and ``(signature, node)`` of these.
+    """``(signature, a, b)``, edges that connect all nodes with an equal signature, and ``(signature, node)`` of these.
 
     One shuffle sorts by signature and node, so a signature with very many
     nodes is spread over tasks, whose ends are then linked.
@@ -289,8 +306,8 @@ def _shared_signatures(described: DataFrame) -> tuple[DataFrame, DataFrame]:
     in_order = signed.repartitionByRange("signature", "node").sortWithinPartitions("signature", "node")
     shared = stored(in_order.mapInArrow(_shared_of_sorted, "signature long, node long, first long"), "signatures")
     ends = shared.where("node = first").select("signature", F.col("node").alias("a"))
-    across = ends.join(ends.groupBy("signature").agg(F.min("a").alias("b")), "signature").select("a", "b")
-    edges = shared.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    across = ends.join(ends.groupBy("signature").agg(F.min("a").alias("b")), "signature")
+    edges = shared.where("node <> first").select("signature", F.col("node").alias("a"), F.col("first").alias("b"))
     firsts = shared.select("signature", F.col("first").alias("node"))
     return edges.unionAll(across), shared.select("signature", "node").unionAll(firsts).distinct()
 
