@@ -16,7 +16,7 @@ from vitrine.llm.jaccard_join import without_near_copies
 from vitrine.llm.line_dedup import remove_repeated_lines
 from vitrine.llm.piece_codec import decode_pieces, encode_pieces, read_model
 from vitrine.llm.quality import judge_quality, train_quality_model
-from vitrine.session import scratch_path
+from vitrine.session import scratch_path, small_batches
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -65,7 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``; each result is written and read again by the next stage."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = scratch_path(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    with small_batches(spark):
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -16,8 +16,10 @@ from vitrine.llm.jaccard_join import (
     Similarity,
     _shared_signatures,
     _shingle_rarity,
+    _without_unlike,
     jaccard_components,
     shingle_sets,
+    sketch,
     without_near_copies,
 )
 from vitrine.llm.language import identify_language, train_language_model
@@ -28,6 +30,7 @@ from vitrine.llm.repeated_bytes import remove_repeated_bytes
 from vitrine.llm.suffix_order import suffix_array
 from vitrine.llm.text_arrays import Texts
 from vitrine.llm.url_rules import DEFAULT_RULES, judge_urls
+from vitrine.session import small_batches
 
 SCHEMA = "doc_id long, text string"
 
@@ -70,6 +73,15 @@ def test_near_copies_form_components(corpus):
     assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in found) == expected
 
 
+def test_workers_get_small_batches_for_a_while(spark):
+    rows = spark.range(0, 3000, 1, 1)
+    size = F.arrow_udf(lambda ids: pa.array([len(ids)] * len(ids), pa.int64()), "long")
+    most = rows.select(size("id").alias("n")).agg(F.max("n"))
+    with small_batches(spark, 100):
+        assert rows.select(size("id").alias("n")).agg(F.max("n")).first()[0] == 100
+    assert most.first()[0] == 3000
+
+
 def test_one_near_copy_stays(corpus):
     kept = {r.doc_id for r in without_near_copies(corpus[1]).collect()}
     assert {0, 1, 3} <= kept
@@ -104,6 +116,19 @@ def test_shingles_of_all_documents_are_counted(spark):
     assert rarity[one] > 80
 
 
+def test_pairs_unlike_by_their_sketches_are_left_out(spark):
+    rng = np.random.default_rng(4)
+    similar = Similarity(5, 80)
+    whole = np.unique(rng.integers(0, 2**64, 1200, dtype=np.uint64))
+    sets = [whole[:300], whole[20:300], whole[:360], whole[200:500], whole[290:1200]]
+    rows = [(i, len(s), [int(x) for x in sketch(s).view(np.int64)], [7, 8 + i // 3]) for i, s in enumerate(sets)]
+    described = spark.createDataFrame(rows, "node long, n_shingles long, sketch array<long>, signatures array<long>")
+    edges, signed = _without_unlike(*_shared_signatures(described), described, similar)
+    linked = {(i, j) for j in range(5) for i in range(j) if similar.links(sets[i], sets[j])}
+    assert {(r.a, r.b) for r in edges.collect()} == linked == {(0, 1), (0, 2)}
+    assert {r.node for r in signed.collect()} == {0, 1, 2}
+
+
 def test_equal_signatures_connect_across_tasks(spark):
     described = [(node, [7, node % 10 + 100, node + 1000]) for node in range(3000)] + [(5000, [8]), (None, [])]
     described = spark.createDataFrame(described, "node long, signatures array<long>").repartition(3)

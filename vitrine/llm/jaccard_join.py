@@ -2,9 +2,11 @@
 
 Equal shingle sets form one node. Candidates come from signatures: the hashed
 shingle space is cut into so many parts that two similar sets, which differ in
-few shingles, must agree entirely on at least one part. Nodes connected by equal
-signatures are brought together in blocks of bounded size, and inside a block a
-token-group matrix decides what is compared: sets are put in groups of similar
+few shingles, must agree entirely on at least one part. Pairs that only share a
+signature few nodes have are checked by small sketches of their sets, which rule
+out most of them without moving a text. Nodes connected by what is left are
+brought together in blocks of bounded size, and inside a block a token-group
+matrix decides what is compared: sets are put in groups of similar
 ones, each group stores the union of its shingles, and a set is compared with a
 group's members only if its overlap with that union allows a link.
 """
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.tables import matching, stored
+from vitrine.llm.tables import BROADCAST_KEYS, matching, stored
 from vitrine.llm.text_arrays import mix, struct_udf, text_slices, windows, with_fields
 from vitrine.session import ensure_reliable_checkpoints
 
@@ -31,6 +33,8 @@ _SPARE_PARTS = 2
 # Shingles are counted in so many cells, which tasks send in parts.
 COUNT_CELLS = 1 << 20
 COUNT_PARTS = 256
+# The nodes of a signature that has no more than these are checked pair by pair.
+FEW_NODES = 8
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -105,6 +109,28 @@ class Similarity:
                     break
         return np.concatenate(out) if out else shingles[:0]
 
+    def may_link(self, sizes_a: np.ndarray, a: np.ndarray, sizes_b: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether pairs of sets of these sizes can link, by their sketches, a row each.
+
+        Every shingle that one set alone has changes one bit, so at least as
+        many shingles differ as bits do. The longer sketch is folded first.
+        """
+        while a.shape[1] > b.shape[1]:
+            a = a[:, : a.shape[1] // 2] ^ a[:, a.shape[1] // 2 :]
+        while b.shape[1] > a.shape[1]:
+            b = b[:, : b.shape[1] // 2] ^ b[:, b.shape[1] // 2 :]
+        differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+        differ = np.maximum(differ, np.abs(sizes_a - sizes_b))
+        return differ * (100 + self.percent) <= (sizes_a + sizes_b) * (100 - self.percent)
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each cell of shingles, set if their number is odd; 64-bit words, about a bit for each shingle."""
+    words = 1 << max(0, (len(shingles) - 1).bit_length() - 6)
+    out = np.zeros(words, dtype=np.uint64)
+    np.bitwise_xor.at(out, shingles % np.uint64(words), np.uint64(1) << (shingles >> np.uint64(58)))
+    return out
+
 
 def _size_class(size: int) -> int:
     """The class c with ratio^c <= size <= int(ratio^(c + 1)), the lowest if several."""
@@ -170,19 +196,19 @@ def _shingle_rarity(documents: DataFrame, similar: Similarity) -> np.ndarray:
     size = COUNT_CELLS // COUNT_PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNT_CELLS, dtype=np.int64)
+        counts = np.zeros(COUNT_CELLS, dtype=np.int32)
         for batch in batches:
             for own in shingle_sets(batch["text"], similar.words):
                 np.add.at(counts, own % np.uint64(COUNT_CELLS), 1)
         if counts.any():
             # The bytes of equal weight stand together, which compresses well.
-            rows = [np.ascontiguousarray(c.view(np.uint8).reshape(-1, 8).T).tobytes() for c in counts.reshape(-1, size)]
+            rows = [np.ascontiguousarray(c.view(np.uint8).reshape(-1, 4).T).tobytes() for c in counts.reshape(-1, size)]
             yield pa.RecordBatch.from_arrays([pa.array(range(COUNT_PARTS), pa.int32()), pa.array(rows)], ["part", "counts"])
 
     def rarity(table: pa.Table) -> pa.Table:
         total = np.zeros(size, dtype=np.int64)
         for counts in table["counts"]:
-            total += np.ascontiguousarray(np.frombuffer(counts.as_py(), np.uint8).reshape(8, -1).T).view(np.int64)[:, 0]
+            total += np.ascontiguousarray(np.frombuffer(counts.as_py(), np.uint8).reshape(4, -1).T).view(np.int32)[:, 0]
         rare = np.clip(8 * np.log2((rows + 1) / np.maximum(total, 1)), 1, 255).astype(np.uint8)
         return pa.table({"part": table["part"][:1], "rarity": pa.array([rare.tobytes()], pa.binary())})
 
@@ -198,8 +224,8 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def _described(documents: DataFrame, similar: Similarity) -> DataFrame:
-    """``(doc_id, row, n_shingles, node, signatures)``, checkpointed; ``row`` is a hash of id and text."""
-    fields = ["n_shingles", "node", "signatures"]
+    """``(doc_id, row, n_shingles, node, signatures, sketch)``, checkpointed; ``row`` is a hash of id and text."""
+    fields = ["n_shingles", "node", "signatures", "sketch"]
     rarity = _shingle_rarity(documents, similar)
 
     def describe(column: pa.Array) -> pa.Array:
@@ -209,10 +235,10 @@ def _described(documents: DataFrame, similar: Similarity) -> DataFrame:
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
         found = _lists([similar.signatures(s, rarity) for s in sets])
         return pa.StructArray.from_arrays(
-            [pa.array(sizes), pa.array(sums, mask=sizes == 0), found], names=fields
+            [pa.array(sizes), pa.array(sums, mask=sizes == 0), found, _lists([sketch(s) for s in sets])], names=fields
         )
 
-    kind = "struct<n_shingles:long,node:long,signatures:array<long>>"
+    kind = "struct<n_shingles:long,node:long,signatures:array<long>,sketch:array<long>>"
     rows = documents.select("doc_id", _row().alias("row"), "text")
     return with_fields(rows, struct_udf(describe, kind)("text"), fields).drop("text").checkpoint()
 
@@ -312,10 +338,43 @@ def _shared_signatures(described: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edges.unionAll(across), shared.select("signature", "node").unionAll(firsts).distinct()
 
 
+def _without_unlike(
+    edges: DataFrame, signed: DataFrame, described: DataFrame, similar: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The results of ``_shared_signatures`` without pairs that cannot link.
+
+    A signature of few nodes is replaced by one for each pair of them that
+    their sketches leave possible.
+    """
+
+    def possible(sizes_a: pa.Array, a: pa.Array, sizes_b: pa.Array, b: pa.Array) -> pa.Array:
+        out = np.zeros(len(a), dtype=bool)
+        lengths = np.stack([x.value_lengths().to_numpy(zero_copy_only=False) for x in (a, b)], axis=1)
+        for own in np.unique(lengths, axis=0):
+            rows = np.flatnonzero((lengths == own).all(axis=1))
+            words = [x.take(pa.array(rows)).flatten().to_numpy().view(np.uint64).reshape(len(rows), -1) for x in (a, b)]
+            out[rows] = similar.may_link(sizes_a.to_numpy()[rows], words[0], sizes_b.to_numpy()[rows], words[1])
+        return pa.array(out)
+
+    few = signed.groupBy("signature").count().where(F.col("count") <= FEW_NODES).select("signature").checkpoint()
+    members = signed.join(few, "signature")
+    pairs = members.toDF("signature", "a").join(members.toDF("signature", "b"), "signature").where("a < b")
+    sketches = described.where("node is not null").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    pairs = pairs.select("a", "b").distinct().join(sketches.toDF("a", "size_a", "sketch_a"), "a")
+    pairs = pairs.join(sketches.toDF("b", "size_b", "sketch_b"), "b")
+    test = F.arrow_udf(possible, "boolean")("size_a", "sketch_a", "size_b", "sketch_b")
+    pairs = pairs.where(test).select(F.xxhash64("a", "b").alias("signature"), "a", "b").checkpoint()
+    ends = pairs.select("signature", F.explode(F.array("a", "b")).alias("node"))
+    return (
+        edges.join(few, "signature", "left_anti").unionByName(pairs),
+        signed.join(few, "signature", "left_anti").unionAll(ends),
+    )
+
+
 def _linked_nodes(documents: DataFrame, described: DataFrame, similar: Similarity) -> DataFrame:
     """``(node, component)`` for the nodes that have a link."""
     # Candidate groups: nodes connected by equal signatures.
-    edges, signed = _shared_signatures(described)
+    edges, signed = _without_unlike(*_shared_signatures(described), described, similar)
     groups = connected_components(edges)
 
     # One text for each node that has a candidate.
@@ -377,6 +436,18 @@ def without_near_copies(documents: DataFrame, words: int = 5, percent: int = 80)
     are copies, of which one stays.
     """
     found = _components(documents, Similarity(words, percent))
-    first = found.where("component is not null").groupBy("component").agg(F.min_by("row", F.struct("doc_id", "row")))
-    kept = first.toDF("component", "_row").select("_row").unionAll(found.where("component is null").select("row"))
-    return documents.withColumn("_row", _row()).join(kept.distinct(), "_row").dropDuplicates(["_row"]).drop("_row")
+    first = found.where("component is not null").groupBy("component").agg(
+        F.min_by("row", F.struct("doc_id", "row")).alias("first")
+    )
+    stays = F.col("component").isNull() | (F.col("row") == F.col("first"))
+    rows = found.join(first, "component", "left").groupBy(F.col("row").alias("_row"))
+    # Most documents have no copy, and need no shuffle.
+    copies = rows.agg(F.max(stays).alias("_stays"), F.count(F.lit(1)).alias("_rows")).where("not _stays or _rows > 1")
+    copies = stored(copies.drop("_rows"), "copies")
+    marked = documents.withColumn("_row", _row())
+    if copies.count() > BROADCAST_KEYS:
+        others = marked.join(copies, "_row", "left_anti")
+    else:
+        others = marked.join(F.broadcast(copies), "_row", "left_anti")
+    chosen = matching(marked, copies.where("_stays"), "_row").drop("_stays").dropDuplicates(["_row"])
+    return others.unionByName(chosen).drop("_row")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/vitrine/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 250) -> Iterator[None]:
+    """Within this block, Python workers get at most ``rows`` rows at a time.
+
+    Documents are long rows: Spark's default of 10,000 takes tens of megabytes
+    for each copy of a batch, in the workers and in the executor.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if not 0 < int(before) <= rows:
+        spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 # Settings for large batch and streaming runs. Adaptive execution coalesces
 # small shuffle partitions, splits skewed join partitions and turns joins
 # against small measured sides into broadcasts at run time; RocksDB keeps
