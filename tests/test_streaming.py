@@ -165,6 +165,17 @@ def test_window_stream_equals_batch_on_time_ordered_input(spark, scratch, folder
     )
 
 
+def test_a_replay_of_many_days_keeps_only_open_windows_by_day(spark, scratch):
+    out = os.path.join(scratch, "out")
+    stream = read_event_log_stream(spark, data_dir("sf0.001"))
+    start_window_counts(stream, ["brand"], f"{out}/counts", f"{out}/ckpt").awaitTermination()
+    days = [name for name in os.listdir(f"{out}/counts/batch_id=0") if name.startswith("window_day=")]
+    assert len(days) <= 3
+    archive = read_event_log(spark, data_dir("sf0.001"))
+    counts = current_window_counts(spark, f"{out}/counts").drop("dimension")
+    assert_same(spark_rows(counts), spark_rows(windows.brand_window_counts(archive)), "brand")
+
+
 def test_late_and_expired_views_follow_the_no_grace_rule(spark, scratch):
     batches = [
         [("10:00", "view", None, "A", "u", 1)],

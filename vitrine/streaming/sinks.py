@@ -44,13 +44,15 @@ RECORD_SCHEMA = T.StructType(
 
 def publish_records(records: DataFrame, topics_root: str, batch_id: int, topics) -> None:
     """Write chart records ``(topic, record_key, record_value)``, one folder per topic."""
-    records = records.persist()
+    if len(topics) > 1:
+        records = records.persist()
     try:
         for topic in topics:
             rows = records.where(F.col("topic") == topic).select("record_key", "record_value")
             write_batch(rows, f"{topics_root.rstrip('/')}/{topic}", batch_id)
     finally:
-        records.unpersist()
+        if len(topics) > 1:
+            records.unpersist()
 
 
 def read_published(spark: SparkSession, topics_root: str, topics) -> DataFrame:

@@ -1,16 +1,13 @@
 """Per-key state functions that run in Python workers.
 
-This module imports only numpy and pandas and is pickled by value, so
-executors run it without the package being installed there.
+This module imports only pandas and is pickled by value, so executors run it
+without the package being installed there.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 
-_EMPTY = np.array([], dtype=np.int64)
-
 
 def bucket_moves(buckets):
     """State function: a user's purchase count so far; emits a move between buckets.
@@ -34,91 +31,3 @@ def bucket_moves(buckets):
             yield pd.DataFrame({"from_position": [old], "to_position": [new]})
 
     return update
-
-
-def changed_windows(labels, ts, cs, new_t, stream_time, d, own=None):
-    """Windows of one key that contain a new point, with their counts.
-
-    ``labels`` maps output column names to the series' constant values (its
-    dimension and key). ``ts``/``cs`` are the kept points and counts,
-    ``new_t`` the batch's points. Returns the merged points and counts and
-    the changed windows that are still open at ``stream_time``. With ``own = (lo, hi)`` only
-    windows defined by a point in ``[lo, hi]`` are returned; the other
-    points are copies that make those windows' counts complete.
-    """
-    points, where = np.unique(np.concatenate([ts, new_t]), return_inverse=True)
-    weights = np.concatenate([cs, np.ones(len(new_t), dtype=np.int64)])
-    counts = np.bincount(where, weights=weights).astype(np.int64)
-    prefix = np.concatenate([[0], np.cumsum(counts)])
-
-    def count_in(lo, hi):
-        return prefix[np.searchsorted(points, hi, "right")] - prefix[np.searchsorted(points, lo, "left")]
-
-    fresh = np.unique(new_t)
-    n = len(points)
-    # points p with a new t in [p - D, p]: their left window [p - D, p] changed
-    left = np.zeros(n + 1, dtype=np.int64)
-    np.add.at(left, np.searchsorted(points, fresh, "left"), 1)
-    np.add.at(left, np.searchsorted(points, fresh + d, "right"), -1)
-    # points p with a new t in [p + 1, p + 1 + D]: their right window changed
-    right = np.zeros(n + 1, dtype=np.int64)
-    np.add.at(right, np.searchsorted(points, fresh - d - 1, "left"), 1)
-    np.add.at(right, np.searchsorted(points, fresh - 1, "right"), -1)
-    left_p = points[np.cumsum(left)[:n] > 0]
-    right_p = points[np.cumsum(right)[:n] > 0]
-    # a new point's own right window, when later points already exist
-    own_right = fresh[count_in(fresh + 1, fresh + 1 + d) > 0]
-    if own is not None:
-        lo, hi = own
-        left_p = left_p[(left_p >= lo) & (left_p <= hi)]
-        right_p = right_p[(right_p >= lo) & (right_p <= hi)]
-        own_right = own_right[(own_right >= lo) & (own_right <= hi)]
-    starts = np.unique(np.concatenate([left_p - d, right_p + 1, own_right + 1]))
-    views = count_in(starts, starts + d)
-    keep = views > 0
-    if stream_time is not None:
-        keep &= starts + d >= stream_time
-    starts, views = starts[keep], views[keep]
-    out = pd.DataFrame({**labels, "window_start": starts, "window_end": starts + d, "views": views})
-    return points, counts, out
-
-
-def window_updates(window_ms: int, bucket_ms: int, label_names=("dimension", "key")):
-    """State function for sliding windows without grace.
-
-    Groups are ``(*labels, bucket)``: a bucket's group holds its own points
-    plus copies of neighbouring points within ``D + 1`` ms and emits the
-    windows its own points define.
-    """
-    d = window_ms
-    names = list(label_names)
-
-    def update(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        watermark = state.getCurrentWatermarkMs()
-        stream_time = watermark + d + 1 if watermark > 0 else None
-        ts = np.array(state.get[0], dtype=np.int64) if state.exists else _EMPTY
-        cs = np.array(state.get[1], dtype=np.int64) if state.exists else _EMPTY
-        new_t = np.concatenate([b["t"].to_numpy(dtype=np.int64) for b in batches] or [_EMPTY])
-        if stream_time is not None:
-            new_t = new_t[new_t + d >= stream_time]  # expired rows count nowhere
-        if len(new_t) == 0:
-            return
-        bucket = int(key[len(names)])
-        own = (bucket * bucket_ms, bucket * bucket_ms + bucket_ms - 1)
-        labels = dict(zip(names, key[: len(names)]))
-        points, counts, out = changed_windows(labels, ts, cs, new_t, stream_time, d, own)
-        if stream_time is not None:
-            live = points >= stream_time - d - 1
-            points, counts = points[live], counts[live]
-        if len(points):
-            state.update((points.tolist(), counts.tolist()))
-            state.setTimeoutTimestamp(int(max(points.max() + 1, watermark + 1)))
-        else:
-            state.remove()
-        if len(out):
-            yield out
-
-    return update
