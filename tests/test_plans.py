@@ -82,3 +82,8 @@ def test_results_do_not_depend_on_partitioning(spark, name):
     many = spark_rows(getattr(jobs, name)(spark, path))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert_same(one, many, name)
+
+
+@pytest.mark.parametrize("name", ["chart_record_validation_job", "chart_series_rows_job"])
+def test_chart_records_are_parsed_once(spark, name):
+    assert executed_plan(spark, name).count("parseJson") == 1

@@ -47,16 +47,14 @@ def views_chart_records(top_rows: DataFrame, topic: str | None = None) -> DataFr
     """
     if topic is not None:
         top_rows = top_rows.withColumn("topic", F.lit(topic))
-    charts = top_rows.groupBy("topic", "window_start").agg(
-        ordered_values(F.col("rank"), F.col("label")).alias("labels"),
-        ordered_values(F.col("rank"), F.col("views")).alias("data"),
-    )
+    bars = F.array_sort(F.collect_list(F.struct("rank", "label", "views")))
+    charts = top_rows.groupBy("topic", "window_start").agg(bars.alias("bars"))
     titles = F.create_map(*[F.lit(x) for t in VIEWS_TOPICS for x in (t, SERIES_TITLES[t])])
     series = F.coalesce(F.element_at(titles, F.col("topic")), F.col("topic"))
     return charts.select(
         "topic",
         long_key(F.col("window_start")).alias("record_key"),
-        chart_document(F.col("topic"), F.col("labels"), series, F.col("data")).alias("record_value"),
+        chart_document(F.col("topic"), F.col("bars.label"), series, F.col("bars.views")).alias("record_value"),
     )
 
 
@@ -149,18 +147,26 @@ def chart_compaction(changelog: DataFrame) -> DataFrame:
     )
 
 
-def _chart_fields(record_value: Column) -> dict[str, Column]:
+def _with_fields(changelog: DataFrame) -> DataFrame:
+    """``changelog`` with what a chart needs of each record in ``fields``, parsed once per record."""
     # As in the message decode: a hash after the value marks where one whole value ends.
+    record_value = F.col("record_value")
     marker = F.xxhash64(record_value)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), record_value, F.lit(","), marker, F.lit("]")))
+    text = F.concat(F.lit("["), record_value, F.lit(","), marker, F.lit("]"))
+    wrapped = F.col("fields")
     is_object = (
         record_value.rlike(r"^[ \t\r\n]*\{")
         & record_value.rlike(r"\}[ \t\r\n]*\z")
         & F.try_variant_get(wrapped, "$[1]", "long").eqNullSafe(marker)
     )
-    doc = F.when(is_object, F.variant_get(wrapped, "$[0]", "variant"))
+    parsed = computed_once(changelog.withColumn("fields", F.try_parse_json(text)))
+    objects = computed_once(parsed.withColumn("fields", F.when(is_object, F.variant_get(wrapped, "$[0]", "variant"))))
+    fields = [value.alias(name) for name, value in _chart_fields(F.col("fields")).items()]
+    return computed_once(objects.withColumn("fields", F.struct(*fields)))
+
+
+def _chart_fields(doc: Column) -> dict[str, Column]:
     return {
-        "doc": doc,
         "type_kind": F.schema_of_variant(F.try_variant_get(doc, "$.type", "variant")),
         "type": F.try_variant_get(doc, "$.type", "string"),
         "labels_kind": F.schema_of_variant(F.try_variant_get(doc, "$.labels", "variant")),
@@ -190,9 +196,8 @@ def _no_nulls(arr: Column) -> Column:
 VALID, INVALID, DELETED = "valid", "invalid", "deleted"
 
 
-def chart_record_status(changelog: DataFrame) -> DataFrame:
-    """Every record with ``status``: valid, invalid (not drawable) or deleted."""
-    f = _chart_fields(F.col("record_value"))
+def _fields_with_status(changelog: DataFrame) -> DataFrame:
+    f = F.col("fields")
     key_ok = F.when(
         F.col("topic").isin(*VIEWS_TOPICS), F.length(F.col("record_key")) == 8
     ).otherwise(
@@ -216,7 +221,12 @@ def chart_record_status(changelog: DataFrame) -> DataFrame:
         .when(F.coalesce(shape_ok & key_ok, F.lit(False)), F.lit(VALID))
         .otherwise(F.lit(INVALID))
     )
-    return computed_once(changelog.withColumn("status", status))
+    return computed_once(_with_fields(changelog).withColumn("status", status))
+
+
+def chart_record_status(changelog: DataFrame) -> DataFrame:
+    """Every record with ``status``: valid, invalid (not drawable) or deleted."""
+    return _fields_with_status(changelog).drop("fields")
 
 
 def chart_record_validation(changelog: DataFrame) -> DataFrame:
@@ -234,8 +244,8 @@ def chart_series_rows(changelog: DataFrame) -> DataFrame:
 
     An invalid current record gives no rows; older records are not used.
     """
-    current = chart_record_status(chart_compaction(changelog)).where(F.col("status") == VALID)
-    f = _chart_fields(F.col("record_value"))
+    current = _fields_with_status(chart_compaction(changelog)).where(F.col("status") == VALID)
+    f = F.col("fields")
     pairs = F.arrays_zip(f["labels"].alias("label"), f["data"].alias("value"))
     return current.select(
         "topic", "record_key", f["series"].alias("series"), F.posexplode(pairs).alias("position", "lv")
