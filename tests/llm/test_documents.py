@@ -311,3 +311,11 @@ def test_crafted_lines_have_different_hashes(spark):
 def test_long_numbers_in_addresses():
     text = "0" * 5000 + "1.1.1.1"
     assert pattern_spans(text)[0] == (0, 1, len(text))
+
+
+def test_texts_without_repeated_lines_need_no_python_to_stay(spark):
+    docs = spark.createDataFrame([(1, "a\nb\nc"), (2, "a\nb\nc\nd"), (3, "e\nf\ng")], "doc_id long, text string")
+    cut = remove_repeated_lines(docs)
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Union") < plan.index("ArrowEvalPython")
+    assert sorted(map(tuple, cut.collect())) == [(1, "a\nb\nc", 0), (2, "d", 3), (3, "e\nf\ng", 0)]

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import stored, with_matching
+from vitrine.llm.tables import matching, stored, without_matching
 from vitrine.llm.text_arrays import struct_udf, text_slices, windows, with_fields
 
 WINDOW_LINES = 3
@@ -94,7 +94,9 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     spans = later.groupBy(F.col("doc.row").alias("_row")).agg(
         F.collect_set(F.struct("first", "last")).alias("_spans")
     )
-    marked = with_matching(documents.withColumn("_row", row), stored(spans, "line-spans"), "_row")
-    return with_fields(marked, cut("text", "_spans"), _RESULT).select(
-        *[F.col(f"`{c}`") for c in documents.columns if c != "removed_lines"], "removed_lines"
-    )
+    marked, spans = documents.withColumn("_row", row), stored(spans, "line-spans")
+    changed = with_fields(matching(marked, spans, "_row"), cut("text", "_spans"), _RESULT)
+    # Texts that stay as they are need no Python.
+    others = without_matching(marked, spans, "_row").withColumn("removed_lines", F.lit(0))
+    columns = [*[F.col(f"`{c}`") for c in documents.columns if c != "removed_lines"], "removed_lines"]
+    return changed.select(*columns).unionAll(others.select(*columns))

@@ -35,3 +35,9 @@ def with_matching(documents: DataFrame, table: DataFrame, key: str) -> DataFrame
         return documents.join(table, key, "left")
     others = documents.join(F.broadcast(table.select(key)), key, "left_anti")
     return matching(documents, table, key).unionByName(others, allowMissingColumns=True)
+
+
+def without_matching(documents: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The documents that ``matching`` leaves out, with their own columns."""
+    keys = table.select(key)
+    return documents.join(F.broadcast(keys) if table.count() <= BROADCAST_KEYS else keys, key, "left_anti")
