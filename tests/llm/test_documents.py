@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vitrine.llm.components import connected_components, lowest_roots
 from vitrine.llm.decontamination import benchmark_matches, without_benchmark
 from vitrine.llm.hilbert_shards import hilbert_index, hilbert_shards, named_cell
@@ -30,7 +31,7 @@ from vitrine.llm.repeated_bytes import remove_repeated_bytes
 from vitrine.llm.suffix_order import suffix_array
 from vitrine.llm.text_arrays import Texts
 from vitrine.llm.url_rules import DEFAULT_RULES, judge_urls
-from vitrine.session import small_batches
+from vitrine.session import BATCH_SETTING, small_batches
 
 SCHEMA = "doc_id long, text string"
 
@@ -82,6 +83,17 @@ def test_workers_get_small_batches_for_a_while(spark):
     assert most.first()[0] == 3000
 
 
+def test_results_of_pipeline_stages_are_computed_in_small_batches(spark):
+    texts = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    size = F.arrow_udf(lambda ids: pa.array([len(ids)] * len(ids), pa.int64()), "long")
+    with small_batches(spark, 10_000):
+        for stage in (corpus_pipeline.cut_repeated_lines, corpus_pipeline.keep_one_of_near_copies):
+            spark.conf.set(BATCH_SETTING, "10000")
+            found = stage(spark, texts, "")
+            assert found.count() == 3000
+            assert found.select(size("doc_id").alias("n")).agg(F.max("n")).first()[0] <= 250
+
+
 def test_one_near_copy_stays(corpus):
     kept = {r.doc_id for r in without_near_copies(corpus[1]).collect()}
     assert {0, 1, 3} <= kept

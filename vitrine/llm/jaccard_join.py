@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.components import connected_components
 from vitrine.llm.tables import BROADCAST_KEYS, matching, stored
 from vitrine.llm.text_arrays import mix, struct_udf, text_slices, windows, with_fields
-from vitrine.session import ensure_reliable_checkpoints
+from vitrine.session import ensure_reliable_checkpoints, small_batches
 
 BLOCK_NODES = 256
 # Sizes are classed by powers of this; sets of neighbouring classes can still be similar.
@@ -405,7 +405,9 @@ def _linked_nodes(documents: DataFrame, described: DataFrame, similar: Similarit
 def _components(documents: DataFrame, similar: Similarity) -> DataFrame:
     """``(doc_id, row, n_shingles, component)``; the component is null for a document without words."""
     ensure_reliable_checkpoints(documents.sparkSession)
-    described = _described(documents, similar)
+    # The shingles of a batch of texts are held at once.
+    with small_batches(documents.sparkSession):
+        described = _described(documents, similar)
     linked = _linked_nodes(documents, described, similar)
     return described.join(linked, "node", "left").select(
         "doc_id", "row", "n_shingles", F.coalesce("component", "node").alias("component")

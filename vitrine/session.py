@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -36,21 +38,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/vitrine/{name}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def small_batches(spark: SparkSession, rows: int = 250) -> Iterator[None]:
-    """Within this block, Python workers get at most ``rows`` rows at a time.
+def limit_batches(spark: SparkSession, rows: int = 250) -> None:
+    """From now on, this session's Python workers get at most ``rows`` rows at a time.
 
     Documents are long rows: Spark's default of 10,000 takes tens of megabytes
-    for each copy of a batch, in the workers and in the executor.
+    for each copy of a batch, in the workers and in the executor. Spark reads
+    the setting when a result is computed, which may be long after the call
+    that returned it.
     """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    if not 0 < int(before) <= rows:
-        spark.conf.set(name, str(rows))
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= rows:
+        spark.conf.set(BATCH_SETTING, str(rows))
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 250) -> Iterator[None]:
+    """``limit_batches`` for what is computed within this block."""
+    before = spark.conf.get(BATCH_SETTING)
+    limit_batches(spark, rows)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        spark.conf.set(BATCH_SETTING, before)
 
 
 # Settings for large batch and streaming runs. Adaptive execution coalesces
