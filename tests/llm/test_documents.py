@@ -25,11 +25,12 @@ from vitrine.llm.jaccard_join import (
 )
 from vitrine.llm.language import identify_language, train_language_model
 from vitrine.llm.line_dedup import remove_repeated_lines
+from vitrine.llm.linear_models import NgramCells, training_matrix
 from vitrine.llm.personal_data import EntityField, find_personal_data, marked_tokens, pattern_spans, train_entity_field
 from vitrine.llm.quality import judge_quality, train_quality_model
 from vitrine.llm.repeated_bytes import remove_repeated_bytes
 from vitrine.llm.suffix_order import suffix_array
-from vitrine.llm.text_arrays import Texts
+from vitrine.llm.text_arrays import Texts, text_slices
 from vitrine.llm.url_rules import DEFAULT_RULES, judge_urls
 from vitrine.session import BATCH_SETTING, small_batches
 
@@ -94,6 +95,18 @@ def test_results_of_pipeline_stages_are_computed_in_small_batches(spark):
             assert found.select(size("doc_id").alias("n")).agg(F.max("n")).first()[0] <= 250
 
 
+def test_training_features_are_those_of_the_texts(corpus):
+    _, documents = corpus
+    cells = NgramCells()
+    rows = documents.where("doc_id < 8 or text = ''").coalesce(1)
+    x, target = training_matrix(rows, "doc_id", cells)
+    texts = {r.doc_id: r.text for r in rows.collect()}
+    assert len(target) == rows.count()
+    for own, doc_id in zip(x, target, strict=True):
+        ((_, text),) = text_slices(pa.array([texts[doc_id]]))
+        assert (own == cells.features(text)[0]).all()
+
+
 def test_one_near_copy_stays(corpus):
     kept = {r.doc_id for r in without_near_copies(corpus[1]).collect()}
     assert {0, 1, 3} <= kept

@@ -84,16 +84,26 @@ def _ranges(borders: np.ndarray, size: int, count: int) -> tuple[np.ndarray, np.
 
 
 def training_matrix(texts: DataFrame, target: str, cells: NgramCells) -> tuple[np.ndarray, list]:
-    """Features and targets of the rows of ``texts`` (text, target), which must be few."""
+    """Features and targets of the rows of ``texts`` (text, target), which must be few.
 
-    def features(column: pa.Array) -> pa.Array:
-        rows = [row.tobytes() for _, texts in text_slices(column) for row in cells.features(texts)]
+    Only filled cells are sent, and the driver holds the full matrix once.
+    """
+
+    def filled(column: pa.Array) -> pa.Array:
+        rows = []
+        for _, texts in text_slices(column):
+            for row in cells.features(texts):
+                places = np.flatnonzero(row)
+                rows.append(places.astype(np.int32).tobytes() + row[places].tobytes())
         return pa.array(rows, pa.binary())
 
-    encode = F.arrow_udf(features, "binary")
-    rows = texts.select(encode("text").alias("features"), F.col(target).alias("target")).toArrow()
-    matrix = [np.frombuffer(x.as_py(), dtype=np.float32) for x in rows["features"]]
-    return np.array(matrix, dtype=np.float32).reshape(len(matrix), cells.total), rows["target"].to_pylist()
+    encode = F.arrow_udf(filled, "binary")
+    rows = texts.select(encode("text").alias("filled"), F.col(target).alias("target")).toArrow()
+    matrix = np.zeros((rows.num_rows, cells.total), dtype=np.float32)
+    for row, own in zip(matrix, rows["filled"], strict=True):
+        places, features = np.frombuffer(own.as_py(), dtype=np.int32).reshape(2, -1)
+        row[places] = features.view(np.float32)
+    return matrix, rows["target"].to_pylist()
 
 
 def training_shares(texts: DataFrame, target: str, cells: NgramCells) -> tuple[list[tuple[np.ndarray, np.ndarray]], list]:
